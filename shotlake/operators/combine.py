@@ -147,13 +147,17 @@ def score_heatmap(medians: DataFrame) -> DataFrame:
 
 
 def thin_dates(medians: DataFrame, keep: int = 8) -> DataFrame:
-    """At most ``keep`` evenly spread dates: positions ``floor(i (n-1) / (keep-1))``."""
+    """At most ``keep`` evenly spread dates: positions ``floor(i (n-1) / (keep-1))``.
+
+    Works on the distinct dates only, a calendar-bounded table.
+    """
     dates = medians.select("session_date").distinct()
-    ranked = dates.withColumn("position", (F.row_number().over(Window.orderBy("session_date")) - 1).cast("bigint"))
-    n = dates.select(F.count(F.lit(1))).scalar()
-    wanted = F.transform(F.sequence(F.lit(0), F.lit(keep - 1)),
-                         lambda i: F.floor(i * (n - 1) / F.lit(keep - 1)).cast("bigint"))
-    return ranked.filter((n <= F.lit(keep)) | F.array_contains(wanted, F.col("position")))
+    everything = Window.partitionBy()
+    ranked = (dates.withColumn("position", (F.row_number().over(Window.orderBy("session_date")) - 1).cast("bigint"))
+              .withColumn("_n", F.count(F.lit(1)).over(everything)))
+    hit = F.exists(F.sequence(F.lit(0), F.lit(keep - 1)),
+                   lambda i: F.floor(i * (F.col("_n") - 1) / F.lit(keep - 1)) == F.col("position"))
+    return ranked.filter((F.col("_n") <= F.lit(keep)) | hit).select("session_date", "position")
 
 
 def common_targets(medians: DataFrame, share: float = 0.4, limit: int = 9) -> DataFrame:
