@@ -52,6 +52,14 @@ def combine_flag(doc) -> Column:
             | F.coalesce(digit_target, F.lit(False)) | F.coalesce(yards_name, F.lit(False)))
 
 
+def document_counts(doc) -> list[Column]:
+    """``num_shot_groups`` and ``num_shots`` (strokes over all groups) of a parsed document."""
+    groups = F.coalesce(_groups(doc), F.array().cast("array<variant>"))
+    strokes = F.aggregate(groups, F.lit(0).cast("bigint"),
+                          lambda acc, g: acc + F.coalesce(F.size(_strokes(g)), F.lit(0)).cast("bigint"))
+    return [F.size(groups).cast("bigint").alias("num_shot_groups"), strokes.alias("num_shots")]
+
+
 def classify_reports(current: DataFrame) -> DataFrame:
     """Per current document: ``report_id, is_combine, requested_kind, mismatch``.
 
