@@ -17,6 +17,7 @@ maximum, and the count below a bucket is exact.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shotlake.session import work_root
@@ -107,35 +108,90 @@ def _rank_directly(values: DataFrame, keys: list[str], state: DataFrame) -> Data
     return picked.select(*keys, "rank", F.col("_v").alias("value"))
 
 
-def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float],
-                    buckets: int = 1024, exact_limit: int = 200_000) -> DataFrame:
-    """Per group: ``n`` and the linear-interpolation quantile ``q0, q1, ...`` for each prob.
+def _interpolate(pos: Column, vf: Column, vc: Column) -> Column:
+    return vf + (vc - vf) * (pos - F.floor(pos))
 
-    The quantile at p is ``v[f] + (v[c] - v[f]) * (pos - f)`` with
-    ``pos = p * (n - 1)``, ``f = floor(pos)``, ``c = ceil(pos)`` over the
-    sorted non-NULL, non-NaN values (the usual 'linear' definition).
+
+def _window_quantiles(vals: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
+    """Quantiles of groups known to hold at most the per-task limit: one sort per group.
+
+    Ranks and group sizes come from windows over one hash exchange on the
+    keys; the final aggregation reuses that partitioning, so no second
+    shuffle is needed.
     """
-    vals, gkeys = _keyed(values, keys, value)
-    stats = vals.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"),
-                                     F.max("_v").alias("hi"))
+    by_key = Window.partitionBy(*keys)
+    ranked = (vals.withColumn("_rn", F.row_number().over(by_key.orderBy("_v")) - 1)
+              .withColumn("_n", F.count(F.lit(1)).over(by_key)))
+    aggs = [F.first("_n").alias("n")]
+    for i, p in enumerate(probs):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        aggs += [F.max(F.when(F.col("_rn") == F.floor(pos), F.col("_v"))).alias(f"_f{i}"),
+                 F.max(F.when(F.col("_rn") == F.ceil(pos), F.col("_v"))).alias(f"_c{i}")]
+    g = ranked.groupBy(*keys).agg(*aggs)
+    return g.select(*keys, F.col("n").cast("bigint").alias("n"),
+                    *[_interpolate(F.lit(p) * (F.col("n") - 1), F.col(f"_f{i}"), F.col(f"_c{i}")).alias(f"q{i}")
+                      for i, p in enumerate(probs)])
+
+
+def _selection_quantiles(vals: DataFrame, keys: list[str], stats: DataFrame, probs: list[float],
+                         buckets: int, exact_limit: int) -> DataFrame:
     pos_cols = [(F.lit(p) * (F.col("n") - 1)).alias(f"_pos{i}") for i, p in enumerate(probs)]
     with_pos = stats.select("*", *pos_cols)
     ranks = F.array_distinct(F.flatten(F.array(*[
         F.array(F.floor(F.col(f"_pos{i}")).cast("bigint"), F.ceil(F.col(f"_pos{i}")).cast("bigint"))
         for i in range(len(probs))])))
-    targets = with_pos.select(*gkeys, "n", "lo", "hi", F.explode(ranks).alias("rank"))
-    picked = select_ranks(vals, gkeys, targets, buckets, exact_limit)
-    as_map = picked.groupBy(*gkeys).agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("_m"))
-    out = _null_safe_join(with_pos, as_map, gkeys)
+    targets = with_pos.select(*keys, "n", "lo", "hi", F.explode(ranks).alias("rank"))
+    picked = select_ranks(vals, keys, targets, buckets, exact_limit)
+    as_map = picked.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("_m"))
+    out = _null_safe_join(with_pos, as_map, keys)
     qcols = []
     for i in range(len(probs)):
         pos = F.col(f"_pos{i}")
-        f = F.floor(pos).cast("bigint")
-        c = F.ceil(pos).cast("bigint")
-        vf = F.try_element_at(F.col("_m"), f)
-        vc = F.try_element_at(F.col("_m"), c)
-        qcols.append((vf + (vc - vf) * (pos - f)).alias(f"q{i}"))
-    result = out.select(*gkeys, F.col("n").cast("bigint").alias("n"), *qcols)
+        vf = F.try_element_at(F.col("_m"), F.floor(pos).cast("bigint"))
+        vc = F.try_element_at(F.col("_m"), F.ceil(pos).cast("bigint"))
+        qcols.append(_interpolate(pos, vf, vc).alias(f"q{i}"))
+    return out.select(*keys, F.col("n").cast("bigint").alias("n"), *qcols)
+
+
+def _split_by_size(vals: DataFrame, keys: list[str], exact_limit: int):
+    """Group sizes, and whether any group exceeds the per-task limit (one aggregation pass)."""
+    stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    big = stats.filter(F.col("n") > exact_limit)
+    return stats, big, not big.isEmpty()
+
+
+def _keyed_semi(vals: DataFrame, groups: DataFrame, keys: list[str], how: str) -> DataFrame:
+    g = groups.select(*[F.col(k).alias(f"_gk_{k}") for k in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_gk_{k}")) for k in keys]
+    return vals.join(g, cond, how)
+
+
+def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float],
+                    buckets: int = 1024, exact_limit: int = 200_000) -> DataFrame:
+    """Per group: ``n`` and the linear-interpolation quantile ``q0, q1, ...`` for each prob.
+
+    The quantile at p is ``v[f] + (v[c] - v[f]) * (pos - f)`` with
+    ``pos = p * (n - 1)``, ``f = floor(pos)``, ``c = ceil(pos)`` over the
+    sorted non-NULL, non-NaN values (the usual 'linear' definition).
+
+    Groups of at most ``exact_limit`` values are ranked directly in one
+    sort; larger groups go through distributed selection. The result, one
+    row per group, is checkpointed so callers can reuse it freely.
+    """
+    vals, gkeys = _keyed(values, keys, value)
+    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats, big, has_big = _split_by_size(vals, gkeys, exact_limit)
+        if not has_big:
+            result = _window_quantiles(vals, gkeys, probs)
+        else:
+            small = _window_quantiles(_keyed_semi(vals, big, gkeys, "left_anti"), gkeys, probs)
+            large = _selection_quantiles(_keyed_semi(vals, big, gkeys, "left_semi"), gkeys,
+                                         _keyed_semi(stats, big, gkeys, "left_semi"), probs, buckets, exact_limit)
+            result = small.unionByName(large)
+        result = _checkpoint(result)
+    finally:
+        vals.unpersist()
     return result.drop(_GROUP) if not keys else result
 
 
@@ -154,36 +210,97 @@ def approx_quantiles(values: DataFrame, keys: list[str], value: str, probs: list
     return result.drop(_GROUP) if not keys else result
 
 
+def _whiskers(q1: Column, q3: Column, low: Column, high: Column) -> tuple[Column, Column]:
+    wl = F.when(low.isNull() | (low > q1), q1).otherwise(low)
+    wh = F.when(high.isNull() | (high < q3), q3).otherwise(high)
+    return wl, wh
+
+
+def _window_box(vals: DataFrame, keys: list[str]) -> DataFrame:
+    """Box statistics of groups within the per-task limit in a single shuffle.
+
+    Ranks, group size and quartiles are window values over one hash
+    exchange on the keys; fences, whiskers and outliers follow in the
+    aggregation on the same partitioning.
+    """
+    by_key = Window.partitionBy(*keys)
+    ranked = (vals.withColumn("_rn", F.row_number().over(by_key.orderBy("_v")) - 1)
+              .withColumn("_n", F.count(F.lit(1)).over(by_key)))
+    quart = {}
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        vf = F.max(F.when(F.col("_rn") == F.floor(pos), F.col("_v"))).over(by_key)
+        vc = F.max(F.when(F.col("_rn") == F.ceil(pos), F.col("_v"))).over(by_key)
+        quart[name] = _interpolate(pos, vf, vc)
+    with_q = ranked.withColumns(quart)
+    iqr = F.col("q3") - F.col("q1")
+    with_f = with_q.withColumns({"lf": F.col("q1") - 1.5 * iqr, "uf": F.col("q3") + 1.5 * iqr})
+    g = with_f.groupBy(*keys).agg(
+        F.first("_n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
+        F.min(F.when(F.col("_v") >= F.col("lf"), F.col("_v"))).alias("_wl"),
+        F.max(F.when(F.col("_v") <= F.col("uf"), F.col("_v"))).alias("_wh"),
+        F.count_if((F.col("_v") < F.col("lf")) | (F.col("_v") > F.col("uf"))).alias("n_outliers"))
+    wl, wh = _whiskers(F.col("q1"), F.col("q3"), F.col("_wl"), F.col("_wh"))
+    return g.select(*keys, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3",
+                    wl.alias("whisker_low"), wh.alias("whisker_high"),
+                    F.col("n_outliers").cast("bigint").alias("n_outliers"))
+
+
+def _fenced_box(vals: DataFrame, keys: list[str], q: DataFrame) -> DataFrame:
+    """Whiskers and outliers from given quartiles: one more partial aggregation over the values."""
+    iqr = F.col("q3") - F.col("q1")
+    fences = q.select(*keys, "n", "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("lf"),
+                      (F.col("q3") + 1.5 * iqr).alias("uf"))
+    joined = _null_safe_join(vals, fences.select(*keys, "lf", "uf"), keys)
+    ext = joined.groupBy(*keys).agg(
+        F.min(F.when(F.col("_v") >= F.col("lf"), F.col("_v"))).alias("_wl"),
+        F.max(F.when(F.col("_v") <= F.col("uf"), F.col("_v"))).alias("_wh"),
+        F.count_if((F.col("_v") < F.col("lf")) | (F.col("_v") > F.col("uf"))).alias("n_outliers"))
+    out = _null_safe_join(fences, ext, keys)
+    wl, wh = _whiskers(F.col("q1"), F.col("q3"), F.col("_wl"), F.col("_wh"))
+    return out.select(*keys, "n", "q1", "median", "q3", wl.alias("whisker_low"), wh.alias("whisker_high"),
+                      F.col("n_outliers").cast("bigint").alias("n_outliers"))
+
+
 def box_stats(values: DataFrame, keys: list[str], value: str, approximate: bool = False,
-              accuracy: int = 10_000, exact_limit: int = 200_000) -> DataFrame:
+              accuracy: int = 10_000, exact_limit: int = 200_000, buckets: int = 1024) -> DataFrame:
     """Box-plot statistics per group: ``n, q1, median, q3, whisker_low, whisker_high, n_outliers``.
 
     Quartiles interpolate linearly. Fences lie 1.5 IQR beyond the quartiles;
     each whisker is the most extreme value inside its fence (inclusive) and
-    never lies inside the box; values beyond the fences are outliers. The
-    whiskers and outlier count come from one more partial aggregation over
-    the values joined to their group's fences.
+    never lies inside the box; values beyond the fences are outliers.
+
+    Exact statistics of groups within ``exact_limit`` values take one
+    shuffle; larger groups use distributed selection for the quartiles and
+    one partial aggregation for the whiskers, so no task holds more than
+    ``exact_limit`` values of a group. ``approximate=True`` uses quantile
+    sketches (rank error at most ``n / accuracy``) for every group.
     """
+    vals, gkeys = _keyed(values, keys, value)
     if approximate:
         q = approx_quantiles(values, keys, value, [0.25, 0.5, 0.75], accuracy)
-    else:
-        q = exact_quantiles(values, keys, value, [0.25, 0.5, 0.75], exact_limit=exact_limit)
-    q = q.select(*keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
-    fences = q.select("*", (F.col("q1") - 1.5 * iqr).alias("lf"), (F.col("q3") + 1.5 * iqr).alias("uf"))
-    vals, gkeys = _keyed(values, keys, value)
-    f = fences if keys else fences.withColumn(_GROUP, F.lit(0))
-    joined = _null_safe_join(vals, f.select(*gkeys, "lf", "uf"), gkeys)
-    ext = joined.groupBy(*gkeys).agg(
-        F.min(F.when(F.col("_v") >= F.col("lf"), F.col("_v"))).alias("_wl"),
-        F.max(F.when(F.col("_v") <= F.col("uf"), F.col("_v"))).alias("_wh"),
-        F.count_if((F.col("_v") < F.col("lf")) | (F.col("_v") > F.col("uf"))).alias("n_outliers"),
-    )
-    out = _null_safe_join(f, ext, gkeys)
-    wl = F.when(F.col("_wl").isNull() | (F.col("_wl") > F.col("q1")), F.col("q1")).otherwise(F.col("_wl"))
-    wh = F.when(F.col("_wh").isNull() | (F.col("_wh") < F.col("q3")), F.col("q3")).otherwise(F.col("_wh"))
-    return out.select(*keys, "n", "q1", "median", "q3", wl.alias("whisker_low"), wh.alias("whisker_high"),
-                      F.col("n_outliers").cast("bigint").alias("n_outliers"))
+        q = q.select(*keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+        if not keys:
+            q = q.withColumn(_GROUP, F.lit(0))
+        result = _fenced_box(vals, gkeys, q)
+        return result.drop(_GROUP) if not keys else result
+    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats, big, has_big = _split_by_size(vals, gkeys, exact_limit)
+        if not has_big:
+            result = _window_box(vals, gkeys)
+        else:
+            small = _window_box(_keyed_semi(vals, big, gkeys, "left_anti"), gkeys)
+            big_vals = _keyed_semi(vals, big, gkeys, "left_semi")
+            q = _selection_quantiles(big_vals, gkeys, _keyed_semi(stats, big, gkeys, "left_semi"),
+                                     [0.25, 0.5, 0.75], buckets, exact_limit)
+            q = q.select(*gkeys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+            result = small.unionByName(_fenced_box(big_vals, gkeys, q))
+        result = _checkpoint(result)
+    finally:
+        vals.unpersist()
+    return result.drop(_GROUP) if not keys else result
 
 
 def unpivot_metrics(df: DataFrame, keys: list[str], metrics: dict[str, Column]) -> DataFrame:
