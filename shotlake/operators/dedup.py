@@ -15,38 +15,61 @@ from shotlake.functions.metrics import parse_date
 SHOT_TIEBREAK = ["report_id", "group_pos", "stroke_pos"]
 
 
-def shot_order(date_col: str = "group_date") -> list[Column]:
-    """Latest session date first (NULL or unparseable last), then report and positions."""
-    return [parse_date(date_col).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in SHOT_TIEBREAK]
+# Columns that settle the remaining ties between copies at the same report
+# position (a repeat imported again, possibly with revised values), so the
+# kept copy never depends on file or partition order.
+COPY_TIEBREAK = ["stroke_time", "stroke_club", "group_club", "group_ball", "stroke_ball", "player_name",
+                 "player_hcp", "player_gender", "impact_offset", "impact_height", "dynamic_lie"]
 
 
-def _null_spread(key: str, spread_cols: list[str]) -> Column:
-    # Rows with a NULL key are all kept; hashing their positions spreads
-    # them over partitions so they do not pile onto one task.
-    return F.when(F.col(key).isNull(), F.xxhash64(*spread_cols))
+def shot_order(date_col: str = "group_date", columns: list[str] | None = None) -> list[Column]:
+    """Latest session date first (NULL or unparseable last), then report and positions.
+
+    With ``columns`` (the table's columns) the order is made total: the
+    latest import of a repeated row wins, then the scalar columns decide.
+    """
+    order = [parse_date(date_col).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in SHOT_TIEBREAK]
+    if columns is not None:
+        if "imported_at" in columns:
+            order.append(F.col("imported_at").desc_nulls_last())
+        order += [F.col(c).asc_nulls_last() for c in COPY_TIEBREAK if c in columns]
+    return order
+
+
+_NULL_KEY = "_null_key_row"
+
+
+def _spread_null_keys(rows: DataFrame, key: str) -> DataFrame:
+    # Rows with a NULL key are all kept: each gets a unique id as its own
+    # window partition, which also spreads them over tasks. Whatever ids a
+    # re-run assigns, every such row stays first in its own partition.
+    return rows.withColumn(_NULL_KEY, F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
 
 
 def keep_latest(rows: DataFrame, key: str = "stroke_id", order: list[Column] | None = None,
-                spread_cols: list[str] | None = None, null_keys: str = "keep") -> DataFrame:
+                null_keys: str = "keep") -> DataFrame:
     """One whole row per non-NULL ``key``: the first under ``order``.
 
-    One shuffle on the key. Rows with a NULL key are all kept
+    One shuffle on the key. The filter is a plain ``row_number = 1``, so
+    Spark keeps only each key's best row within every input task before
+    the shuffle: a key repeated across a third of the table still sends
+    one row per task. Rows with a NULL key are all kept
     (``null_keys="keep"``) or collapse into one (``"collapse"``).
-    Idempotent, and independent of input order and partitioning.
+    Idempotent, and independent of input order and partitioning when
+    ``order`` is total.
     """
-    order = order or shot_order()
-    spread_cols = spread_cols or [c for c in SHOT_TIEBREAK if c in rows.columns]
+    order = order or shot_order(columns=rows.columns)
     if null_keys == "collapse":
         w = Window.partitionBy(key).orderBy(*order)
         return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    w = Window.partitionBy(F.col(key), _null_spread(key, spread_cols)).orderBy(*order)
-    ranked = rows.withColumn("_rn", F.row_number().over(w))
-    return ranked.filter((F.col("_rn") == 1) | F.col(key).isNull()).drop("_rn")
+    w = Window.partitionBy(F.col(key), F.col(_NULL_KEY)).orderBy(*order)
+    ranked = _spread_null_keys(rows, key).withColumn("_rn", F.row_number().over(w))
+    return ranked.filter(F.col("_rn") == 1).drop("_rn", _NULL_KEY)
 
 
 def merge_shots(rows: DataFrame, null_keys: str = "keep") -> DataFrame:
     """The merged regular shot table: one row per stroke id, latest session winning."""
-    return keep_latest(rows, "stroke_id", shot_order("group_date"), null_keys=null_keys)
+    return keep_latest(rows, "stroke_id", shot_order("group_date", rows.columns), null_keys=null_keys)
 
 
 def rank_copies(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
@@ -62,7 +85,7 @@ def rank_copies(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
 
 def audit_duplicate_shots(rows: DataFrame) -> DataFrame:
     """Every copy of each repeated stroke id, ranked as the merge ranks it."""
-    ranked = rank_copies(rows, "stroke_id", shot_order("group_date"))
+    ranked = rank_copies(rows, "stroke_id", shot_order("group_date", rows.columns))
     return ranked.select("stroke_id", "rank", "copies", "action", "report_id", "group_date", "player_name",
                          *[c for c in ("group_pos", "stroke_pos") if c in rows.columns])
 

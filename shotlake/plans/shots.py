@@ -147,12 +147,16 @@ def _m(key: str) -> str:
     return f"(CASE WHEN isnan(measurement['{key}']) THEN NULL ELSE measurement['{key}'] END)"
 
 
+# The order that ranks copies of one stroke id: latest session date, then report and positions,
+# then the latest import of a repeated row and the remaining scalar columns.
+SHOT_ORDER_SQL = ("try_cast(group_date AS DATE) DESC NULLS LAST, report_id, group_pos, stroke_pos, "
+                  "imported_at DESC NULLS LAST, "
+                  + ", ".join(f"{c} ASC NULLS LAST" for c in dedup.COPY_TIEBREAK))
+
 # The merged shots: one row per non-NULL stroke id by latest session date, NULL ids all kept.
-MERGED_SHOTS_SQL = """
+MERGED_SHOTS_SQL = f"""
 WITH ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY stroke_id
-    ORDER BY try_cast(group_date AS DATE) DESC NULLS LAST, report_id, group_pos, stroke_pos) AS rn
+  SELECT *, row_number() OVER (PARTITION BY stroke_id ORDER BY {SHOT_ORDER_SQL}) AS rn
   FROM shot_rows)
 SELECT * EXCLUDE (rn) FROM ranked WHERE stroke_id IS NULL OR rn = 1
 """
@@ -225,11 +229,10 @@ SELECT (SELECT count(DISTINCT report_id) FROM shot_rows)::BIGINT AS reports,
 FROM per
 """
 
-AUDIT_DUPLICATE_SHOTS_SQL = """
+AUDIT_DUPLICATE_SHOTS_SQL = f"""
 WITH r AS (
   SELECT *, count(*) OVER (PARTITION BY stroke_id) AS copies,
-    row_number() OVER (PARTITION BY stroke_id
-      ORDER BY try_cast(group_date AS DATE) DESC NULLS LAST, report_id, group_pos, stroke_pos) AS rank
+    row_number() OVER (PARTITION BY stroke_id ORDER BY {SHOT_ORDER_SQL}) AS rank
   FROM shot_rows WHERE stroke_id IS NOT NULL)
 SELECT stroke_id, rank::BIGINT AS rank, copies::BIGINT AS copies,
   CASE WHEN rank = 1 THEN 'KEEPING' ELSE 'REMOVING' END AS action, report_id, group_date, player_name
