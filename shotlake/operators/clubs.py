@@ -14,7 +14,7 @@ from shotlake.functions.metrics import (
     MPH_PER_MPS, club_category, metric, mph, parse_date, parse_local_time,
 )
 from shotlake.operators.quantiles import box_stats, unpivot_metrics
-from shotlake.session import work_root
+from shotlake.operators.ranking import row_index
 
 
 def m(key: str) -> Column:
@@ -216,30 +216,12 @@ SEQUENCE_ORDER = ["stroke_time", "stroke_id", "report_id", "group_pos", "stroke_
 def shot_sequence(shots: DataFrame, partitions: int | None = None) -> DataFrame:
     """Number all shots 0..n-1 by raw time text (binary, NULL last), then id and positions.
 
-    A distributed row index: a range-partitioned sort spreads the rows evenly
-    (sampling picks the bounds, so one busy day cannot land in one task);
-    each row takes its position inside its sorted partition; the sorted,
-    numbered rows are checkpointed so their partition numbers are fixed; and
-    each partition's count is summed into an offset over a table of one row
-    per partition.
+    A distributed row index (see :mod:`shotlake.operators.ranking`): one busy
+    day is split over several tasks by the range partitioning.
     """
-    spark = shots.sparkSession
-    work_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_last() for c in SEQUENCE_ORDER]
-    rows = shots.select(*SEQUENCE_ORDER)
-    local = (rows.repartitionByRange(n_parts, *order)
-             .sortWithinPartitions(*order)
-             .withColumn("_id", F.monotonically_increasing_id()))
-    local = local.withColumn("_part", F.shiftright("_id", 33)).withColumn(
-        "_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
-    fixed = local.checkpoint(eager=True)
-    counts = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_c").over(w), F.lit(0))).select("_part", "_offset")
-    numbered = fixed.join(offsets, "_part")
-    return numbered.select("report_id", "group_pos", "stroke_pos", "stroke_id", "stroke_time",
-                           (F.col("_offset") + F.col("_local")).cast("bigint").alias("seq"))
+    numbered = row_index(shots.select(*SEQUENCE_ORDER), order, "seq", partitions)
+    return numbered.select("report_id", "group_pos", "stroke_pos", "stroke_id", "stroke_time", "seq")
 
 
 def _fmt(value: Column, decimals: int) -> Column:

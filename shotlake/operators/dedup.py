@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shotlake.functions.metrics import parse_date
+from shotlake.operators.ranking import rank_within_groups, repeated_keys
 
 SHOT_TIEBREAK = ["report_id", "group_pos", "stroke_pos"]
 
@@ -72,20 +73,21 @@ def merge_shots(rows: DataFrame, null_keys: str = "keep") -> DataFrame:
     return keep_latest(rows, "stroke_id", shot_order("group_date", rows.columns), null_keys=null_keys)
 
 
-def rank_copies(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """Rows whose non-NULL key repeats, with ``copies``, 1-based ``rank`` and ``action``."""
-    w_all = Window.partitionBy(key)
-    w = Window.partitionBy(key).orderBy(*order)
-    ranked = (rows.filter(F.col(key).isNotNull())
-              .withColumn("copies", F.count(F.lit(1)).over(w_all))
-              .filter(F.col("copies") > 1)
-              .withColumn("rank", F.row_number().over(w).cast("bigint")))
+def rank_copies(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """Rows whose key repeats, with ``copies``, 1-based ``rank`` and ``action``.
+
+    NULL is an ordinary key value here; filter NULL keys out first where
+    they do not count as one key. Ranking is distributed, so a key whose
+    copies fill a third of the table is still split over many tasks.
+    """
+    ranked = rank_within_groups(repeated_keys(rows, keys), keys, order)
     return ranked.withColumn("action", F.when(F.col("rank") == 1, F.lit("KEEPING")).otherwise(F.lit("REMOVING")))
 
 
 def audit_duplicate_shots(rows: DataFrame) -> DataFrame:
     """Every copy of each repeated stroke id, ranked as the merge ranks it."""
-    ranked = rank_copies(rows, "stroke_id", shot_order("group_date", rows.columns))
+    ranked = rank_copies(rows.filter(F.col("stroke_id").isNotNull()), ["stroke_id"],
+                         shot_order("group_date", rows.columns))
     return ranked.select("stroke_id", "rank", "copies", "action", "report_id", "group_date", "player_name",
                          *[c for c in ("group_pos", "stroke_pos") if c in rows.columns])
 
@@ -108,12 +110,7 @@ def keep_largest_groups(groups: DataFrame, keys: list[str]) -> DataFrame:
 
 def audit_duplicate_groups(groups: DataFrame, keys: list[str]) -> DataFrame:
     """Every group whose key repeats, with copies, rank and KEEPING or REMOVING."""
-    w_all = Window.partitionBy(*keys)
-    w = Window.partitionBy(*keys).orderBy(*group_order())
-    ranked = (groups.withColumn("copies", F.count(F.lit(1)).over(w_all))
-              .filter(F.col("copies") > 1)
-              .withColumn("rank", F.row_number().over(w).cast("bigint")))
-    return ranked.withColumn("action", F.when(F.col("rank") == 1, F.lit("KEEPING")).otherwise(F.lit("REMOVING")))
+    return rank_copies(groups, keys, group_order())
 
 
 def merge_counts(rows: DataFrame, key: str = "stroke_id") -> DataFrame:
