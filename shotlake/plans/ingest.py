@@ -33,7 +33,7 @@ from shotlake.operators import ledger as lg
 from shotlake.operators.union import union_evolving
 from shotlake.session import run_folder
 from shotlake.sources import reports as rep
-from shotlake.sources.tables import latest_version, read_latest, read_table, write_version
+from shotlake.sources.tables import latest_version, read_all_versions, read_latest, read_table, write_version
 
 REGULAR_GROUP_KEY = ["date", "club", "player_name"]
 PER_REPORT = {
@@ -65,10 +65,7 @@ class ImportStore:
 
     def read_rejects(self) -> DataFrame | None:
         """All rejected landings of every batch."""
-        try:
-            return self.spark.read.parquet(f"{self.path('rejects')}/v=*")
-        except Exception:
-            return None
+        return read_all_versions(self.spark, self.path("rejects"))
 
 
 def _replace(old: DataFrame | None, changed: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+
+MARKER_SCHEMA = "version long, path string, published_at timestamp"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,35 +19,56 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as version ``version`` of the table at ``root`` and publish it.
 
-    Readers never see a half-written version: the data folder is written
-    first and the version is announced in ``_versions`` only after the write
-    has committed. A version id names its folder, so replaying the same
-    batch overwrites only its own unpublished or identical output.
+    Each attempt writes a new folder and never replaces an existing one.
+    Readers never see a half-written version: the version is announced in
+    ``_versions`` only after its folder has committed, and a replayed
+    version (say after a lost executor) simply publishes a newer attempt.
     """
-    path = f"{root}/v={version:012d}"
-    writer = df.write.mode("overwrite")
+    attempt = uuid.uuid4().hex[:12]
+    path = f"{root}/v={version:012d}-{attempt}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     spark = df.sparkSession
-    marker = spark.createDataFrame([(int(version), path)], "version long, path string")
-    marker.coalesce(1).write.mode("overwrite").json(f"{root}/_versions/version={version:012d}")
+    marker = spark.createDataFrame([(int(version), path, datetime.now(timezone.utc))], MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").json(f"{root}/_versions/{version:012d}-{attempt}")
     return path
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """The newest published version of the table at ``root``, or None."""
+def _markers(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        markers = spark.read.json(f"{root}/_versions")
-    except Exception:
+        return spark.read.schema(MARKER_SCHEMA).json(f"{root}/_versions/*")
+    except AnalysisException:
         return None
-    row = markers.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+
+
+def published_paths(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """``(version, path)`` of every published version, the newest attempt of each, oldest version first.
+
+    One small row per published version reaches the driver.
+    """
+    markers = _markers(spark, root)
+    if markers is None:
+        return []
+    w = Window.partitionBy("version").orderBy(F.col("published_at").desc(), F.col("path").desc())
+    latest = markers.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+    return [(int(r["version"]), r["path"]) for r in latest.orderBy("version").select("version", "path").collect()]
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The newest published version of the table at ``root``, or None."""
+    paths = published_paths(spark, root)
+    return paths[-1][0] if paths else None
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     """Read the newest published version of the table at ``root``, or None."""
-    v = latest_version(spark, root)
-    if v is None:
-        return None
-    return spark.read.parquet(f"{root}/v={v:012d}")
+    paths = published_paths(spark, root)
+    return spark.read.parquet(paths[-1][1]) if paths else None
+
+
+def read_all_versions(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every published version of an append-style table (such as rejects), stacked."""
+    paths = [p for _, p in published_paths(spark, root)]
+    return spark.read.parquet(*paths) if paths else None
