@@ -22,8 +22,10 @@ single shuffle per table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shotlake.operators import combine as cmb
@@ -75,6 +77,17 @@ def _replace(old: DataFrame | None, changed: DataFrame, new_rows: DataFrame) ->
     return union_evolving([kept, new_rows])
 
 
+MERGES = {
+    "shot_rows": ("merged_shots", dedup.merge_shots),
+    "group_rows": ("merged_groups", lambda g: dedup.keep_largest_groups(g, REGULAR_GROUP_KEY)),
+    "combine_shot_rows": ("merged_combine_shots", cmb.merge_combine_shots),
+    "combine_group_rows": ("merged_combine_groups", cmb.merge_combine_groups),
+}
+
+# Independent tables are written by concurrent Spark jobs; each family's merge follows its own rows.
+WRITERS = 6
+
+
 def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_shot_rows: DataFrame | None = None,
                  ledger_lines: DataFrame | None = None, redirects: DataFrame | None = None,
                  now: str | None = None) -> dict[str, DataFrame]:
@@ -83,42 +96,44 @@ def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_sh
     ``earlier_shot_rows`` seeds the regular shot rows the first time the
     store is used. Returns the newly written tables by name.
     """
-    spark = store.spark
     now = now or datetime.now().isoformat()
     out: dict[str, DataFrame] = {}
     landed = landed.select(*rep.PAYLOAD_COLUMNS)
-
-    out["rejects"] = store.write("rejects", rep.rejected_documents(landed), version)
-
-    previous_archive = store.read("archive")
-    candidates = landed if previous_archive is None else previous_archive.select(*rep.PAYLOAD_COLUMNS).unionByName(landed)
-    out["archive"] = store.write("archive", rep.latest_payloads(candidates), version)
-
     # Only reports with an accepted landing in this batch are re-flattened, from their current document.
     batch_ids = rep.with_acceptance(landed).filter("accepted").select("report_id").distinct()
-    docs = (out["archive"].join(batch_ids, "report_id", "left_semi")
-            .withColumn("doc", F.parse_json("payload")))
-    for table, flatten in PER_REPORT.items():
+
+    def family(table: str) -> tuple[DataFrame, DataFrame]:
         old = store.read(table)
         if old is None and table == "shot_rows":
             old = earlier_shot_rows
-        out[table] = store.write(table, _replace(old, batch_ids, flatten(docs)), version)
-
-    out["merged_shots"] = store.write("merged_shots", dedup.merge_shots(out["shot_rows"]), version)
-    out["merged_groups"] = store.write(
-        "merged_groups", dedup.keep_largest_groups(out["group_rows"], REGULAR_GROUP_KEY), version)
-    out["merged_combine_shots"] = store.write(
-        "merged_combine_shots", cmb.merge_combine_shots(out["combine_shot_rows"]), version)
-    out["merged_combine_groups"] = store.write(
-        "merged_combine_groups", cmb.merge_combine_groups(out["combine_group_rows"]), version)
-
-    current_ledger = store.read("ledger")
-    if current_ledger is None and ledger_lines is not None:
-        current_ledger = lg.read_ledger(ledger_lines)
-    if current_ledger is not None:
-        out["ledger"] = store.write("ledger", _ledger_after(current_ledger, out["archive"], batch_ids, redirects, now),
-                                    version)
-    del spark
+        rows = store.write(table, _replace(old, batch_ids, PER_REPORT[table](docs)), version)
+        merged_name, merge = MERGES[table]
+        return rows, store.write(merged_name, merge(rows), version)
+
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        rejects = pool.submit(store.write, "rejects", rep.rejected_documents(landed), version)
+        previous_archive = store.read("archive")
+        candidates = (landed if previous_archive is None
+                      else previous_archive.select(*rep.PAYLOAD_COLUMNS).unionByName(landed))
+        out["archive"] = store.write("archive", rep.latest_payloads(candidates), version)
+        # The batch's documents are parsed once and shared by the four flattening jobs.
+        docs = (out["archive"].join(batch_ids, "report_id", "left_semi")
+                .withColumn("doc", F.parse_json("payload"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        families = {table: pool.submit(family, table) for table in PER_REPORT}
+
+        current_ledger = store.read("ledger")
+        if current_ledger is None and ledger_lines is not None:
+            current_ledger = lg.read_ledger(ledger_lines)
+        if current_ledger is not None:
+            out["ledger"] = store.write(
+                "ledger", _ledger_after(current_ledger, out["archive"], batch_ids, redirects, now), version)
+        out["rejects"] = rejects.result()
+        try:
+            for table, done in families.items():
+                out[table], out[MERGES[table][0]] = done.result()
+        finally:
+            docs.unpersist()
     return out
 
 
