@@ -261,3 +261,48 @@ SELECT f.club, f.metric, n::BIGINT AS n, q1, median, q3,
   count(*) FILTER (WHERE v < lf OR v > uf)::BIGINT AS n_outliers
 FROM f JOIN vals USING (club, metric) GROUP BY f.club, f.metric, n, q1, median, q3
 """
+
+# All merged shots numbered 0..n-1 by raw time text (binary, NULL last), then id and positions.
+SHOT_SEQUENCE_SQL = f"""
+WITH m AS ({MERGED_SHOTS_SQL})
+SELECT report_id, group_pos, stroke_pos, stroke_id, stroke_time,
+  (row_number() OVER (ORDER BY stroke_time ASC NULLS LAST, stroke_id ASC NULLS LAST, report_id, group_pos,
+                               stroke_pos) - 1)::BIGINT AS seq
+FROM m
+"""
+
+# Per merged shot with a club: the calendar day written in its time and that day's rank among all days.
+CLUB_TRENDS_SQL = f"""
+WITH m AS ({MERGED_SHOTS_SQL}),
+t AS (
+  SELECT *, CAST(CASE WHEN regexp_full_match(stroke_time,
+      '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?')
+    THEN try_cast(regexp_replace(stroke_time, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', '') AS TIMESTAMP) END AS DATE) AS day
+  FROM m),
+days AS (SELECT day, (row_number() OVER (ORDER BY day) - 1)::BIGINT AS day_index
+         FROM (SELECT DISTINCT day FROM t WHERE day IS NOT NULL))
+SELECT stroke_id, stroke_club AS club, stroke_time, t.day, day_index,
+  {_m('BallSpeed')} * 2.23694 AS ball_speed_mph, {_m('Carry')} AS carry,
+  {_m('ClubSpeed')} * 2.23694 AS club_speed_mph, {_m('SmashFactor')} AS smash_factor
+FROM t LEFT JOIN days ON t.day = days.day WHERE stroke_club IS NOT NULL
+"""
+
+# Each distinct stroke club with its family by the first matching substring rule.
+CLUB_CATEGORY_SQL = """
+SELECT club, CASE WHEN club IS NULL THEN 'Unknown'
+  WHEN contains(lower(club), 'driver') OR contains(lower(club), '1w') THEN 'Driver'
+  WHEN contains(lower(club), 'w') THEN 'Fairway Woods'
+  WHEN contains(lower(club), 'h') OR contains(lower(club), 'rescue') THEN 'Hybrids'
+  WHEN contains(lower(club), 'i') THEN 'Irons'
+  WHEN contains(lower(club), 'p') THEN 'Putter'
+  ELSE 'Other' END AS club_category
+FROM (SELECT DISTINCT stroke_club AS club FROM shot_rows)
+"""
+
+# Every shot row with ball speed and carry from its measurements and carry from its normalized values.
+WIDEN_METRICS_SQL = f"""
+SELECT report_id, group_pos, stroke_pos, {_m('BallSpeed')} AS measurement_BallSpeed,
+  {_m('Carry')} AS measurement_Carry,
+  (CASE WHEN isnan(normalized['Carry']) THEN NULL ELSE normalized['Carry'] END) AS normalized_Carry
+FROM shot_rows
+"""

@@ -26,6 +26,10 @@ CHECKED = {
     "merge_counts": (shots.merge_counts, shots.MERGE_COUNTS_SQL),
     "audit_duplicate_shots": (shots.audit_duplicate_shots, shots.AUDIT_DUPLICATE_SHOTS_SQL),
     "with_mph": (shots.with_mph, shots.WITH_MPH_SQL),
+    "shot_sequence": (shots.shot_sequence, shots.SHOT_SEQUENCE_SQL),
+    "club_trends": (shots.club_trends, shots.CLUB_TRENDS_SQL),
+    "club_category": (shots.club_category, shots.CLUB_CATEGORY_SQL),
+    "widen_metrics": (shots.widen_metrics, shots.WIDEN_METRICS_SQL),
     "read_reports": (reports.read_reports, reports.READ_REPORTS_SQL),
     "latest_payloads": (reports.latest_payloads, reports.LATEST_PAYLOADS_SQL),
     "classify_reports": (reports.classify_reports, reports.CLASSIFY_REPORTS_SQL),
