@@ -158,3 +158,19 @@ HARVEST_URLS_SQL = r"""
 SELECT message_id, (generate_subscripts(m, 1) - 1)::BIGINT AS pos, unnest(m) AS url
 FROM (SELECT message_id, regexp_extract_all(body, 'https?://[!$-_a-z]+') AS m FROM mail_texts)
 """
+
+# Distinct ledger links and valid queued links.
+LINKS_SQL = f"""
+SELECT DISTINCT url FROM (
+  SELECT url FROM ({READ_LEDGER_SQL}) WHERE url IS NOT NULL
+  UNION ALL SELECT url FROM ({VALIDATE_URLS_SQL}) WHERE is_valid)
+"""
+
+# Each non-empty group id after the literal marker, up to '&', in order, undecoded.
+EXPLODE_GROUP_IDS_SQL = f"""
+WITH ids AS (
+  SELECT url, list_filter(list_transform(string_split(url, 'sgos%5B%5D=')[2:],
+                                         lambda x: split_part(x, '&', 1)), lambda x: length(x) > 0) AS g
+  FROM ({LINKS_SQL}))
+SELECT url, (generate_subscripts(g, 1) - 1)::BIGINT AS pos, unnest(g) AS group_id FROM ids
+"""
