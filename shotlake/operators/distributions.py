@@ -81,10 +81,11 @@ def kernel_density(values: DataFrame, value: str, points: int = DENSITY_POINTS)
     """Gaussian kernel density on an even grid from min to max, scaled to histogram counts.
 
     Bandwidth is Scott's rule ``sd * n^(-1/5)``; the curve is multiplied by
-    the histogram's bin width so it overlays the counts. Each value adds to
-    every grid point inside its task and the per-task sums are combined,
-    so the shuffle carries at most ``points`` rows per task. No rows when
-    there are fewer than two values or no spread.
+    the histogram's bin width so it overlays the counts. Equal values are
+    counted first; each distinct value adds to every grid point inside its
+    task and the per-task sums are combined, so the last shuffle carries at
+    most ``points`` rows per task. No rows when there are fewer than two
+    values or no spread.
     """
     spark: SparkSession = values.sparkSession
     schema = "point bigint, x double, density double"
@@ -101,9 +102,11 @@ def kernel_density(values: DataFrame, value: str, points: int = DENSITY_POINTS)
     grid_x = F.when(F.col("point") == F.lit(points - 1), F.lit(hi)).otherwise(
         F.lit(lo) + F.col("point").cast("double") * F.lit(step))
     kernel = F.exp(-F.pow((grid_x - F.col("v")) / F.lit(h), 2) / 2.0) / F.lit(h * math.sqrt(2 * math.pi))
-    contrib = (values.select(v.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-               .select("v", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")))
-    sums = contrib.groupBy("point").agg(F.sum(kernel).alias("_s"))
+    # Measured values repeat at a fixed precision: each distinct value is evaluated once, weighted by its count.
+    distinct = (values.select(v.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+                .groupBy("v").agg(F.count(F.lit(1)).alias("_w")))
+    contrib = distinct.select("v", "_w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    sums = contrib.groupBy("point").agg(F.sum(kernel * F.col("_w")).alias("_s"))
     return sums.select(F.col("point").cast("bigint").alias("point"),
                        F.when(F.col("point") == F.lit(points - 1), F.lit(hi)).otherwise(
                            F.lit(lo) + F.col("point").cast("double") * F.lit(step)).alias("x"),

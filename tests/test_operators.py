@@ -191,7 +191,8 @@ def test_histogram_of_constant_and_empty(spark):
 
 def test_kernel_density_matches_direct_sum(spark):
     rnd = random.Random(5)
-    vals = np.array([rnd.gauss(90, 8) for _ in range(300)])
+    base = [round(rnd.gauss(90, 8), 1) for _ in range(300)]
+    vals = np.array(base + base[:60])          # values repeat, as measured values do
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
     got = sorted(kernel_density(df, "x").collect(), key=lambda r: r["point"])
     grid = np.linspace(vals.min(), vals.max(), 200)
