@@ -174,3 +174,19 @@ WITH ids AS (
   FROM ({LINKS_SQL}))
 SELECT url, (generate_subscripts(g, 1) - 1)::BIGINT AS pos, unnest(g) AS group_id FROM ids
 """
+
+# Every ledger row of a link takes that link's latest recorded outcome (time read as a timestamp, then as text).
+APPLY_STATUSES_SQL = f"""
+WITH l AS ({READ_LEDGER_SQL}),
+u AS (SELECT url, status, import_date AS at_text,
+        CASE WHEN regexp_full_match(import_date,
+          '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?')
+        THEN try_cast(regexp_replace(import_date, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', '') AS TIMESTAMP) END AS ts
+      FROM l WHERE status IS NOT NULL),
+best AS (SELECT url, status AS new_status, at_text AS new_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY ts DESC NULLS LAST, at_text DESC NULLS LAST,
+                                                       status DESC NULLS LAST) AS rn FROM u) WHERE rn = 1)
+SELECT line_id, l.url, CASE WHEN best.url IS NOT NULL THEN new_at ELSE import_date END AS import_date,
+  CASE WHEN best.url IS NOT NULL THEN new_status ELSE status END AS status
+FROM l LEFT JOIN best ON l.url = best.url
+"""

@@ -40,6 +40,7 @@ CHECKED = {
     "split_known_urls": (links.split_known_urls, links.SPLIT_KNOWN_URLS_SQL),
     "harvest_urls": (links.harvest_urls, links.HARVEST_URLS_SQL),
     "explode_group_ids": (links.explode_group_ids, links.EXPLODE_GROUP_IDS_SQL),
+    "apply_statuses": (links.apply_statuses, links.APPLY_STATUSES_SQL),
     "filter_api_requests": (pages.filter_api_requests, pages.FILTER_API_REQUESTS_SQL),
 }
 
