@@ -1,23 +1,27 @@
-"""Importing landed report documents into versioned tables.
+"""Importing landed report documents into an append-only table store.
 
-One import batch turns newly landed documents into:
+Each import batch appends its own rows and never rewrites earlier ones:
 
 * ``rejects``: landings that are not a non-empty JSON object, with their file;
-* ``archive``: the current document of every report id, whole;
-* per-report tables before deduplication: ``shot_rows``, ``group_rows``,
-  ``combine_shot_rows``, ``combine_group_rows``; a report's rows are replaced,
-  never added to, when the report lands again;
-* merged tables: ``merged_shots`` (one row per stroke id, latest session),
-  ``merged_groups`` (one group per date, club and player), and the same for
-  skills tests;
-* ``ledger``: every ledger link pointing at an imported report gets its
-  import outcome.
-
-Each table is written as a new version and announced only after it is
-complete, so readers never see a half-written table and a failed batch can
-simply run again. Importing the same documents again leaves every table
-unchanged. Only reports named in the batch are flattened; the merge is a
-single shuffle per table.
+* ``landings``: the accepted landings of the batch, whole (the raw archive);
+* per-report rows ``shot_rows``, ``group_rows``, ``combine_shot_rows`` and
+  ``combine_group_rows``, flattened from the current document of every
+  report the batch touched;
+* ``report_versions``: the reports the batch touched, appended last, so a
+  batch's per-report rows become visible together;
+* ``ledger_updates``: the import outcome of every ledger link whose report
+  the batch imported.
+
+Reading assembles the current state: the archive is the latest accepted
+landing of each report; a report's rows are those of the last batch that
+touched it (a report's rows are replaced, never added to); the merged
+tables deduplicate the current rows; the ledger is the first ledger with
+each link's latest outcome applied. A batch therefore costs work in
+proportion to its own size, whatever the size of the store, and importing
+the same documents again leaves every table as it was. ``publish_merged``
+writes the four merged tables as versions when a materialised copy is
+wanted; every row carries the batch version it came from in
+``_import_version``, which reads drop.
 """
 
 from __future__ import annotations
@@ -32,11 +36,11 @@ from shotlake.operators import combine as cmb
 from shotlake.operators import dedup
 from shotlake.operators import flatten as fl
 from shotlake.operators import ledger as lg
-from shotlake.operators.union import union_evolving
 from shotlake.session import run_folder
 from shotlake.sources import reports as rep
-from shotlake.sources.tables import latest_version, read_all_versions, read_latest, read_table, write_version
+from shotlake.sources.tables import published_paths, read_latest, read_table, write_version
 
+VERSION = "_import_version"
 REGULAR_GROUP_KEY = ["date", "club", "player_name"]
 PER_REPORT = {
     "shot_rows": fl.flatten_shots,
@@ -44,10 +48,19 @@ PER_REPORT = {
     "combine_shot_rows": fl.flatten_combine_shots,
     "combine_group_rows": fl.flatten_combine_groups,
 }
+MERGES = {
+    "merged_shots": ("shot_rows", dedup.merge_shots),
+    "merged_groups": ("group_rows", lambda g: dedup.keep_largest_groups(g, REGULAR_GROUP_KEY)),
+    "merged_combine_shots": ("combine_shot_rows", cmb.merge_combine_shots),
+    "merged_combine_groups": ("combine_group_rows", cmb.merge_combine_groups),
+}
+
+# Independent tables are written by concurrent Spark jobs.
+WRITERS = 6
 
 
 class ImportStore:
-    """The folder of versioned tables that imports write and analyses read."""
+    """The folder of append-only tables that imports write and analyses read."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -56,109 +69,144 @@ class ImportStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def read(self, table: str) -> DataFrame | None:
-        return read_latest(self.spark, self.path(table))
-
-    def version(self, table: str) -> int:
-        return latest_version(self.spark, self.path(table)) or 0
-
-    def write(self, table: str, df: DataFrame, version: int) -> DataFrame:
-        return self.spark.read.parquet(write_version(df, self.path(table), version))
-
-    def read_rejects(self) -> DataFrame | None:
+    def append(self, table: str, df: DataFrame, version: int) -> DataFrame:
+        """Publish ``df`` as the segment of batch ``version``; a replayed batch republishes its own segment."""
+        path = write_version(df.withColumn(VERSION, F.lit(version).cast("bigint")), self.path(table), version)
+        return self.spark.read.parquet(path).drop(VERSION)
+
+    def has(self, table: str) -> bool:
+        return bool(published_paths(self.spark, self.path(table)))
+
+    def segments(self, table: str) -> DataFrame | None:
+        """Every published segment of a table, stacked, with ``_import_version``."""
+        paths = [p for _, p in published_paths(self.spark, self.path(table))]
+        if not paths:
+            return None
+        return self.spark.read.option("mergeSchema", "true").parquet(*paths)
+
+    def current(self, table: str) -> DataFrame | None:
+        """The rows of each report from the last batch that touched it (batch 0 holds earlier rows)."""
+        rows = self.segments(table)
+        if rows is None:
+            return None
+        touched = self.segments("report_versions")
+        if touched is None:
+            return rows.filter(F.col(VERSION) == 0).drop(VERSION)
+        latest = touched.groupBy("report_id").agg(F.max(VERSION).alias("_latest"))
+        kept = rows.join(latest, "report_id", "left").filter(F.coalesce(F.col("_latest"), F.lit(0)) == F.col(VERSION))
+        return kept.drop("_latest", VERSION)
+
+    def archive(self) -> DataFrame | None:
+        """The current document of every report: its latest accepted landing, whole."""
+        landings = self.segments("landings")
+        return None if landings is None else rep.latest_payloads(landings.drop(VERSION))
+
+    def merged(self, name: str) -> DataFrame | None:
+        """One of the four merged tables, deduplicated from the current per-report rows."""
+        source, merge = MERGES[name]
+        rows = self.current(source)
+        return None if rows is None else merge(rows)
+
+    def ledger(self) -> DataFrame | None:
+        """The first ledger with every link's latest recorded import outcome applied."""
+        base = read_latest(self.spark, self.path("ledger_base"))
+        if base is None:
+            return None
+        base = base.drop(VERSION)
+        updates = self.segments("ledger_updates")
+        return base if updates is None else lg.apply_statuses(base, updates.drop(VERSION))
+
+    def rejects(self) -> DataFrame | None:
         """All rejected landings of every batch."""
-        return read_all_versions(self.spark, self.path("rejects"))
-
-
-def _replace(old: DataFrame | None, changed: DataFrame, new_rows: DataFrame) -> DataFrame:
-    if old is None:
-        return new_rows
-    kept = old.join(changed, "report_id", "left_anti")
-    return union_evolving([kept, new_rows])
-
-
-MERGES = {
-    "shot_rows": ("merged_shots", dedup.merge_shots),
-    "group_rows": ("merged_groups", lambda g: dedup.keep_largest_groups(g, REGULAR_GROUP_KEY)),
-    "combine_shot_rows": ("merged_combine_shots", cmb.merge_combine_shots),
-    "combine_group_rows": ("merged_combine_groups", cmb.merge_combine_groups),
-}
-
-# Independent tables are written by concurrent Spark jobs; each family's merge follows its own rows.
-WRITERS = 6
+        rows = self.segments("rejects")
+        return None if rows is None else rows.drop(VERSION)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The current state of every table that has been written."""
+        out = {"rejects": self.rejects(), "archive": self.archive(), "ledger": self.ledger()}
+        out.update({t: self.current(t) for t in PER_REPORT})
+        out.update({m: self.merged(m) for m in MERGES})
+        return {k: v for k, v in out.items() if v is not None}
+
+    def publish_merged(self, version: int) -> dict[str, DataFrame]:
+        """Write the four merged tables as version ``version`` under ``published/``; returns them as written."""
+        written = {}
+        for name in MERGES:
+            merged = self.merged(name)
+            if merged is not None:
+                path = write_version(merged, self.path(f"published/{name}"), version)
+                written[name] = self.spark.read.parquet(path)
+        return written
+
+    def read_published(self, name: str) -> DataFrame | None:
+        return read_latest(self.spark, self.path(f"published/{name}"))
 
 
 def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_shot_rows: DataFrame | None = None,
                  ledger_lines: DataFrame | None = None, redirects: DataFrame | None = None,
                  now: str | None = None) -> dict[str, DataFrame]:
-    """Import one batch of landings (the report payload table's columns) as table ``version``.
+    """Import one batch of landings (the report payload table's columns) as batch ``version`` (1 or more).
 
-    ``earlier_shot_rows`` seeds the regular shot rows the first time the
-    store is used. Returns the newly written tables by name.
+    ``earlier_shot_rows`` seeds the regular shot rows and ``ledger_lines``
+    the ledger the first time the store is used. Returns the current state
+    of the store's tables, ``rejects`` holding this batch's rejects.
     """
     now = now or datetime.now().isoformat()
-    out: dict[str, DataFrame] = {}
     landed = landed.select(*rep.PAYLOAD_COLUMNS)
-    # Only reports with an accepted landing in this batch are re-flattened, from their current document.
-    batch_ids = rep.with_acceptance(landed).filter("accepted").select("report_id").distinct()
+    accepted = rep.with_acceptance(landed).filter("accepted").drop("accepted")
+    batch_ids = accepted.select("report_id").distinct()
 
-    def family(table: str) -> tuple[DataFrame, DataFrame]:
-        old = store.read(table)
-        if old is None and table == "shot_rows":
-            old = earlier_shot_rows
-        rows = store.write(table, _replace(old, batch_ids, PER_REPORT[table](docs)), version)
-        merged_name, merge = MERGES[table]
-        return rows, store.write(merged_name, merge(rows), version)
+    if earlier_shot_rows is not None and not store.has("shot_rows"):
+        store.append("shot_rows", earlier_shot_rows, 0)
+    if ledger_lines is not None and not store.has("ledger_base"):
+        store.append("ledger_base", lg.read_ledger(ledger_lines), 0)
 
     with ThreadPoolExecutor(max_workers=WRITERS) as pool:
-        rejects = pool.submit(store.write, "rejects", rep.rejected_documents(landed), version)
-        previous_archive = store.read("archive")
-        candidates = (landed if previous_archive is None
-                      else previous_archive.select(*rep.PAYLOAD_COLUMNS).unionByName(landed))
-        out["archive"] = store.write("archive", rep.latest_payloads(candidates), version)
-        # The batch's documents are parsed once and shared by the four flattening jobs.
-        docs = (out["archive"].join(batch_ids, "report_id", "left_semi")
-                .withColumn("doc", F.parse_json("payload"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
-        families = {table: pool.submit(family, table) for table in PER_REPORT}
-
-        current_ledger = store.read("ledger")
-        if current_ledger is None and ledger_lines is not None:
-            current_ledger = lg.read_ledger(ledger_lines)
-        if current_ledger is not None:
-            out["ledger"] = store.write(
-                "ledger", _ledger_after(current_ledger, out["archive"], batch_ids, redirects, now), version)
-        out["rejects"] = rejects.result()
+        rejects = pool.submit(store.append, "rejects", rep.rejected_documents(landed), version)
+        store.append("landings", accepted, version)
+        # Current documents of the batch's reports, over every landing so far (a late,
+        # older landing does not displace a newer one). Parsed once, shared by the
+        # flattening jobs.
+        landings = store.segments("landings").drop(VERSION).join(batch_ids, "report_id", "left_semi")
+        docs = rep.current_documents(landings).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for table, done in families.items():
-                out[table], out[MERGES[table][0]] = done.result()
+            families = [pool.submit(store.append, t, flatten(docs), version) for t, flatten in PER_REPORT.items()]
+            ledger = store.ledger()
+            if ledger is not None:
+                store.append("ledger_updates", _outcomes(ledger, docs, redirects, now), version)
+            for done in families:
+                done.result()
         finally:
             docs.unpersist()
+        # Publishing the touched reports last makes the batch's rows visible together.
+        store.append("report_versions", batch_ids, version)
+        batch_rejects = rejects.result()
+    out = store.tables()
+    out["rejects"] = batch_rejects
     return out
 
 
-def _ledger_after(ledger: DataFrame, archive: DataFrame, batch_ids: DataFrame, redirects: DataFrame | None,
-                  now: str) -> DataFrame:
-    """Set the outcome of every ledger link whose report was imported in this batch."""
+def _outcomes(ledger: DataFrame, docs: DataFrame, redirects: DataFrame | None, now: str) -> DataFrame:
+    """Import outcomes, stamped ``now``, of every ledger link whose report has a document in this batch."""
     links = ledger.filter(F.col("url").startswith("http")).select("url").distinct()
     if redirects is None:
         redirects = ledger.sparkSession.createDataFrame([], "url string, final_url string, resolved_at timestamp")
     resolved = lg.with_report_id(lg.resolve_links(links, redirects))
     resolved = resolved.withColumn("requested_kind", lg.requested_kind(F.col("final_url")))
-    resolved = resolved.join(batch_ids, "report_id", "left_semi")
-    docs = fl.classify_reports(archive.withColumn("doc", F.parse_json("payload")))
-    outcomes = lg.import_outcomes(resolved, docs).select("url", "status", F.lit(now).alias("at"))
-    return lg.apply_statuses(ledger, outcomes)
+    classified = fl.classify_reports(docs)
+    resolved = resolved.join(classified.select("report_id"), "report_id", "left_semi")
+    return lg.import_outcomes(resolved, classified).select("url", "status", F.lit(now).alias("at"))
 
 
 def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Batch import of every landed document over the earlier shot rows; returns the merged shots.
 
-    The store is written under the session's shared work folder.
+    The store is written under the session's shared work folder and the
+    merged tables are published once at the end.
     """
     store = ImportStore(spark, run_folder(spark, "import_store"))
-    tables = import_batch(store, read_table(spark, folder, "report_payloads"), version=1,
-                          earlier_shot_rows=read_table(spark, folder, "shot_rows"),
-                          ledger_lines=read_table(spark, folder, "ledger_lines"),
-                          redirects=read_table(spark, folder, "redirects"))
-    return tables["merged_shots"]
+    import_batch(store, read_table(spark, folder, "report_payloads"), version=1,
+                 earlier_shot_rows=read_table(spark, folder, "shot_rows"),
+                 ledger_lines=read_table(spark, folder, "ledger_lines"),
+                 redirects=read_table(spark, folder, "redirects"))
+    return store.publish_merged(1)["merged_shots"]
