@@ -5,20 +5,23 @@ Each import batch appends its own rows and never rewrites earlier ones:
 * ``rejects``: landings that are not a non-empty JSON object, with their file;
 * ``landings``: the accepted landings of the batch, whole (the raw archive);
 * per-report rows ``shot_rows``, ``group_rows``, ``combine_shot_rows`` and
-  ``combine_group_rows``, flattened from the current document of every
-  report the batch touched;
+  ``combine_group_rows``, flattened from the new current document of every
+  report the batch touched, that is every report whose newest landing is in
+  the batch (a late landing older than an earlier batch's, or the same files
+  landed again, touches nothing);
 * ``report_versions``: the reports the batch touched, appended last, so a
   batch's per-report rows become visible together;
 * ``ledger_updates``: the import outcome of every ledger link whose report
-  the batch imported.
+  the batch touched.
 
 Reading assembles the current state: the archive is the latest accepted
 landing of each report; a report's rows are those of the last batch that
 touched it (a report's rows are replaced, never added to); the merged
 tables deduplicate the current rows; the ledger is the first ledger with
-each link's latest outcome applied. A batch therefore costs work in
-proportion to its own size, whatever the size of the store, and importing
-the same documents again leaves every table as it was. ``publish_merged``
+each link's latest outcome applied. A batch reads only the key columns
+(report id, landing time and file) of earlier landings and otherwise costs
+work in proportion to its own size, and importing the same documents again
+leaves every table as it was. ``publish_merged``
 writes the four merged tables as versions when a materialised copy is
 wanted; every row carries the batch version it came from in
 ``_import_version``, which reads drop.
@@ -26,6 +29,7 @@ wanted; every row carries the batch version it came from in
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -56,7 +60,7 @@ MERGES = {
 }
 
 # Independent tables are written by concurrent Spark jobs.
-WRITERS = 6
+WRITERS = 8
 
 
 class ImportStore:
@@ -65,21 +69,37 @@ class ImportStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Published segments per table, listed once and then kept current by
+        # this store's own appends: one store object is the single writer.
+        self._published: dict[str, dict[int, str]] = {}
+        self._lock = threading.Lock()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _segment_paths(self, table: str) -> list[str]:
+        with self._lock:
+            known = self._published.get(table)
+        if known is None:
+            known = dict(published_paths(self.spark, self.path(table)))
+            with self._lock:
+                known = self._published.setdefault(table, known)
+        return [known[v] for v in sorted(known)]
+
     def append(self, table: str, df: DataFrame, version: int) -> DataFrame:
         """Publish ``df`` as the segment of batch ``version``; a replayed batch republishes its own segment."""
+        self._segment_paths(table)
         path = write_version(df.withColumn(VERSION, F.lit(version).cast("bigint")), self.path(table), version)
+        with self._lock:
+            self._published[table][version] = path
         return self.spark.read.parquet(path).drop(VERSION)
 
     def has(self, table: str) -> bool:
-        return bool(published_paths(self.spark, self.path(table)))
+        return bool(self._segment_paths(table))
 
     def segments(self, table: str) -> DataFrame | None:
         """Every published segment of a table, stacked, with ``_import_version``."""
-        paths = [p for _, p in published_paths(self.spark, self.path(table))]
+        paths = self._segment_paths(table)
         if not paths:
             return None
         return self.spark.read.option("mergeSchema", "true").parquet(*paths)
@@ -109,10 +129,10 @@ class ImportStore:
 
     def ledger(self) -> DataFrame | None:
         """The first ledger with every link's latest recorded import outcome applied."""
-        base = read_latest(self.spark, self.path("ledger_base"))
+        base = self.segments("ledger_base")
         if base is None:
             return None
-        base = base.drop(VERSION)
+        base = base.filter(F.col(VERSION) == 0).drop(VERSION)
         updates = self.segments("ledger_updates")
         return base if updates is None else lg.apply_statuses(base, updates.drop(VERSION))
 
@@ -130,13 +150,15 @@ class ImportStore:
 
     def publish_merged(self, version: int) -> dict[str, DataFrame]:
         """Write the four merged tables as version ``version`` under ``published/``; returns them as written."""
-        written = {}
-        for name in MERGES:
+        def publish(name: str) -> DataFrame | None:
             merged = self.merged(name)
-            if merged is not None:
-                path = write_version(merged, self.path(f"published/{name}"), version)
-                written[name] = self.spark.read.parquet(path)
-        return written
+            if merged is None:
+                return None
+            return self.spark.read.parquet(write_version(merged, self.path(f"published/{name}"), version))
+
+        with ThreadPoolExecutor(max_workers=len(MERGES)) as pool:
+            written = dict(zip(MERGES, pool.map(publish, MERGES)))
+        return {name: df for name, df in written.items() if df is not None}
 
     def read_published(self, name: str) -> DataFrame | None:
         return read_latest(self.spark, self.path(f"published/{name}"))
@@ -154,38 +176,61 @@ def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_sh
     now = now or datetime.now().isoformat()
     landed = landed.select(*rep.PAYLOAD_COLUMNS)
     accepted = rep.with_acceptance(landed).filter("accepted").drop("accepted")
-    batch_ids = accepted.select("report_id").distinct()
-
-    if earlier_shot_rows is not None and not store.has("shot_rows"):
-        store.append("shot_rows", earlier_shot_rows, 0)
-    if ledger_lines is not None and not store.has("ledger_base"):
-        store.append("ledger_base", lg.read_ledger(ledger_lines), 0)
 
+    # Reports whose current document changes: the batch's newest landing beats every
+    # earlier batch's newest one. Only the key columns of earlier landings are read,
+    # and a late, older landing (or a replay of the same files) touches nothing.
+    batch_ids = _fresh_reports(accepted, store.segments("landings"), version).persist(StorageLevel.MEMORY_AND_DISK)
+    # The batch's current documents, parsed once and shared by the flattening jobs.
+    docs = rep.current_documents(accepted.join(batch_ids, "report_id", "left_semi"))
+    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     with ThreadPoolExecutor(max_workers=WRITERS) as pool:
-        rejects = pool.submit(store.append, "rejects", rep.rejected_documents(landed), version)
-        store.append("landings", accepted, version)
-        # Current documents of the batch's reports, over every landing so far (a late,
-        # older landing does not displace a newer one). Parsed once, shared by the
-        # flattening jobs.
-        landings = store.segments("landings").drop(VERSION).join(batch_ids, "report_id", "left_semi")
-        docs = rep.current_documents(landings).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            families = [pool.submit(store.append, t, flatten(docs), version) for t, flatten in PER_REPORT.items()]
+            writes = []
+            if earlier_shot_rows is not None and not store.has("shot_rows"):
+                writes.append(pool.submit(store.append, "shot_rows", earlier_shot_rows, 0))
+            ledger_seed = None
+            if ledger_lines is not None and not store.has("ledger_base"):
+                ledger_seed = pool.submit(store.append, "ledger_base", lg.read_ledger(ledger_lines), 0)
+            rejects = pool.submit(store.append, "rejects", rep.rejected_documents(landed), version)
+            writes.append(pool.submit(store.append, "landings", accepted, version))
+            writes += [pool.submit(store.append, t, flatten(docs), version) for t, flatten in PER_REPORT.items()]
+            if ledger_seed is not None:
+                ledger_seed.result()
             ledger = store.ledger()
             if ledger is not None:
                 store.append("ledger_updates", _outcomes(ledger, docs, redirects, now), version)
-            for done in families:
+            for done in writes:
                 done.result()
         finally:
             docs.unpersist()
         # Publishing the touched reports last makes the batch's rows visible together.
         store.append("report_versions", batch_ids, version)
+        batch_ids.unpersist()
         batch_rejects = rejects.result()
     out = store.tables()
     out["rejects"] = batch_rejects
     return out
 
 
+def _fresh_reports(accepted: DataFrame, earlier: DataFrame | None, version: int) -> DataFrame:
+    """Report ids of ``accepted`` whose newest landing is newer than any landing of another batch.
+
+    Landings order by time, then file name; both sides are reduced to one
+    row per report before they meet, so a report landed many times costs
+    one row on each side of the join.
+    """
+    newest = F.max(F.struct("landed_at", "landed_file"))
+    new = accepted.groupBy("report_id").agg(newest.alias("_new"))
+    if earlier is None:
+        return new.select("report_id")
+    old = (earlier.filter(F.col(VERSION) != F.lit(version))
+           .groupBy("report_id").agg(newest.alias("_old")))
+    return (new.join(old, "report_id", "left")
+            .filter(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
+            .select("report_id"))
+
+
 def _outcomes(ledger: DataFrame, docs: DataFrame, redirects: DataFrame | None, now: str) -> DataFrame:
     """Import outcomes, stamped ``now``, of every ledger link whose report has a document in this batch."""
     links = ledger.filter(F.col("url").startswith("http")).select("url").distinct()

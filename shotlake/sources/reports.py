@@ -8,7 +8,7 @@ the latest accepted landing, ties broken by the greatest file name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 PAYLOAD_COLUMNS = ["landed_file", "report_id", "requested_kind", "landed_at", "payload"]
 
@@ -29,15 +29,18 @@ def read_landed_files(spark: SparkSession, path: str, requested_kind: str = "reg
     )
 
 
-def with_acceptance(payloads: DataFrame) -> DataFrame:
-    """Add ``accepted``: the payload is a JSON object with at least one key.
+def is_accepted(doc: Column) -> Column:
+    """True when the parsed document ``doc`` is a JSON object with at least one key.
 
-    Empty text, garbage, truncated JSON, ``{}``, arrays and ``null`` are
-    rejected. Only the top-level keys are listed, so this is cheap.
+    Empty text, garbage, truncated JSON, ``{}``, arrays and ``null`` parse to
+    NULL or to a non-object and are rejected.
     """
-    keys = F.json_object_keys(F.col("payload"))
-    return payloads.withColumn("accepted", F.coalesce(F.size(keys) > 0, F.lit(False))
-                               & F.try_parse_json("payload").isNotNull())
+    return F.coalesce(F.size(F.try_variant_get(doc, "$", "map<string,variant>")) > 0, F.lit(False))
+
+
+def with_acceptance(payloads: DataFrame) -> DataFrame:
+    """Add ``accepted``: the payload is a JSON object with at least one key."""
+    return payloads.withColumn("accepted", is_accepted(F.try_parse_json("payload")))
 
 
 def read_reports(payloads: DataFrame) -> DataFrame:
@@ -47,16 +50,16 @@ def read_reports(payloads: DataFrame) -> DataFrame:
     else the landing's report id. ``num_groups`` is the length of
     ``StrokeGroups`` (0 when absent) and NULL for rejects.
     """
-    doc = F.try_parse_json("payload")
+    doc = F.col("doc")
     id_v = F.try_variant_get(doc, "$.Id", "variant")
     id_text = F.when(F.schema_of_variant(id_v) == F.lit("STRING"), F.try_variant_get(id_v, "$", "string"))
     groups = F.try_variant_get(doc, "$.StrokeGroups", "array<variant>")
-    df = with_acceptance(payloads)
-    return df.select(
+    parsed = payloads.select("landed_file", "report_id", F.try_parse_json("payload").alias("doc"))
+    return parsed.select(
         "landed_file",
         F.when(F.length(id_text) > 0, id_text).otherwise(F.col("report_id")).alias("report_key"),
-        "accepted",
-        F.when(F.col("accepted"), F.coalesce(F.size(groups).cast("bigint"), F.lit(0).cast("bigint")))
+        is_accepted(doc).alias("accepted"),
+        F.when(is_accepted(doc), F.coalesce(F.size(groups).cast("bigint"), F.lit(0).cast("bigint")))
         .alias("num_groups"),
     )
 
@@ -69,16 +72,18 @@ def rejected_documents(payloads: DataFrame) -> DataFrame:
 def current_documents(payloads: DataFrame) -> DataFrame:
     """The current document of each report id, whole, with its parsed form ``doc``.
 
-    One shuffle on ``report_id``; the top-1 window lets Spark drop losing
-    landings before the exchange, so a report landed many times costs no
-    more network than one landed once.
+    Each landing is parsed once, before the shuffle on ``report_id``.
+    Accepted landings rank first, so the top-1 window lets Spark drop losing
+    landings before the exchange: a report landed many times costs no more
+    network than one landed once. The acceptance test sits above the window,
+    where the optimizer cannot copy the parse into a pushed-down filter, and
+    filters that callers add on ``doc`` stay there too.
     """
-    w = Window.partitionBy("report_id").orderBy(F.col("landed_at").desc(), F.col("landed_file").desc())
-    latest = (with_acceptance(payloads).filter("accepted")
-              .withColumn("_rn", F.row_number().over(w))
-              .filter(F.col("_rn") == 1)
-              .select(*PAYLOAD_COLUMNS))
-    return latest.withColumn("doc", F.parse_json("payload"))
+    w = Window.partitionBy("report_id").orderBy(F.col("accepted").desc(), F.col("landed_at").desc(),
+                                                F.col("landed_file").desc())
+    parsed = payloads.select(*PAYLOAD_COLUMNS, F.try_parse_json("payload").alias("doc"))
+    ranked = parsed.withColumn("accepted", is_accepted(F.col("doc"))).withColumn("_rn", F.row_number().over(w))
+    return ranked.filter((F.col("_rn") == 1) & F.col("accepted")).select(*PAYLOAD_COLUMNS, "doc")
 
 
 def latest_payloads(payloads: DataFrame) -> DataFrame:

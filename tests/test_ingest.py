@@ -69,3 +69,23 @@ def test_stream_resumes_and_matches_the_batch_import(spark):
     cols = ["report_id", "group_pos", "stroke_pos", "stroke_id", "group_date"]
     assert _rows(streamed, *cols) == _rows(batch, *cols)
     assert _rows(streamed, "stroke_id", F.col("measurement")["BallSpeed"]) == [("s1", 49.0), ("s2", 55.0)]
+
+
+def test_late_older_landing_touches_nothing_and_newer_one_replaces(spark):
+    rows = _landings()
+    store = ImportStore(spark, tempfile.mkdtemp(prefix="import-", dir=spark.conf.get("spark.checkpoint.dir")))
+    first = import_batch(store, spark.createDataFrame(rows, PAYLOAD_SCHEMA), version=1)
+    before = _rows(first["shot_rows"], "report_id", "stroke_id", F.col("measurement")["BallSpeed"])
+
+    # A copy of r1 that landed before its current document arrives late: nothing changes.
+    late = ("r1-late.json", "r1", "regular", T0 + timedelta(days=1),
+            _report("r1", "2025-04-01", [("s1", 10.0), ("s9", 11.0)]))
+    second = import_batch(store, spark.createDataFrame([late], PAYLOAD_SCHEMA), version=2)
+    assert _rows(second["shot_rows"], "report_id", "stroke_id", F.col("measurement")["BallSpeed"]) == before
+    assert _rows(second["archive"], "report_id", "landed_file") == [("r1", "r1-b.json"), ("r2", "r2-a.json")]
+
+    # A newer revision of r2 replaces r2's rows only.
+    newer = ("r2-b.json", "r2", "regular", T0 + timedelta(days=30), _report("r2", "2025-04-02", [("s7", 60.0)]))
+    third = import_batch(store, spark.createDataFrame([newer], PAYLOAD_SCHEMA), version=3)
+    assert _rows(third["shot_rows"], "report_id", "stroke_id") == [("r1", "s1"), ("r1", "s2"), ("r2", "s7")]
+    assert _rows(third["merged_shots"], "stroke_id", "report_id") == [("s1", "r1"), ("s2", "r1"), ("s7", "r2")]
