@@ -77,14 +77,14 @@ class ImportStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _segment_paths(self, table: str) -> list[str]:
+    def _segment_paths(self, table: str, as_of: int | None = None) -> list[str]:
         with self._lock:
             known = self._published.get(table)
         if known is None:
             known = dict(published_paths(self.spark, self.path(table)))
             with self._lock:
                 known = self._published.setdefault(table, known)
-        return [known[v] for v in sorted(known)]
+        return [known[v] for v in sorted(known) if as_of is None or v <= as_of]
 
     def append(self, table: str, df: DataFrame, version: int) -> DataFrame:
         """Publish ``df`` as the segment of batch ``version``; a replayed batch republishes its own segment."""
@@ -97,61 +97,73 @@ class ImportStore:
     def has(self, table: str) -> bool:
         return bool(self._segment_paths(table))
 
-    def segments(self, table: str) -> DataFrame | None:
-        """Every published segment of a table, stacked, with ``_import_version``."""
-        paths = self._segment_paths(table)
+    def segments(self, table: str, as_of: int | None = None) -> DataFrame | None:
+        """Every published segment of a table up to batch ``as_of`` (all when None), with ``_import_version``.
+
+        Each segment is its own folder, so later batches are not even listed.
+        """
+        paths = self._segment_paths(table, as_of)
         if not paths:
             return None
         return self.spark.read.option("mergeSchema", "true").parquet(*paths)
 
-    def current(self, table: str) -> DataFrame | None:
+    def current(self, table: str, as_of: int | None = None) -> DataFrame | None:
         """The rows of each report from the last batch that touched it (batch 0 holds earlier rows)."""
-        rows = self.segments(table)
+        rows = self.segments(table, as_of)
         if rows is None:
             return None
-        touched = self.segments("report_versions")
+        touched = self.segments("report_versions", as_of)
         if touched is None:
             return rows.filter(F.col(VERSION) == 0).drop(VERSION)
         latest = touched.groupBy("report_id").agg(F.max(VERSION).alias("_latest"))
         kept = rows.join(latest, "report_id", "left").filter(F.coalesce(F.col("_latest"), F.lit(0)) == F.col(VERSION))
         return kept.drop("_latest", VERSION)
 
-    def archive(self) -> DataFrame | None:
+    def archive(self, as_of: int | None = None) -> DataFrame | None:
         """The current document of every report: its latest accepted landing, whole."""
-        landings = self.segments("landings")
+        landings = self.segments("landings", as_of)
         return None if landings is None else rep.latest_payloads(landings.drop(VERSION))
 
-    def merged(self, name: str) -> DataFrame | None:
+    def merged(self, name: str, as_of: int | None = None) -> DataFrame | None:
         """One of the four merged tables, deduplicated from the current per-report rows."""
         source, merge = MERGES[name]
-        rows = self.current(source)
+        rows = self.current(source, as_of)
         return None if rows is None else merge(rows)
 
-    def ledger(self) -> DataFrame | None:
+    def ledger(self, as_of: int | None = None) -> DataFrame | None:
         """The first ledger with every link's latest recorded import outcome applied."""
-        base = self.segments("ledger_base")
+        base = self.segments("ledger_base", as_of)
         if base is None:
             return None
         base = base.filter(F.col(VERSION) == 0).drop(VERSION)
-        updates = self.segments("ledger_updates")
+        updates = self.segments("ledger_updates", as_of)
         return base if updates is None else lg.apply_statuses(base, updates.drop(VERSION))
 
-    def rejects(self) -> DataFrame | None:
+    def rejects(self, as_of: int | None = None) -> DataFrame | None:
         """All rejected landings of every batch."""
-        rows = self.segments("rejects")
+        rows = self.segments("rejects", as_of)
         return None if rows is None else rows.drop(VERSION)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The current state of every table that has been written."""
-        out = {"rejects": self.rejects(), "archive": self.archive(), "ledger": self.ledger()}
-        out.update({t: self.current(t) for t in PER_REPORT})
-        out.update({m: self.merged(m) for m in MERGES})
+    def tables(self, as_of: int | None = None) -> dict[str, DataFrame]:
+        """Every written table as it stood after batch ``as_of`` (the latest state when None).
+
+        Each batch is thereby a version of every table, merged ones included,
+        readable later without any table having been rewritten.
+        """
+        out = {"rejects": self.rejects(as_of), "archive": self.archive(as_of), "ledger": self.ledger(as_of)}
+        out.update({t: self.current(t, as_of) for t in PER_REPORT})
+        out.update({m: self.merged(m, as_of) for m in MERGES})
         return {k: v for k, v in out.items() if v is not None}
 
     def publish_merged(self, version: int) -> dict[str, DataFrame]:
-        """Write the four merged tables as version ``version`` under ``published/``; returns them as written."""
+        """Write the four merged tables as they stood after batch ``version`` under ``published/``.
+
+        This is the materialised copy for readers that want plain files; it
+        rewrites the merged tables whole, so callers choose how often.
+        Returns the tables as written.
+        """
         def publish(name: str) -> DataFrame | None:
-            merged = self.merged(name)
+            merged = self.merged(name, as_of=version)
             if merged is None:
                 return None
             return self.spark.read.parquet(write_version(merged, self.path(f"published/{name}"), version))
@@ -208,7 +220,7 @@ def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_sh
         store.append("report_versions", batch_ids, version)
         batch_ids.unpersist()
         batch_rejects = rejects.result()
-    out = store.tables()
+    out = store.tables(as_of=version)
     out["rejects"] = batch_rejects
     return out
 

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from shotlake.plans.ingest import ImportStore, import_batch
+from shotlake.sources.tables import published_paths
 from shotlake.streaming.ingest import PAYLOAD_SCHEMA, merged_shots, run_until_idle
 
 T0 = datetime(2025, 5, 1, 12, 0, 0)
@@ -89,3 +90,24 @@ def test_late_older_landing_touches_nothing_and_newer_one_replaces(spark):
     third = import_batch(store, spark.createDataFrame([newer], PAYLOAD_SCHEMA), version=3)
     assert _rows(third["shot_rows"], "report_id", "stroke_id") == [("r1", "s1"), ("r1", "s2"), ("r2", "s7")]
     assert _rows(third["merged_shots"], "stroke_id", "report_id") == [("s1", "r1"), ("s2", "r1"), ("s7", "r2")]
+
+
+def test_every_stream_batch_is_a_version_and_can_be_published(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
+    landing, store_root, checkpoint = (os.path.join(root, p) for p in ("landing", "store", "checkpoint"))
+    rows = _landings()
+    parts = (rows[:2], rows[2:])
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, PAYLOAD_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
+        run_until_idle(spark, os.path.join(landing, "*"), store_root, checkpoint, publish_every=1)
+
+    store = ImportStore(spark, store_root)
+    published = published_paths(spark, store.path("published/merged_shots"))
+    assert [v for v, _ in published] == [1, 2]
+    cols = ["report_id", "group_pos", "stroke_pos", "stroke_id"]
+    first_only = ImportStore(spark, os.path.join(root, "first"))
+    expected_first = import_batch(first_only, spark.createDataFrame(parts[0], PAYLOAD_SCHEMA), version=1)
+    assert _rows(store.merged("merged_shots", as_of=1), *cols) == _rows(expected_first["merged_shots"], *cols)
+    assert _rows(spark.read.parquet(published[0][1]), *cols) == _rows(expected_first["merged_shots"], *cols)
+    assert _rows(spark.read.parquet(published[1][1]), *cols) == _rows(store.merged("merged_shots"), *cols)
+    assert _rows(store.read_published("merged_shots"), *cols) == _rows(store.merged("merged_shots"), *cols)
