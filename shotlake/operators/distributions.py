@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shotlake.operators.quantiles import exact_quantiles
@@ -17,12 +18,20 @@ DENSITY_POINTS = 200
 
 
 def _summary(values: DataFrame, value: str) -> dict:
+    """Count, extremes, mean, sample deviation and quartiles of a column, as driver-side scalars.
+
+    The one-column input is kept for the few jobs this takes, so the plan
+    behind ``values`` (often a deduplication) runs once.
+    """
     v = values.select(F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    q = exact_quantiles(v, [], "v", [0.25, 0.75])
-    basic = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-                  F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"))
-    row = basic.first().asDict()
-    qrow = q.first()
+    v = v.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        basic = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+                      F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"))
+        row = basic.first().asDict()
+        qrow = exact_quantiles(v, [], "v", [0.25, 0.75]).first() if row["n"] else None
+    finally:
+        v.unpersist()
     row["q1"] = qrow["q0"] if qrow else None
     row["q3"] = qrow["q1"] if qrow else None
     return row
