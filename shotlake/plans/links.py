@@ -15,30 +15,37 @@ from shotlake.sources.tables import read_table, write_version
 
 
 def ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The import ledger as rows of link, import time and status."""
     return lg.read_ledger(read_table(spark, folder, "ledger_lines"))
 
 
 def queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The link queues as one link per line, blanks and comments dropped."""
     return lg.read_url_queue(read_table(spark, folder, "queue_lines"))
 
 
 def read_url_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every queued link in queue order, repeats kept, blank and comment lines dropped."""
     return queue(spark, folder)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The import ledger parsed into link, import time and status; short and long lines are tolerated."""
     return ledger(spark, folder)
 
 
 def validate_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each queued link with ``is_valid``: its trimmed text starts with http."""
     return lg.validate_urls(queue(spark, folder)).select("line_id", "url", "is_valid")
 
 
 def pending_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows still waiting to be imported."""
     return lg.pending_urls(ledger(spark, folder))
 
 
 def split_known_urls(spark: SparkSession, folder: str, force: bool = False) -> DataFrame:
+    """Queued links split into those the ledger already holds and new ones, each new link once."""
     return lg.split_known_urls(lg.validate_urls(queue(spark, folder)), ledger(spark, folder), force)
 
 
@@ -63,18 +70,22 @@ def _links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Each e-mail tracking link mapped to the report link it redirects to; direct links pass through."""
     return lg.resolve_links(_links(spark, folder), read_table(spark, folder, "redirects"))
 
 
 def with_report_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved links with the report id read from the report link."""
     return lg.with_report_id(resolve_links(spark, folder))
 
 
 def explode_group_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The shot-group ids named in each report link, in the order they appear."""
     return lg.explode_group_ids(_links(spark, folder))
 
 
 def harvest_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web link found in the notification mails, in order, repeats kept."""
     return lg.harvest_urls(read_table(spark, folder, "mail_texts"))
 
 

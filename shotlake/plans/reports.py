@@ -21,10 +21,12 @@ REGULAR_GROUP_KEY = ["date", "club", "player_name"]
 
 
 def payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed report documents."""
     return read_table(spark, folder, "report_payloads")
 
 
 def current(spark: SparkSession, folder: str) -> DataFrame:
+    """The current document of every report id (latest accepted landing), parsed."""
     return rep.current_documents(payloads(spark, folder))
 
 
@@ -37,22 +39,27 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw archive: the latest accepted document of every report id, text unchanged."""
     return rep.latest_payloads(payloads(spark, folder))
 
 
 def classify_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current document marked Combine or regular, with a flag when it was requested as the other kind."""
     return fl.classify_reports(current(spark, folder))
 
 
 def combine_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Score, handicap, test name, date and player of each current Combine report."""
     return fl.combine_header(current(spark, folder))
 
 
 def flatten_shots(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stroke of every current regular report, in the shot-row layout."""
     return fl.flatten_shots(current(spark, folder))
 
 
 def flatten_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stroke group of every current regular report, with per-group metric statistics."""
     return fl.flatten_groups(current(spark, folder))
 
 
@@ -65,14 +72,17 @@ def group_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_combine_shots(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stroke of every current Combine report, with header, target, score and distance to pin."""
     return fl.flatten_combine_shots(current(spark, folder))
 
 
 def flatten_combine_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per group of every current Combine report, with target, player, header and score statistics."""
     return fl.flatten_combine_groups(current(spark, folder))
 
 
 def combine_group_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per Combine group: metric means, minima and maxima, score totals and distance-to-pin statistics."""
     return fl.flatten_combine_groups(current(spark, folder))
 
 
@@ -84,82 +94,101 @@ def dedup_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every copy of each repeated regular group key with its rank and whether it is kept or removed."""
     g = fl.flatten_groups(current(spark, folder))
     return dedup.audit_duplicate_groups(g, REGULAR_GROUP_KEY).select(
         *REGULAR_GROUP_KEY, "rank", "copies", "action", "num_strokes", "report_id", "group_pos")
 
 
 def combine_shots(spark: SparkSession, folder: str) -> DataFrame:
+    """The Combine strokes merged to one row per stroke id, the latest group date winning."""
     return cmb.merge_combine_shots(fl.flatten_combine_shots(current(spark, folder)))
 
 
 def combine_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The Combine groups of every current report, before deduplication."""
     return fl.flatten_combine_groups(current(spark, folder))
 
 
 def dedup_combine_shots(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per Combine stroke id, the latest group date winning; strokes without an id all stay."""
     return combine_shots(spark, folder)
 
 
 def dedup_combine_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """One Combine group per date, target and player, the group with most strokes winning."""
     g = cmb.merge_combine_groups(combine_groups(spark, folder))
     return g.select(*cmb.COMBINE_GROUP_KEY, "report_id", "group_pos", "num_strokes")
 
 
 def combine_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Per Combine target: shot count, speed and launch means, mean score and distance to pin."""
     return cmb.target_summary(combine_shots(spark, folder))
 
 
 def target_club_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Shots per Combine target and club, most used first."""
     return cmb.target_club_usage(combine_shots(spark, folder))
 
 
 def target_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Box statistics per Combine target label for ball and club speed in mph, launch angle and spin."""
     return cmb.target_box_stats(combine_shots(spark, folder))
 
 
 def combine_score_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean Combine score per session date over the deduplicated Combine groups."""
     return cmb.combine_score_trend(combine_groups(spark, folder))
 
 
 def available_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of five group averages exist and hold a value in the Combine groups."""
     return cmb.available_metrics(combine_groups(spark, folder))
 
 
 def target_group_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Box statistics and medians of Combine group averages per target label."""
     return cmb.target_group_medians(combine_groups(spark, folder))
 
 
 def score_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median shot score per session date and target distance."""
     return cmb.score_medians(combine_shots(spark, folder))
 
 
 def score_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Target-by-date matrix of median Combine scores in long form, gaps NULL."""
     return cmb.score_heatmap(score_medians(spark, folder))
 
 
 def thin_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """At most eight evenly spread session dates of the score medians, for a trend chart."""
     return cmb.thin_dates(score_medians(spark, folder))
 
 
 def common_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Targets present on at least 40% of the score dates, cut to nine."""
     return cmb.common_targets(score_medians(spark, folder))
 
 
 def combine_score_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Median Combine scores restricted to the spread dates and the common targets."""
     return cmb.score_panel(score_medians(spark, folder))
 
 
 def target_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Each Combine group target read as Driver, a yard number or the raw text."""
     return cmb.target_values(combine_groups(spark, folder))
 
 
 def target_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each Combine stroke's target distance: length to target, else the group's target code."""
     s = cmb.with_target_distance(fl.flatten_combine_shots(current(spark, folder)))
     return s.select("report_id", "group_pos", "stroke_pos", "target_distance")
 
 
 def order_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct Combine targets in chart order: numbers ascending, then text labels."""
     labels = cmb.target_values(combine_groups(spark, folder))
     return cmb.order_labels(labels)
 

@@ -17,10 +17,12 @@ from shotlake.sources.tables import read_table, write_version
 
 
 def shot_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The regular shot rows of earlier imports, before deduplication."""
     return read_table(spark, folder, "shot_rows")
 
 
 def merged(spark: SparkSession, folder: str) -> DataFrame:
+    """The shot rows merged to one row per stroke id (see ``dedup_shots``)."""
     return dedup.merge_shots(shot_rows(spark, folder))
 
 
@@ -58,22 +60,27 @@ def club_analysis(spark: SparkSession, folder: str, club_name: str = "") -> Data
 
 
 def club_metric_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per club: mean, sample deviation, minimum and maximum of six shot metrics."""
     return clubs.club_metric_stats(merged(spark, folder))
 
 
 def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Total merged shots and the range of session dates."""
     return clubs.dataset_overview(merged(spark, folder))
 
 
 def club_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per club: shot count and mean speeds, smash factor, carry, total, launch and spin."""
     return clubs.club_performance(merged(spark, folder))
 
 
 def club_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per club: mean and sample deviation of carry side, mean club path and face angle."""
     return clubs.club_dispersion(merged(spark, folder))
 
 
 def club_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact box statistics per club for ball speed in mph, carry, launch angle and spin rate."""
     return clubs.club_box_stats(merged(spark, folder))
 
 
@@ -98,35 +105,43 @@ def speed_density(spark: SparkSession, folder: str, club: str = "") -> DataFrame
 
 
 def dispersion_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merged shot: club, carry side and carry, the points of the dispersion chart."""
     return clubs.dispersion_points(merged(spark, folder))
 
 
 def path_face_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merged shot: club, club path and face angle, the points of the path-face chart."""
     return clubs.path_face_points(merged(spark, folder))
 
 
 def player_club_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Club averages split by player."""
     return clubs.player_club_summary(merged(spark, folder))
 
 
 def club_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-shot speed, carry and smash factor series by club in time order, with a day index."""
     return clubs.club_trends(merged(spark, folder))
 
 
 def shot_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """All merged shots numbered 0 to n-1 by their raw time text."""
     return clubs.shot_sequence(merged(spark, folder))
 
 
 def clean_shots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shot row with its parsed session date, stroke time and club category; no row is removed."""
     rows = clubs.clean_shots(shot_rows(spark, folder))
     return rows.select("report_id", "group_pos", "stroke_pos", "session_date", "stroke_ts", "club_category")
 
 
 def club_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct club name mapped to its category."""
     return clubs.club_categories(shot_rows(spark, folder))
 
 
 def with_mph(spark: SparkSession, folder: str) -> DataFrame:
+    """Club and ball speed of every shot row in miles per hour."""
     rows = clubs.with_mph(shot_rows(spark, folder))
     return rows.select("report_id", "group_pos", "stroke_pos", "club_speed_mph", "ball_speed_mph")
 
