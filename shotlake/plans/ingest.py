@@ -40,6 +40,7 @@ from shotlake.operators import combine as cmb
 from shotlake.operators import dedup
 from shotlake.operators import flatten as fl
 from shotlake.operators import ledger as lg
+from shotlake.operators.joins import bounded_broadcast
 from shotlake.session import run_folder
 from shotlake.sources import reports as rep
 from shotlake.sources.tables import published_paths, read_latest, read_table, write_version
@@ -115,7 +116,8 @@ class ImportStore:
         touched = self.segments("report_versions", as_of)
         if touched is None:
             return rows.filter(F.col(VERSION) == 0).drop(VERSION)
-        latest = touched.groupBy("report_id").agg(F.max(VERSION).alias("_latest"))
+        # One row per imported report: broadcast when its size allows, so the rows are not shuffled.
+        latest = bounded_broadcast(touched.groupBy("report_id").agg(F.max(VERSION).alias("_latest")))
         kept = rows.join(latest, "report_id", "left").filter(F.coalesce(F.col("_latest"), F.lit(0)) == F.col(VERSION))
         return kept.drop("_latest", VERSION)
 
@@ -192,7 +194,8 @@ def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_sh
     # Reports whose current document changes: the batch's newest landing beats every
     # earlier batch's newest one. Only the key columns of earlier landings are read,
     # and a late, older landing (or a replay of the same files) touches nothing.
-    batch_ids = _fresh_reports(accepted, store.segments("landings"), version).persist(StorageLevel.MEMORY_AND_DISK)
+    batch_ids = _fresh_reports(landed, accepted, store.segments("landings"), version)
+    batch_ids = batch_ids.persist(StorageLevel.MEMORY_AND_DISK)
     # The batch's current documents, parsed once and shared by the flattening jobs.
     docs = rep.current_documents(accepted.join(batch_ids, "report_id", "left_semi"))
     docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
@@ -225,7 +228,7 @@ def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_sh
     return out
 
 
-def _fresh_reports(accepted: DataFrame, earlier: DataFrame | None, version: int) -> DataFrame:
+def _fresh_reports(landed: DataFrame, accepted: DataFrame, earlier: DataFrame | None, version: int) -> DataFrame:
     """Report ids of ``accepted`` whose newest landing is newer than any landing of another batch.
 
     Landings order by time, then file name; both sides are reduced to one
@@ -236,7 +239,10 @@ def _fresh_reports(accepted: DataFrame, earlier: DataFrame | None, version: int)
     new = accepted.groupBy("report_id").agg(newest.alias("_new"))
     if earlier is None:
         return new.select("report_id")
-    old = (earlier.filter(F.col(VERSION) != F.lit(version))
+    # Earlier landings of the batch's reports only; with a batch of bounded size no landing is shuffled.
+    # The ids of every landing of the batch (a superset needing no parse) serve as the filter.
+    ids = bounded_broadcast(landed.select("report_id").distinct())
+    old = (earlier.filter(F.col(VERSION) != F.lit(version)).join(ids, "report_id", "left_semi")
            .groupBy("report_id").agg(newest.alias("_old")))
     return (new.join(old, "report_id", "left")
             .filter(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))

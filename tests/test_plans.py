@@ -53,3 +53,25 @@ def test_club_aggregation_prunes_unused_columns(spark, data_root):
 def test_reading_the_ledger_needs_no_shuffle(spark, data_root):
     plan = plan_text(links.pending_urls(spark, os.path.join(data_root, "sf0.001")))
     assert "Exchange" not in plan
+
+
+def test_bounded_broadcast_broadcasts_only_within_its_bound(spark):
+    from shotlake.operators.joins import bounded_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(10_000).withColumnRenamed("id", "k")
+        small = spark.range(50).withColumnRenamed("id", "k")
+        within = plan_text(big.join(bounded_broadcast(small, max_rows=50), "k"))
+        beyond = plan_text(big.join(bounded_broadcast(small, max_rows=49), "k"))
+        assert "BroadcastHashJoin" in within
+        assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
+        assert big.join(bounded_broadcast(small, max_rows=49), "k").count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job", [reports.flatten_shots, reports.flatten_combine_groups, reports.classify_reports])
+def test_each_document_is_parsed_once(spark, data_root, job):
+    plan = plan_text(job(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("parseJson(") == 1, plan
