@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 PAYLOAD_COLUMNS = ["landed_file", "report_id", "requested_kind", "landed_at", "payload"]
 
 
-def read_landed_files(spark: SparkSession, path: str, requested_kind: str = "regular") -> DataFrame:
-    """Read landed JSON files, one document per file, into the payload table shape.
+def landed_file_columns(raw: DataFrame, requested_kind: str = "regular") -> DataFrame:
+    """Whole-file text rows (batch or streaming) in the payload table shape.
 
     The report id is the file name without its extension; the landing time
-    is the file's modification time. Indented documents are read whole.
+    is the file's modification time.
     """
-    raw = spark.read.text(path, wholetext=True)
     return raw.select(
         F.col("_metadata.file_path").alias("landed_file"),
         F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "").alias("report_id"),
@@ -29,6 +28,14 @@ def read_landed_files(spark: SparkSession, path: str, requested_kind: str = "reg
     )
 
 
+def read_landed_files(spark: SparkSession, path: str, requested_kind: str = "regular") -> DataFrame:
+    """Read landed JSON files, one document per file, into the payload table shape.
+
+    Indented documents are read whole.
+    """
+    return landed_file_columns(spark.read.text(path, wholetext=True), requested_kind)
+
+
 def is_accepted(doc: Column) -> Column:
     """True when the parsed document ``doc`` is a JSON object with at least one key.
 

@@ -111,3 +111,25 @@ def test_every_stream_batch_is_a_version_and_can_be_published(spark):
     assert _rows(spark.read.parquet(published[0][1]), *cols) == _rows(expected_first["merged_shots"], *cols)
     assert _rows(spark.read.parquet(published[1][1]), *cols) == _rows(store.merged("merged_shots"), *cols)
     assert _rows(store.read_published("merged_shots"), *cols) == _rows(store.merged("merged_shots"), *cols)
+
+
+def test_stream_of_raw_report_files_matches_the_batch_import_of_the_same_files(spark):
+    from shotlake.sources.reports import read_landed_files
+
+    root = tempfile.mkdtemp(prefix="files-", dir=spark.conf.get("spark.checkpoint.dir"))
+    landing, store_root, checkpoint = (os.path.join(root, p) for p in ("landing", "store", "checkpoint"))
+    os.makedirs(landing)
+    first = {"r1": _report("r1", "2025-04-01", [("s1", 50.0), ("s2", 51.0)]), "bad": "<html>error</html>"}
+    second = {"r2": _report("r2", "2025-04-02", [("s2", 55.0), ("s3", 56.0)])}
+    for i, docs in enumerate((first, second)):
+        for rid, text in docs.items():
+            with open(os.path.join(landing, f"{rid}.json"), "w") as fh:
+                fh.write(text)
+        run_until_idle(spark, landing, store_root, checkpoint, landing_format="json")
+
+    store = ImportStore(spark, store_root)
+    assert _rows(store.rejects(), "report_id") == [("bad",)]
+    batch = import_batch(ImportStore(spark, os.path.join(root, "batch")), read_landed_files(spark, landing), version=1)
+    cols = ["report_id", "group_pos", "stroke_pos", "stroke_id"]
+    assert _rows(store.merged("merged_shots"), *cols) == _rows(batch["merged_shots"], *cols)
+    assert _rows(store.merged("merged_shots"), "stroke_id", "report_id") == [("s1", "r1"), ("s2", "r2"), ("s3", "r2")]
