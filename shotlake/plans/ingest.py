@@ -34,7 +34,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shotlake.operators import combine as cmb
 from shotlake.operators import dedup
@@ -62,6 +62,8 @@ MERGES = {
 
 # Independent tables are written by concurrent Spark jobs.
 WRITERS = 8
+# Folder of the compacted bases, one table per subfolder.
+COMPACTED = "_compacted"
 
 
 class ImportStore:
@@ -70,56 +72,119 @@ class ImportStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Published segments per table, listed once and then kept current by
-        # this store's own appends: one store object is the single writer.
+        # Published versions per folder, listed once and then kept current by
+        # this store's own writes: one store object is the single writer.
         self._published: dict[str, dict[int, str]] = {}
         self._lock = threading.Lock()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _segment_paths(self, table: str, as_of: int | None = None) -> list[str]:
+    def _versions_at(self, root: str) -> dict[int, str]:
         with self._lock:
-            known = self._published.get(table)
+            known = self._published.get(root)
         if known is None:
-            known = dict(published_paths(self.spark, self.path(table)))
+            known = dict(published_paths(self.spark, root))
             with self._lock:
-                known = self._published.setdefault(table, known)
-        return [known[v] for v in sorted(known) if as_of is None or v <= as_of]
+                known = self._published.setdefault(root, known)
+        return known
 
-    def append(self, table: str, df: DataFrame, version: int) -> DataFrame:
-        """Publish ``df`` as the segment of batch ``version``; a replayed batch republishes its own segment."""
-        self._segment_paths(table)
-        path = write_version(df.withColumn(VERSION, F.lit(version).cast("bigint")), self.path(table), version)
+    def _record(self, root: str, version: int, path: str) -> None:
+        self._versions_at(root)
         with self._lock:
-            self._published[table][version] = path
+            self._published[root][version] = path
+
+    def _base(self, table: str, as_of: int | None) -> tuple[int, str] | None:
+        """The newest compacted state of ``table`` written at or before batch ``as_of``."""
+        bases = self._versions_at(self.path(f"{COMPACTED}/{table}"))
+        eligible = [v for v in bases if as_of is None or v <= as_of]
+        return (max(eligible), bases[max(eligible)]) if eligible else None
+
+    def _generation(self, table: str, base: int | None) -> str:
+        """Folder of the segments written after the compaction at batch ``base`` (None: before any)."""
+        return self.path(table) if base is None else f"{self.path(table)}/g={base:012d}"
+
+    def _segment_paths(self, table: str, as_of: int | None = None) -> list[str]:
+        base = self._base(table, as_of)
+        start = base[0] if base else None
+        segments = self._versions_at(self._generation(table, start))
+        later = [segments[v] for v in sorted(segments)
+                 if (start is None or v > start) and (as_of is None or v <= as_of)]
+        return ([base[1]] if base else []) + later
+
+    def append(self, table: str, df: DataFrame, version: int) -> DataFrame:
+        """Publish ``df`` as the segment of batch ``version``; a replayed batch republishes its own segment.
+
+        The segment goes to the generation of the newest compaction before
+        ``version``, so readers list only that generation's segments.
+        """
+        base = self._base(table, version - 1)
+        root = self._generation(table, base[0] if base else None)
+        path = write_version(df.withColumn(VERSION, F.lit(version).cast("bigint")), root, version)
+        self._record(root, version, path)
         return self.spark.read.parquet(path).drop(VERSION)
 
     def has(self, table: str) -> bool:
         return bool(self._segment_paths(table))
 
     def segments(self, table: str, as_of: int | None = None) -> DataFrame | None:
-        """Every published segment of a table up to batch ``as_of`` (all when None), with ``_import_version``.
+        """The rows of a table up to batch ``as_of`` (all when None), with ``_import_version``.
 
-        Each segment is its own folder, so later batches are not even listed.
+        That is the newest compacted base at or before ``as_of`` plus the
+        segments of later batches; each segment is its own folder, so later
+        batches are not even listed.
         """
         paths = self._segment_paths(table, as_of)
         if not paths:
             return None
         return self.spark.read.option("mergeSchema", "true").parquet(*paths)
 
-    def current(self, table: str, as_of: int | None = None) -> DataFrame | None:
-        """The rows of each report from the last batch that touched it (batch 0 holds earlier rows)."""
+    def _current_tagged(self, table: str, as_of: int | None) -> DataFrame | None:
         rows = self.segments(table, as_of)
         if rows is None:
             return None
         touched = self.segments("report_versions", as_of)
         if touched is None:
-            return rows.filter(F.col(VERSION) == 0).drop(VERSION)
+            return rows.filter(F.col(VERSION) == 0)
         # One row per imported report: broadcast when its size allows, so the rows are not shuffled.
         latest = bounded_broadcast(touched.groupBy("report_id").agg(F.max(VERSION).alias("_latest")))
         kept = rows.join(latest, "report_id", "left").filter(F.coalesce(F.col("_latest"), F.lit(0)) == F.col(VERSION))
-        return kept.drop("_latest", VERSION)
+        return kept.drop("_latest")
+
+    def current(self, table: str, as_of: int | None = None) -> DataFrame | None:
+        """The rows of each report from the last batch that touched it (batch 0 holds earlier rows)."""
+        rows = self._current_tagged(table, as_of)
+        return None if rows is None else rows.drop(VERSION)
+
+    def compact(self, version: int) -> None:
+        """Write each table's state after batch ``version`` as one compacted base.
+
+        Per-report tables keep only their current rows, the landings only the
+        latest landing of each report, the report versions only each
+        report's last batch; rejects and ledger outcomes are kept whole.
+        Every row keeps its batch number, so a base reads exactly like the
+        segments it stands for, and a reader that sees it or not gets the same
+        rows. Later batches write a new generation of segments; the earlier
+        ones stay where they are but are no longer listed or read.
+        """
+        newest = Window.partitionBy("report_id").orderBy(F.col("landed_at").desc(), F.col("landed_file").desc())
+        states: dict[str, DataFrame | None] = {t: self._current_tagged(t, version) for t in PER_REPORT}
+        landings = self.segments("landings", version)
+        states["landings"] = None if landings is None else (
+            landings.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn"))
+        touched = self.segments("report_versions", version)
+        states["report_versions"] = None if touched is None else (
+            touched.groupBy("report_id").agg(F.max(VERSION).alias(VERSION)))
+        states["rejects"] = self.segments("rejects", version)
+        states["ledger_updates"] = self.segments("ledger_updates", version)
+
+        def write(table: str) -> None:
+            root = self.path(f"{COMPACTED}/{table}")
+            self._record(root, version, write_version(states[table], root, version))
+
+        with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+            for done in [pool.submit(write, t) for t, df in states.items() if df is not None]:
+                done.result()
 
     def archive(self, as_of: int | None = None) -> DataFrame | None:
         """The current document of every report: its latest accepted landing, whole."""

@@ -133,3 +133,38 @@ def test_stream_of_raw_report_files_matches_the_batch_import_of_the_same_files(s
     cols = ["report_id", "group_pos", "stroke_pos", "stroke_id"]
     assert _rows(store.merged("merged_shots"), *cols) == _rows(batch["merged_shots"], *cols)
     assert _rows(store.merged("merged_shots"), "stroke_id", "report_id") == [("s1", "r1"), ("s2", "r2"), ("s3", "r2")]
+
+
+def _state(store, as_of=None):
+    t = store.tables(as_of=as_of)
+    return {
+        "archive": _rows(t["archive"], "report_id", "landed_file"),
+        "shot_rows": _rows(t["shot_rows"], "report_id", "stroke_id", F.col("measurement")["BallSpeed"]),
+        "group_rows": _rows(t["group_rows"], "report_id", "group_pos", "num_strokes"),
+        "merged_shots": _rows(t["merged_shots"], "stroke_id", "report_id"),
+        "rejects": _rows(t["rejects"], "landed_file"),
+    }
+
+
+def test_compaction_changes_no_table_at_any_batch(spark):
+    rows = _landings()
+    newer = ("r2-b.json", "r2", "regular", T0 + timedelta(days=30), _report("r2", "2025-04-02", [("s7", 60.0)]))
+    late = ("r1-late.json", "r1", "regular", T0 + timedelta(days=1), _report("r1", "2025-04-01", [("s9", 1.0)]))
+    batches = [rows[:2], rows[2:], [newer, late]]
+    scratch = spark.conf.get("spark.checkpoint.dir")
+    plain = ImportStore(spark, tempfile.mkdtemp(prefix="plain-", dir=scratch))
+    compacted_root = tempfile.mkdtemp(prefix="compacted-", dir=scratch)
+    compacted = ImportStore(spark, compacted_root)
+    for version, batch in enumerate(batches, start=1):
+        for store in (plain, compacted):
+            import_batch(store, spark.createDataFrame(batch, PAYLOAD_SCHEMA), version=version)
+        if version == 2:
+            compacted.compact(2)
+
+    # A fresh store object reads the compacted layout from its files alone.
+    reopened = ImportStore(spark, compacted_root)
+    assert len(reopened._segment_paths("shot_rows")) == 2   # the base and batch 3's segment
+    for as_of in (1, 2, 3, None):
+        assert _state(reopened, as_of) == _state(plain, as_of), as_of
+    assert _rows(reopened.merged("merged_shots"), "stroke_id", "report_id") == [
+        ("s1", "r1"), ("s2", "r1"), ("s7", "r2")]
