@@ -255,15 +255,8 @@ def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_sh
     now = now or datetime.now().isoformat()
     landed = landed.select(*rep.PAYLOAD_COLUMNS)
     accepted = rep.with_acceptance(landed).filter("accepted").drop("accepted")
-
-    # Reports whose current document changes: the batch's newest landing beats every
-    # earlier batch's newest one. Only the key columns of earlier landings are read,
-    # and a late, older landing (or a replay of the same files) touches nothing.
-    batch_ids = _fresh_reports(landed, accepted, store.segments("landings"), version)
-    batch_ids = batch_ids.persist(StorageLevel.MEMORY_AND_DISK)
-    # The batch's current documents, parsed once and shared by the flattening jobs.
-    docs = rep.current_documents(accepted.join(batch_ids, "report_id", "left_semi"))
-    docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    earlier = store.segments("landings")
+    batch_ids = docs = None
     with ThreadPoolExecutor(max_workers=WRITERS) as pool:
         try:
             writes = []
@@ -273,7 +266,16 @@ def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_sh
             if ledger_lines is not None and not store.has("ledger_base"):
                 ledger_seed = pool.submit(store.append, "ledger_base", lg.read_ledger(ledger_lines), 0)
             rejects = pool.submit(store.append, "rejects", rep.rejected_documents(landed), version)
-            writes.append(pool.submit(store.append, "landings", accepted, version))
+            # The accepted landings are written first and read back by every later step, so
+            # finding them costs one parse and the later steps' lineage ends at the files.
+            written = store.append("landings", accepted, version)
+            # Reports whose current document changes: the batch's newest landing beats every
+            # earlier batch's newest one. Only key columns are read, and a late, older landing
+            # (or a replay of the same files) touches nothing.
+            batch_ids = _fresh_reports(landed, written, earlier, version).persist(StorageLevel.MEMORY_AND_DISK)
+            # The batch's current documents, parsed once and shared by the flattening jobs.
+            docs = rep.current_documents(written.join(batch_ids, "report_id", "left_semi"))
+            docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
             writes += [pool.submit(store.append, t, flatten(docs), version) for t, flatten in PER_REPORT.items()]
             if ledger_seed is not None:
                 ledger_seed.result()
@@ -282,12 +284,13 @@ def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_sh
                 store.append("ledger_updates", _outcomes(ledger, docs, redirects, now), version)
             for done in writes:
                 done.result()
+            # Publishing the touched reports last makes the batch's rows visible together.
+            store.append("report_versions", batch_ids, version)
+            batch_rejects = rejects.result()
         finally:
-            docs.unpersist()
-        # Publishing the touched reports last makes the batch's rows visible together.
-        store.append("report_versions", batch_ids, version)
-        batch_ids.unpersist()
-        batch_rejects = rejects.result()
+            for cached in (docs, batch_ids):
+                if cached is not None:
+                    cached.unpersist()
     out = store.tables(as_of=version)
     out["rejects"] = batch_rejects
     return out
