@@ -188,7 +188,10 @@ def trend_days(shots: DataFrame) -> DataFrame:
     with_day = shots.withColumn("day", F.to_date(ts))
     days = with_day.select("day").filter(F.col("day").isNotNull()).distinct()
     ranked = days.withColumn("day_index", (F.row_number().over(Window.orderBy("day")) - 1).cast("bigint"))
-    return with_day.join(ranked, "day", "left")
+    # A date column holds at most about 3.65 million distinct days (years 1 to 9999), some 45 MB as
+    # (date, long) pairs and in practice a few thousand rows; broadcasting it keeps a busy day from
+    # landing in one task of a shuffle join.
+    return with_day.join(F.broadcast(ranked), "day", "left")
 
 
 def club_trends(shots: DataFrame) -> DataFrame:

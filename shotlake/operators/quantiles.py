@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from shotlake.operators.joins import bounded_broadcast
 from shotlake.session import work_root
 
 _GROUP = "_grp"
@@ -39,14 +40,19 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], broadcast_right: bool = False) -> DataFrame:
     """Inner join on ``keys`` where NULL matches NULL, keeping the left key columns.
 
     The right side's keys are renamed first, so joining two frames derived
-    from the same source never resolves to one ambiguous column.
+    from the same source never resolves to one ambiguous column. With
+    ``broadcast_right`` a per-group right side is broadcast when its bounded
+    count allows: the values of a hot group then meet it where they are read,
+    instead of all crossing a shuffle into the one task that owns the group.
     """
     renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
                            *[F.col(c) for c in right.columns if c not in keys])
+    if broadcast_right:
+        renamed = bounded_broadcast(renamed)
     cond = [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys]
     joined = left.join(renamed, cond, "inner")
     return joined.drop(*[f"_rk_{k}" for k in keys])
@@ -80,7 +86,8 @@ def select_ranks(values: DataFrame, keys: list[str], targets: DataFrame, buckets
 
 
 def _refine(values: DataFrame, keys: list[str], state: DataFrame, buckets: int) -> DataFrame:
-    cand = _null_safe_join(values, state, keys).filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+    cand = _null_safe_join(values, state, keys, broadcast_right=True).filter(
+        (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
     width = F.col("hi") - F.col("lo")
     bucket = F.least(F.floor((F.col("_v") - F.col("lo")) / width * F.lit(float(buckets))),
                      F.lit(buckets - 1)).cast("int")
@@ -98,13 +105,13 @@ def _rank_directly(values: DataFrame, keys: list[str], state: DataFrame) -> Data
     # Several wanted ranks of a group usually share one interval; rank each
     # distinct interval once and read every wanted rank from it.
     intervals = state.select(*keys, "lo", "hi", "below").distinct()
-    cand = _null_safe_join(values, intervals, keys).filter(
+    cand = _null_safe_join(values, intervals, keys, broadcast_right=True).filter(
         (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
     w = Window.partitionBy(*keys, "lo", "hi").orderBy("_v")
     ranked = cand.withColumn("_rank", F.col("below") + F.row_number().over(w) - 1)
     wanted = state.select(*keys, "lo", "hi", "rank")
     jk = keys + ["lo", "hi"]
-    picked = _null_safe_join(ranked, wanted, jk).filter(F.col("_rank") == F.col("rank"))
+    picked = _null_safe_join(ranked, wanted, jk, broadcast_right=True).filter(F.col("_rank") == F.col("rank"))
     return picked.select(*keys, "rank", F.col("_v").alias("value"))
 
 
@@ -161,7 +168,8 @@ def _split_by_size(vals: DataFrame, keys: list[str], exact_limit: int):
 
 
 def _keyed_semi(vals: DataFrame, groups: DataFrame, keys: list[str], how: str) -> DataFrame:
-    g = groups.select(*[F.col(k).alias(f"_gk_{k}") for k in keys])
+    # The listed groups are those over the per-task limit: at most (all values / limit) of them.
+    g = bounded_broadcast(groups.select(*[F.col(k).alias(f"_gk_{k}") for k in keys]))
     cond = [F.col(k).eqNullSafe(F.col(f"_gk_{k}")) for k in keys]
     return vals.join(g, cond, how)
 
@@ -248,11 +256,15 @@ def _window_box(vals: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _fenced_box(vals: DataFrame, keys: list[str], q: DataFrame) -> DataFrame:
-    """Whiskers and outliers from given quartiles: one more partial aggregation over the values."""
+    """Whiskers and outliers from given quartiles: one more partial aggregation over the values.
+
+    The quartiles (one row per group) are checkpointed first, so sizing the
+    broadcast of the fences does not compute them twice.
+    """
     iqr = F.col("q3") - F.col("q1")
-    fences = q.select(*keys, "n", "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("lf"),
-                      (F.col("q3") + 1.5 * iqr).alias("uf"))
-    joined = _null_safe_join(vals, fences.select(*keys, "lf", "uf"), keys)
+    fences = _checkpoint(q).select(*keys, "n", "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("lf"),
+                                   (F.col("q3") + 1.5 * iqr).alias("uf"))
+    joined = _null_safe_join(vals, fences.select(*keys, "lf", "uf"), keys, broadcast_right=True)
     ext = joined.groupBy(*keys).agg(
         F.min(F.when(F.col("_v") >= F.col("lf"), F.col("_v"))).alias("_wl"),
         F.max(F.when(F.col("_v") <= F.col("uf"), F.col("_v"))).alias("_wh"),

@@ -235,3 +235,28 @@ def test_dates_parse_without_failing(spark):
     got = df.select(parse_date("t").alias("d"), parse_local_time("t").cast("string").alias("ts")).collect()
     assert [r["d"] for r in got] == [date(2025, 3, 1), date(2025, 3, 1), None, None, None, None]
     assert [r["ts"] for r in got] == [None, "2025-03-01 10:11:12.5", None, None, None, None]
+
+
+def test_selection_of_a_hot_group_meets_its_group_table_by_broadcast(spark):
+    from shotlake.operators.quantiles import select_ranks
+
+    rnd = random.Random(11)
+    # One hot group of 3000 values and a small one, ranked with a per-task limit of 100.
+    rows = [("hot", float(rnd.randint(0, 500))) for _ in range(3000)] + [("cold", float(i)) for i in range(7)]
+    values = spark.createDataFrame(rows, "g string, _v double")
+    stats = values.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    ranks = F.array(F.lit(0).cast("bigint"), (F.col("n") - 1).cast("bigint"), F.floor(F.col("n") / 2).cast("bigint"))
+    targets = stats.select("g", "n", "lo", "hi", F.explode(ranks).alias("rank"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        picked = select_ranks(values, ["g"], targets, buckets=8, exact_limit=100)
+        plan = picked._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r["g"], r["rank"], r["value"]) for r in picked.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    expected = []
+    for g in ("cold", "hot"):
+        vals = sorted(v for k, v in rows if k == g)
+        expected += [(g, r, vals[r]) for r in sorted({0, len(vals) - 1, len(vals) // 2})]
+    assert got == sorted(expected)
