@@ -30,6 +30,7 @@ wanted; every row carries the batch version it came from in
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -75,6 +76,7 @@ class ImportStore:
         # Published versions per folder, listed once and then kept current by
         # this store's own writes: one store object is the single writer.
         self._published: dict[str, dict[int, str]] = {}
+        self._latest: dict[tuple[str, ...], DataFrame] = {}
         self._lock = threading.Lock()
 
     def path(self, table: str) -> str:
@@ -139,15 +141,28 @@ class ImportStore:
             return None
         return self.spark.read.option("mergeSchema", "true").parquet(*paths)
 
+    def _latest_versions(self, as_of: int | None) -> DataFrame | None:
+        """Each imported report's last batch, sized for broadcast once per state of the store."""
+        paths = tuple(self._segment_paths("report_versions", as_of))
+        if not paths:
+            return None
+        with self._lock:
+            known = self._latest.get(paths)
+        if known is None:
+            touched = self.spark.read.option("mergeSchema", "true").parquet(*paths)
+            # One row per imported report: broadcast when its size allows, so the rows are not shuffled.
+            known = bounded_broadcast(touched.groupBy("report_id").agg(F.max(VERSION).alias("_latest")))
+            with self._lock:
+                known = self._latest.setdefault(paths, known)
+        return known
+
     def _current_tagged(self, table: str, as_of: int | None) -> DataFrame | None:
         rows = self.segments(table, as_of)
         if rows is None:
             return None
-        touched = self.segments("report_versions", as_of)
-        if touched is None:
+        latest = self._latest_versions(as_of)
+        if latest is None:
             return rows.filter(F.col(VERSION) == 0)
-        # One row per imported report: broadcast when its size allows, so the rows are not shuffled.
-        latest = bounded_broadcast(touched.groupBy("report_id").agg(F.max(VERSION).alias("_latest")))
         kept = rows.join(latest, "report_id", "left").filter(F.coalesce(F.col("_latest"), F.lit(0)) == F.col(VERSION))
         return kept.drop("_latest")
 
@@ -211,16 +226,22 @@ class ImportStore:
         rows = self.segments("rejects", as_of)
         return None if rows is None else rows.drop(VERSION)
 
-    def tables(self, as_of: int | None = None) -> dict[str, DataFrame]:
+    def tables(self, as_of: int | None = None) -> Mapping[str, DataFrame]:
         """Every written table as it stood after batch ``as_of`` (the latest state when None).
 
         Each batch is thereby a version of every table, merged ones included,
-        readable later without any table having been rewritten.
+        readable later without any table having been rewritten. A table's
+        plan is built when it is first looked up.
         """
-        out = {"rejects": self.rejects(as_of), "archive": self.archive(as_of), "ledger": self.ledger(as_of)}
-        out.update({t: self.current(t, as_of) for t in PER_REPORT})
-        out.update({m: self.merged(m, as_of) for m in MERGES})
-        return {k: v for k, v in out.items() if v is not None}
+        readers = {"rejects": lambda: self.rejects(as_of), "archive": lambda: self.archive(as_of),
+                   "ledger": lambda: self.ledger(as_of)}
+        readers.update({t: (lambda t=t: self.current(t, as_of)) for t in PER_REPORT})
+        readers.update({m: (lambda m=m: self.merged(m, as_of)) for m in MERGES})
+        present = {t for t in ("rejects", "landings", "ledger_base", *PER_REPORT) if self._segment_paths(t, as_of)}
+        needs = {"rejects": "rejects", "archive": "landings", "ledger": "ledger_base"}
+        needs.update({t: t for t in PER_REPORT})
+        needs.update({m: source for m, (source, _) in MERGES.items()})
+        return _LazyTables({k: f for k, f in readers.items() if needs[k] in present})
 
     def publish_merged(self, version: int) -> dict[str, DataFrame]:
         """Write the four merged tables as they stood after batch ``version`` under ``published/``.
@@ -243,9 +264,34 @@ class ImportStore:
         return read_latest(self.spark, self.path(f"published/{name}"))
 
 
+class _LazyTables(Mapping):
+    """Named tables whose plans are built on first lookup; assigned entries override them."""
+
+    def __init__(self, readers: dict[str, Callable[[], DataFrame | None]]):
+        self._readers = readers
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            if name not in self._readers:
+                raise KeyError(name)
+            self._built[name] = self._readers[name]()
+        return self._built[name]
+
+    def __setitem__(self, name: str, df: DataFrame) -> None:
+        self._built[name] = df
+        self._readers.setdefault(name, lambda: df)
+
+    def __iter__(self):
+        return iter(self._readers)
+
+    def __len__(self) -> int:
+        return len(self._readers)
+
+
 def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_shot_rows: DataFrame | None = None,
                  ledger_lines: DataFrame | None = None, redirects: DataFrame | None = None,
-                 now: str | None = None) -> dict[str, DataFrame]:
+                 now: str | None = None) -> Mapping[str, DataFrame]:
     """Import one batch of landings (the report payload table's columns) as batch ``version`` (1 or more).
 
     ``earlier_shot_rows`` seeds the regular shot rows and ``ledger_lines``
