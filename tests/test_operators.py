@@ -260,3 +260,20 @@ def test_selection_of_a_hot_group_meets_its_group_table_by_broadcast(spark):
         vals = sorted(v for k, v in rows if k == g)
         expected += [(g, r, vals[r]) for r in sorted({0, len(vals) - 1, len(vals) // 2})]
     assert got == sorted(expected)
+
+
+def test_key_discovery_is_bounded_and_rejects_case_clashes(spark):
+    from shotlake.operators.widen import metric_keys, widen_metrics
+
+    rows = [({"Carry": 1.0, "odd key.x": 2.0},), ({"Total": float("nan")},), (None,)]
+    df = spark.createDataFrame(rows, "m map<string,double>")
+    assert metric_keys(df, "m") == ["Carry", "Total", "odd key.x"]
+    wide = widen_metrics(df, [], {"m": "m_"})
+    assert wide.columns == ["m_Carry", "m_Total", "m_odd key.x"]
+    assert sorted(map(tuple, wide.collect()), key=str) == sorted(
+        [(1.0, None, 2.0), (None, None, None), (None, None, None)], key=str)
+    with pytest.raises(ValueError, match="more than 2"):
+        metric_keys(df, "m", max_keys=2)
+    clash = spark.createDataFrame([({"Carry": 1.0},), ({"carry": 2.0},)], "m map<string,double>")
+    with pytest.raises(ValueError, match="differ only by case"):
+        metric_keys(clash, "m")
