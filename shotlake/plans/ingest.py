@@ -65,6 +65,8 @@ MERGES = {
 WRITERS = 8
 # Folder of the compacted bases, one table per subfolder.
 COMPACTED = "_compacted"
+# Sized per-report version tables kept per store object.
+LATEST_STATES = 16
 
 
 class ImportStore:
@@ -153,6 +155,8 @@ class ImportStore:
             # One row per imported report: broadcast when its size allows, so the rows are not shuffled.
             known = bounded_broadcast(touched.groupBy("report_id").agg(F.max(VERSION).alias("_latest")))
             with self._lock:
+                if len(self._latest) >= LATEST_STATES:
+                    self._latest.clear()   # a long-running stream keeps only recent states
                 known = self._latest.setdefault(paths, known)
         return known
 
@@ -197,9 +201,14 @@ class ImportStore:
             root = self.path(f"{COMPACTED}/{table}")
             self._record(root, version, write_version(states[table], root, version))
 
+        earlier = {t: self._base(t, version) for t in states}
         with ThreadPoolExecutor(max_workers=WRITERS) as pool:
             for done in [pool.submit(write, t) for t, df in states.items() if df is not None]:
                 done.result()
+        # The replaced generations are listed again only if a read as of an earlier batch needs them.
+        with self._lock:
+            for table, base in earlier.items():
+                self._published.pop(self._generation(table, base[0] if base else None), None)
 
     def archive(self, as_of: int | None = None) -> DataFrame | None:
         """The current document of every report: its latest accepted landing, whole."""
