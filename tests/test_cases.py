@@ -125,3 +125,20 @@ def test_common_targets_keep_the_shortest_and_driver(spark):
                                     "session_date date, target string, median_score double")
     kept = {r["target"] for r in cmb.common_targets(medians).collect()}
     assert kept == {"60", "70", "80", "90", "100", "110", "120", "130", "Driver"}
+
+
+def test_repeated_header_keeps_the_last_cell():
+    from shotlake.sources.html import read_page
+
+    found = read_page("<table><tr><th>a</th><th>b</th><th>a</th></tr><tr><td>1</td><td>2</td><td>3</td><td>4</td></tr>"
+                      "</table>")
+    assert [t["cells"] for t in found["tables"]] == [{"a": "3", "b": "2"}]
+
+
+def test_trend_days_use_the_local_day_as_written(spark):
+    from shotlake.operators.clubs import trend_days
+
+    shots = spark.createDataFrame([("s1", "2024-10-03T23:30:00-04:00"), ("s2", "2025-02-13T10:00:00.5-05:00"),
+                                   ("s3", None)], "stroke_id string, stroke_time string")
+    rows = {r["stroke_id"]: (r["day"], r["day_index"]) for r in trend_days(shots).collect()}
+    assert rows == {"s1": (date(2024, 10, 3), 0), "s2": (date(2025, 2, 13), 1), "s3": (None, None)}
