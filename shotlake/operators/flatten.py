@@ -45,11 +45,12 @@ def combine_flag(doc) -> Column:
     groups = _groups(doc)
     has_score_key = F.try_variant_get(doc, "$.CombineScore", "variant").isNotNull()
     kind = F.try_variant_get(doc, "$.Kind", "string") == F.lit("combineTestReport")
-    digit_target = F.exists(groups, lambda g: variant_text(g, "$.Target").rlike(r"^[0-9]+$")
-                            & ~variant_text(g, "$.Target").contains("\n"))
-    yards_name = F.exists(groups, lambda g: F.lower(variant_text(g, "$.Name")).contains("yards"))
+    # One pass over the groups: a group with an all-digit target or a name mentioning yards.
+    marked_group = F.exists(groups, lambda g: (variant_text(g, "$.Target").rlike(r"^[0-9]+$")
+                                               & ~variant_text(g, "$.Target").contains("\n"))
+                            | F.lower(variant_text(g, "$.Name")).contains("yards"))
     return (F.coalesce(has_score_key, F.lit(False)) | F.coalesce(kind, F.lit(False))
-            | F.coalesce(digit_target, F.lit(False)) | F.coalesce(yards_name, F.lit(False)))
+            | F.coalesce(marked_group, F.lit(False)))
 
 
 def document_counts(doc) -> list[Column]:
