@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shotlake.operators.quantiles import exact_quantiles
 
 DENSITY_POINTS = 200
+# The bin rule has no upper bound (a tiny IQR against a wide range); beyond this many bins the
+# histogram is refused rather than generated, since every bin is an output row.
+MAX_BINS = 10_000_000
 
 
 def _summary(values: DataFrame, value: str) -> dict:
@@ -50,6 +53,9 @@ def bin_layout(n: int, lo: float, hi: float, q1: float, q3: float) -> tuple[floa
     fd = 2.0 * (q3 - q1) * n ** (-1.0 / 3.0)
     width = min(fd, sturges) if fd else sturges
     k = int(math.ceil((hi - lo) / width)) if width else 1
+    if k > MAX_BINS:
+        raise ValueError(f"the bin rule asks for {k} bins (IQR {q3 - q1} against range {hi - lo}); "
+                         f"more than {MAX_BINS} bins are not produced")
     return lo, hi, max(k, 1)
 
 

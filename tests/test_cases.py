@@ -142,3 +142,11 @@ def test_trend_days_use_the_local_day_as_written(spark):
                                    ("s3", None)], "stroke_id string, stroke_time string")
     rows = {r["stroke_id"]: (r["day"], r["day_index"]) for r in trend_days(shots).collect()}
     assert rows == {"s1": (date(2024, 10, 3), 0), "s2": (date(2025, 2, 13), 1), "s3": (None, None)}
+
+
+def test_bin_rule_refuses_an_unbounded_bin_count():
+    from shotlake.operators.distributions import bin_layout
+
+    assert bin_layout(8, 30.0, 46.0, 34.5, 41.5) == (30.0, 46.0, 4)
+    with pytest.raises(ValueError, match="bins"):
+        bin_layout(1_000_000, 0.0, 1e6, 1.0, 1.0 + 1e-9)
