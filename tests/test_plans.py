@@ -75,3 +75,12 @@ def test_bounded_broadcast_broadcasts_only_within_its_bound(spark):
 def test_each_document_is_parsed_once(spark, data_root, job):
     plan = plan_text(job(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("parseJson(") == 1, plan
+
+
+def test_trend_days_are_broadcast_without_the_size_estimate(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(shots.club_trends(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
