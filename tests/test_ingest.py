@@ -168,3 +168,20 @@ def test_compaction_changes_no_table_at_any_batch(spark):
         assert _state(reopened, as_of) == _state(plain, as_of), as_of
     assert _rows(reopened.merged("merged_shots"), "stroke_id", "report_id") == [
         ("s1", "r1"), ("s2", "r1"), ("s7", "r2")]
+
+
+def test_stream_compacting_every_batch_ends_like_the_batch_import(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
+    landing, store_root, checkpoint = (os.path.join(root, p) for p in ("landing", "store", "checkpoint"))
+    rows = _landings()
+    for i, part in enumerate((rows[:1], rows[1:3], rows[3:])):
+        spark.createDataFrame(part, PAYLOAD_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
+        run_until_idle(spark, os.path.join(landing, "*"), store_root, checkpoint, compact_every=1)
+
+    store = ImportStore(spark, store_root)
+    assert len(store._segment_paths("shot_rows")) == 1   # only the newest base is listed
+    batch = import_batch(ImportStore(spark, os.path.join(root, "batch")), spark.createDataFrame(rows, PAYLOAD_SCHEMA),
+                         version=1)
+    for table, cols in (("merged_shots", ["stroke_id", "report_id"]), ("archive", ["report_id", "landed_file"]),
+                        ("rejects", ["landed_file"])):
+        assert _rows(store.tables()[table], *cols) == _rows(batch[table], *cols), table
