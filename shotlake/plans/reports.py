@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shotlake.operators import combine as cmb
 from shotlake.operators import dedup
 from shotlake.operators import flatten as fl
+from shotlake.operators.joins import bounded_broadcast
 from shotlake.operators.union import union_evolving as union_by_name
-from shotlake.session import run_folder
+from shotlake.session import run_folder, work_root
 from shotlake.sources import reports as rep
 from shotlake.sources.tables import read_table, write_version
 
@@ -209,11 +210,17 @@ def replace_report_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replace_rows(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Earlier rows of reports without a current regular document, plus the documents' strokes."""
-    regular = fl.regular_documents(docs)
-    new_rows = fl.flatten_shots(docs)
-    kept = rows.join(regular.select("report_id"), "report_id", "left_anti")
-    return union_by_name([kept, new_rows])
+    """Earlier rows of reports without a current regular document, plus the documents' strokes.
+
+    The ids of the current regular documents (one row per report) are
+    checkpointed to the shared folder, then broadcast when their bounded
+    count allows, so the earlier rows are filtered where they are read and
+    a report holding many rows never lands in one task of a shuffle join.
+    """
+    work_root(rows.sparkSession)
+    ids = fl.regular_documents(docs).select("report_id").checkpoint(eager=True)
+    kept = rows.join(bounded_broadcast(ids), "report_id", "left_anti")
+    return union_by_name([kept, fl.flatten_shots(docs)])
 
 
 def union_evolving(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,3 +150,26 @@ def test_bin_rule_refuses_an_unbounded_bin_count():
     assert bin_layout(8, 30.0, 46.0, 34.5, 41.5) == (30.0, 46.0, 4)
     with pytest.raises(ValueError, match="bins"):
         bin_layout(1_000_000, 0.0, 1e6, 1.0, 1.0 + 1e-9)
+
+
+def test_current_regular_documents_replace_earlier_rows(spark):
+    from shotlake.plans.reports import replace_rows
+    from shotlake.sources.reports import current_documents
+
+    earlier = spark.createDataFrame(
+        [("r1", 0, 0, "old1"), ("r1", 0, 1, "old2"), ("r2", 0, 0, "keep2"), ("r3", 0, 0, "keep3")],
+        "report_id string, group_pos bigint, stroke_pos bigint, stroke_id string")
+    regular = {"StrokeGroups": [{"Date": "2025-01-01", "Strokes": [{"Id": "new1", "Measurement": {"Carry": 150}}]}]}
+    combine = {"CombineScore": 70, "StrokeGroups": [{"Target": "60", "Strokes": [{"Id": "c1"}]}]}
+    landed = spark.createDataFrame(
+        [("r1.json", "r1", "regular", None, json.dumps(regular)), ("r3.json", "r3", "combine", None, json.dumps(combine))],
+        "landed_file string, report_id string, requested_kind string, landed_at timestamp, payload string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = replace_rows(earlier, current_documents(landed))
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r["report_id"], r["stroke_id"]) for r in out.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == [("r1", "new1"), ("r2", "keep2"), ("r3", "keep3")]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
