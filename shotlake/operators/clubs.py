@@ -245,7 +245,8 @@ def report_lines(shots: DataFrame) -> DataFrame:
                          F.posexplode(F.array(
                              F.lit("GOLF SHOT ANALYSIS REPORT"),
                              F.concat(F.lit("Total shots analyzed: "), F.col("total_shots").cast("string")),
-                             F.concat(F.lit("Date range: "), F.coalesce(F.col("first_date").cast("string"), F.lit("n/a")),
+                             F.concat(F.lit("Date range: "),
+                                      F.coalesce(F.col("first_date").cast("string"), F.lit("n/a")),
                                       F.lit(" to "), F.coalesce(F.col("last_date").cast("string"), F.lit("n/a"))),
                          )).alias("line_no", "text"))
     perf = club_performance(shots)
@@ -273,6 +274,7 @@ def report_lines(shots: DataFrame) -> DataFrame:
 
 def write_report_text(lines: DataFrame, path: str) -> None:
     """Write the report lines as one ordered text file into the new folder ``path``."""
-    section_order = F.when(F.col("section") == "overview", 0).when(F.col("section") == "club_performance", 1).otherwise(2)
+    section_order = (F.when(F.col("section") == "overview", 0)
+                     .when(F.col("section") == "club_performance", 1).otherwise(2))
     (lines.orderBy(section_order, F.col("club").asc_nulls_first(), "line_no")
      .select("text").coalesce(1).write.mode("errorifexists").text(path))
