@@ -129,6 +129,7 @@ class ImportStore:
         return self.spark.read.parquet(path).drop(VERSION)
 
     def has(self, table: str) -> bool:
+        """True once any batch (or a compaction) has written ``table``."""
         return bool(self._segment_paths(table))
 
     def segments(self, table: str, as_of: int | None = None) -> DataFrame | None:
@@ -270,6 +271,7 @@ class ImportStore:
         return {name: df for name, df in written.items() if df is not None}
 
     def read_published(self, name: str) -> DataFrame | None:
+        """The newest published copy of merged table ``name``, or None before any publish."""
         return read_latest(self.spark, self.path(f"published/{name}"))
 
 
