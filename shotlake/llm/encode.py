@@ -21,8 +21,8 @@ from shotlake.llm.text_batches import slices
 SLICE_BYTES = 16 << 20
 CUT = "\x1f"
 MARK = "\u2581"  # how SentencePiece writes a space
-#: Pieces kept between batches in one worker process.
-CACHED_PIECES = 1_000_000
+#: Pieces kept between batches in one worker process, at most twice as many.
+CACHED_PIECES = 700_000
 #: Characters of the Unicode property White_Space, as the tokenizers' patterns use it.
 WHITE_SPACE = r"\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: The split pattern of the word-end vocabulary; letters never share a match with other characters.
@@ -38,18 +38,22 @@ def cut_pieces(marked: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 
 class PieceCache:
-    """Results per piece, kept over batches and emptied when too many gather."""
+    """Results per piece, kept over batches; those not asked for in a while are forgotten."""
 
     def __init__(self, compute):
-        self.compute, self.known = compute, {}
+        self.compute, self.recent, self.older = compute, {}, {}
 
     def __call__(self, pieces: list[str]) -> list:
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        missing = [p for p in pieces if p not in self.known]
+        if len(self.recent) > CACHED_PIECES:
+            self.recent, self.older = {}, self.recent
+        recent, older = self.recent, self.older
+        missing = [p for p in pieces if p not in recent]
+        if older and missing:
+            recent.update((p, older[p]) for p in missing if p in older)
+            missing = [p for p in missing if p not in older]
         if missing:
-            self.known.update(zip(missing, self.compute(missing)))
-        return [self.known[p] for p in pieces]
+            recent.update(zip(missing, self.compute(missing)))
+        return [recent[p] for p in pieces]
 
 
 class IdEncoder:
@@ -91,16 +95,18 @@ class IdEncoder:
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece as bytes; plain ones are joined, because long texts encode faster."""
         out: dict[str, bytes] = {}
-        plain = [p for p in pieces if self.PLAIN.fullmatch(p) and not self.special.search(p)]
+        plain = [p for p in pieces if self.PLAIN.fullmatch(p)]
+        if self.special.search(CUT.join(plain)):
+            plain = [p for p in plain if not self.special.search(p)]
         for at in range(0, len(plain), 50_000):
             part = plain[at:at + 50_000]
             ids = np.concatenate(self._library(["".join(part[i:i + 500]) for i in range(0, len(part), 500)]))
-            ends = np.cumsum([len(p.encode()) - (not self.keeps_space) for p in part])
+            ends = np.cumsum(pc.binary_length(pa.array(part)).to_numpy().astype(np.int64) - (not self.keeps_space))
             token_ends = np.cumsum(self.widths[ids])
             stops = np.searchsorted(token_ends, ends)
             if token_ends[-1] == ends[-1] and (token_ends[stops] == ends).all():
-                bounds = [0, *(stops + 1).tolist()]
-                out.update((p, ids[a:b].tobytes()) for p, a, b in zip(part, bounds, bounds[1:]))
+                flat, bounds = ids.tobytes(), [0, *(4 * stops + 4).tolist()]
+                out.update((p, flat[a:b]) for p, a, b in zip(part, bounds, bounds[1:]))
         rest = [p for p in pieces if p not in out]
         out.update((p, ids.tobytes()) for p, ids in zip(rest, self._library(rest)))
         return [out[p] for p in pieces]
