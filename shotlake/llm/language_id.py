@@ -30,7 +30,7 @@ _SCORE_BITS = 8.0
 
 def _symbols() -> np.ndarray:
     """Classes of bytes: letters without case, other ASCII in three classes, bytes of longer characters by their low bits."""
-    table = np.full(256, _LETTERS, np.int64)
+    table = np.full(256, _LETTERS, np.int32)
     table[97:123] = table[65:91] = np.arange(_LETTERS)
     table[48:58] = _LETTERS + 1
     table[[9, 10, 11, 12, 13, 32]] = _LETTERS + 2
@@ -54,7 +54,7 @@ def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     symbols = _TABLE[raw]
     code = symbols.copy()
     for back in range(1, ORDER + 1):
-        earlier = np.full(len(symbols), _LETTERS + 2)
+        earlier = np.full(len(symbols), _LETTERS + 2, np.int32)
         earlier[back:] = symbols[:-back]
         for near in range(back):
             at = starts + near
@@ -68,13 +68,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lang = batch.column("lang")
         for name in pc.unique(lang).to_pylist():
             for part in slices(batch.column("text").filter(pc.equal(lang, name))):
-                codes, n = np.unique(_codes(part)[0], return_counts=True)
+                codes, n = np.unique(_codes(part)[0].astype(np.int64), return_counts=True)
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(codes), pa.string()), "code": codes, "n": n})
 
 
 @dataclass
 class Model:
-    """Code lengths in bits: ``bits[node_of[context], symbol, language]``."""
+    """Code lengths in bits: ``bits[language][node_of[context] * SYMBOLS + symbol]``."""
 
     languages: list[str]
     node_of: np.ndarray
@@ -83,9 +83,13 @@ class Model:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits that each language's statistics need for each whole text."""
         codes, bounds = _codes(texts)
-        per_byte = self.bits[self.node_of[codes >> _BITS], codes & (SYMBOLS - 1)]
-        sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(per_byte, axis=0, dtype=np.float64)])
-        return sums[bounds[1:]] - sums[bounds[:-1]]
+        at = self.node_of[codes >> _BITS] * SYMBOLS + (codes & (SYMBOLS - 1))
+        out = np.zeros((len(texts), len(self.languages)))
+        full = np.diff(bounds) > 0
+        for k, table in enumerate(self.bits):
+            if full.any():
+                out[full, k] = np.add.reduceat(table[at], bounds[:-1][full], dtype=np.float64)
+        return out
 
 
 def build_model(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
@@ -95,35 +99,28 @@ def build_model(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
     ``t`` bytes of ``d`` kinds gets ``n / (t + d)``, and the escape ``d / (t + d)`` is shared out by the shorter context.
     """
     languages = sorted(counts)
-    contexts = np.unique(np.concatenate([np.zeros(0, np.int64), *(codes >> _BITS for codes, _ in counts.values())]))
-    size = SYMBOLS ** ORDER
-    nodes = np.full((len(contexts) + 1, SYMBOLS, len(languages)), np.log2(SYMBOLS), np.float32)
-    node_of = np.full(size, len(contexts), np.int32)
-    node_of[contexts] = np.arange(len(contexts))
-    shorter = np.arange(size) & (SYMBOLS ** (ORDER - 1) - 1)
-    lower_nodes: dict[int, np.ndarray] = {}
+    known = np.unique(np.concatenate([np.zeros(0, np.int64), *(codes.astype(np.int64) >> _BITS for codes, _ in counts.values())]))
+    # Contexts that no language has seen share the node of the context one byte shorter.
+    shorter = SYMBOLS ** (ORDER - 1)
+    node_of = (len(known) + (np.arange(SYMBOLS ** ORDER) & (shorter - 1))).astype(np.int32)
+    node_of[known] = np.arange(len(known))
+    bits = np.zeros((len(languages), (len(known) + shorter) * SYMBOLS), np.float32)
+
+    def mixed(seen: np.ndarray, parent: np.ndarray) -> np.ndarray:
+        total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
+        return np.where(total > 0, (seen + kinds * parent) / np.maximum(total + kinds, 1), parent)
+
     for k, language in enumerate(languages):
         codes, n = counts[language]
-        below = np.full((1, SYMBOLS), 1 / SYMBOLS)
-        for order in range(ORDER + 1):
+        chance = np.full((1, SYMBOLS), 1 / SYMBOLS)
+        for order in range(ORDER):
             width = SYMBOLS ** order
-            table = np.bincount(codes & (width * SYMBOLS - 1), n, width * SYMBOLS).reshape(width, SYMBOLS) if order < ORDER else None
-            if order < ORDER:
-                total, kinds = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
-                parent = below[np.arange(width) & (max(1, width // SYMBOLS) - 1)]
-                below = np.where(total > 0, (table + kinds * parent) / np.maximum(total + kinds, 1), parent)
-                lower_nodes[k] = below
-            else:
-                table = np.zeros((len(contexts), SYMBOLS))
-                np.add.at(table, (node_of[codes >> _BITS], codes & (SYMBOLS - 1)), n)
-                total, kinds = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
-                parent = below[contexts & (SYMBOLS ** (ORDER - 1) - 1)]
-                nodes[:-1, :, k] = -np.log2((table + kinds * parent) / np.maximum(total + kinds, 1) + (total == 0) * parent)
-    # Contexts that no language has seen use the node of their shorter context.
-    extra = np.stack([-np.log2(lower_nodes[k]) for k in range(len(languages))], axis=2) if languages else nodes[:0]
-    unseen = node_of == len(contexts)
-    node_of[unseen] = len(contexts) + 1 + shorter[unseen]
-    return Model(languages, node_of, np.concatenate([nodes, extra.astype(np.float32)]))
+            seen = np.bincount(codes & (width * SYMBOLS - 1), n, width * SYMBOLS).reshape(width, SYMBOLS)
+            chance = mixed(seen, chance[np.arange(width) % len(chance)])
+        seen = np.bincount(node_of[codes >> _BITS] * SYMBOLS + (codes & (SYMBOLS - 1)), n, len(known) * SYMBOLS)
+        longest = mixed(seen.reshape(-1, SYMBOLS), chance[known & (shorter - 1)])
+        bits[k] = -np.log2(np.concatenate([longest, chance])).reshape(-1)
+    return Model(languages, node_of, bits)
 
 
 def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:

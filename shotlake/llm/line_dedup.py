@@ -90,39 +90,73 @@ def _describe(shared, least: int) -> Callable:
     return describe
 
 
-def _propose(most: int) -> Callable:
+_POSTING = [("word", np.int64), ("doc", np.int64), ("bits", np.uint64), ("line", np.int32), ("n", np.int32),
+            ("place", np.int32), ("asks", np.int8)]
+
+
+def _post(buckets: int) -> Callable:
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rare words of lines by bucket, column after column in one value, which compresses far better than rows."""
+        for batch in batches:
+            prefix = batch.column("prefix")
+            size = prefix.value_lengths().to_numpy()
+            owner = np.repeat(np.arange(len(size)), size)
+            columns = {name: batch.column(name).to_numpy(zero_copy_only=False)[owner] for name in ("doc", "line", "n", "bits", "asks")}
+            columns |= {"word": prefix.flatten().to_numpy(), "place": np.arange(len(owner)) - (np.cumsum(size) - size)[owner]}
+            bucket = (mix(columns["word"].view(_U)) % _U(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            present, starts = np.unique(bucket[order], return_index=True)
+            parts = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)])]
+            values = [b"".join(columns[name][part].astype(kind).tobytes() for name, kind in _POSTING) for part in parts]
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(present, pa.int32()), "postings": pa.array(values, pa.binary())})
+
+    return post
+
+
+def _read_postings(values: list[bytes]) -> dict[str, np.ndarray]:
+    width = sum(np.dtype(kind).itemsize for _, kind in _POSTING)
+    columns: dict[str, list[np.ndarray]] = {name: [] for name, _ in _POSTING}
+    for value in values:
+        n, at = len(value) // width, 0
+        for name, kind in _POSTING:
+            columns[name].append(np.frombuffer(value, kind, n, at))
+            at += n * np.dtype(kind).itemsize
+    return {name: np.concatenate(parts) for name, parts in columns.items()}
+
+
+def _propose(first_only: bool) -> Callable:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each asking line, earlier lines with a common rare word that pass the filters, at most ``most`` per word."""
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        """For each asking line, the earlier lines with a common rare word that pass the filters, or only the first per word."""
+        values = [v for batch in batches for v in batch.column("postings").to_pylist()]
+        if not values:
             return
-        word, doc, line, n, place, bits, asks = (c.to_numpy() for c in table.columns)
-        order = np.lexsort((line, doc, word))
-        word, doc, line, n, place, bits, asks = (c[order] for c in (word, doc, line, n, place, bits.view(_U), asks))
-        cuts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1], [True]]))
-        for a, b in zip(cuts[:-1][np.diff(cuts) > 1].tolist(), cuts[1:][np.diff(cuts) > 1].tolist()):
-            later, earlier = [], []
-            for i in np.flatnonzero(asks[a + 1:b]).tolist():
-                i += a + 1
-                e = slice(a, i)
-                both = n[e] + n[i]
-                common = (4 * both + 8) // 9  # overlap that a similarity of 0.8 asks for
-                rest = np.minimum(n[e] - place[e], n[i] - place[i])
-                fits = (rest >= common) & (np.bitwise_count(bits[e] ^ bits[i]) <= both - 2 * common)
-                found = np.flatnonzero(fits)[:most or None] + a
-                later += [i] * len(found)
-                earlier += found.tolist()
-            if later:
-                yield pa.RecordBatch.from_pydict({"doc": doc[later], "line": line[later], "doc_2": doc[earlier], "line_2": line[earlier]})
+        columns = _read_postings(values)
+        order = np.lexsort((columns["line"], columns["doc"], columns["word"]))
+        word, doc, bits, line, n, place, asks = (columns[name][order] for name, _ in _POSTING)
+        new = np.concatenate([[True], word[1:] != word[:-1]])
+        start = np.maximum.accumulate(np.where(new, np.arange(len(word)), 0))
+        later, step = np.flatnonzero(asks), 0
+        # All lines look at the first line of their word, then at the second, and so on.
+        while len(later := later[start[later] + step < later]):
+            earlier = start[later] + step
+            both = n[earlier] + n[later]
+            common = (4 * both + 8) // 9  # the overlap that a similarity of 0.8 asks for
+            rest = np.minimum(n[earlier] - place[earlier], n[later] - place[later])
+            fits = (rest >= common) & (np.bitwise_count(bits[earlier] ^ bits[later]) <= both - 2 * common)
+            if fits.any():
+                a, b = later[fits], earlier[fits]
+                yield pa.RecordBatch.from_pydict({"doc": doc[a], "line": line[a], "doc_2": doc[b], "line_2": line[b]})
+            later, step = later[~fits] if first_only else later, step + 1
 
     return pairs
 
 
-def _matches(distinct: DataFrame, docs: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+def _matches(distinct: DataFrame, docs: DataFrame, first_only: bool) -> tuple[DataFrame, DataFrame]:
     """Proposed pairs of lines, and those among them that are similar by their words themselves."""
-    words = distinct.select(F.posexplode("prefix").alias("place", "word"), "doc", "line", "n", "bits", "asks")
-    words = words.select("word", "doc", "line", "n", "place", "bits", "asks").repartition("word")
-    pairs = saved(words.mapInArrow(_propose(most), "doc bigint, line int, doc_2 bigint, line_2 int").distinct())
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    postings = distinct.select("doc", "line", "n", "bits", "prefix", "asks").mapInArrow(_post(buckets), "bucket int, postings binary")
+    pairs = postings.repartition("bucket").mapInArrow(_propose(first_only), "doc bigint, line int, doc_2 bigint, line_2 int")
+    pairs = saved(pairs.distinct())
     wanted = saved(pairs.select(F.explode(F.array(F.struct("doc", "line"), F.struct(F.col("doc_2").alias("doc"), F.col("line_2").alias("line")))))
                    .select("col.*").distinct())
     of_doc = wanted.groupBy("doc").agg(F.collect_set("line").alias("lines"))
@@ -160,11 +194,11 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     copies = lines.select("doc", "line", *keys).join(first, keys).filter("doc <> doc_1 or line <> line_1").select("doc", "line")
 
     place = ["doc", "line"]
-    pairs, near = _matches(distinct.withColumn("asks", F.lit(True)), docs, 1)
+    pairs, near = _matches(distinct.withColumn("asks", F.lit(True)), docs, True)
     open_ = saved(pairs.select(*place).distinct().join(near, place, "left_anti"))
     if not open_.isEmpty():
         asks = distinct.join(bounded_broadcast(open_.withColumn("open", F.lit(True))), place, "left")
-        near = near.unionByName(_matches(asks.withColumn("asks", F.coalesce("open", F.lit(False))), docs, 0)[1])
+        near = near.unionByName(_matches(asks.withColumn("asks", F.coalesce("open", F.lit(False))), docs, False)[1])
     return copies.unionByName(near).groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 

@@ -44,14 +44,14 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     out, full = np.zeros(n * BINS, _U), np.zeros(n * BINS, bool)
     out[place[first]], full[place[first]] = hashes[first], True
     out, full = out.reshape(n, BINS), full.reshape(n, BINS)
-    base, missing = out.copy(), ~full & full.any(axis=1)[:, None]
+    row, bin_ = np.nonzero(~full & full.any(axis=1)[:, None])
     attempt = 0
-    while missing.any():
+    while len(row):
         attempt += 1
-        source = (mix(np.arange(BINS, dtype=_U) + _U(attempt * BINS)) % _U(BINS)).astype(np.int64)
-        found = missing & full[:, source]
-        out[found] = base[:, source][found]
-        missing &= ~found
+        source = (mix(np.arange(BINS, dtype=_U) + _U(attempt * BINS)) % _U(BINS)).astype(np.int64)[bin_]
+        found = full[row, source]
+        out[row[found], bin_[found]] = out[row[found], source[found]]
+        row, bin_ = row[~found], bin_[~found]
     return out
 
 
