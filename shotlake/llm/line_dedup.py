@@ -15,9 +15,9 @@ from shotlake.operators.joins import bounded_broadcast
 #: Shorter lines repeat by chance and stay.
 LEAST_WORDS = 3
 _SLOT_BITS, _BLOCK_BITS = 20, 14
-_LINE = "struct<line: int, n: int, key_1: bigint, key_2: bigint, bits: bigint, prefix: array<bigint>>"
+_LINE = "struct<line: int, n: int, key_1: bigint, key_2: bigint, bits: bigint, prefix: array<int>>"
 _ARROW_LINE = pa.struct([("line", pa.int32()), ("n", pa.int32()), ("key_1", pa.int64()), ("key_2", pa.int64()),
-                         ("bits", pa.int64()), ("prefix", pa.list_(pa.int64()))])
+                         ("bits", pa.int64()), ("prefix", pa.list_(pa.int32()))])
 _U = np.uint64
 
 
@@ -82,7 +82,7 @@ def _describe(shared, least: int) -> Callable:
                 owner = np.searchsorted(lines, take, "right") - 1
                 fields = [pa.array((take - lines[owner]).astype(np.int32)), pa.array(n[take].astype(np.int32)), *map(pa.array, keys),
                           pa.array(parity[take].view(np.int64)),
-                          pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(sets[at].view(np.int64)))]
+                          pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((mix(sets[at]) >> _U(32)).astype(np.uint32).view(np.int32)))]
                 described = pa.StructArray.from_arrays(fields, _ARROW_LINE.names)
                 parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(take, lines), pa.int32()), described))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(_ARROW_LINE))
@@ -90,7 +90,7 @@ def _describe(shared, least: int) -> Callable:
     return describe
 
 
-_POSTING = [("word", np.int64), ("doc", np.int64), ("bits", np.uint64), ("line", np.int32), ("n", np.int32),
+_POSTING = [("word", np.int32), ("doc", np.int64), ("bits", np.uint64), ("line", np.int32), ("n", np.int32),
             ("place", np.int32), ("asks", np.int8)]
 
 
@@ -103,7 +103,7 @@ def _post(buckets: int) -> Callable:
             owner = np.repeat(np.arange(len(size)), size)
             columns = {name: batch.column(name).to_numpy(zero_copy_only=False)[owner] for name in ("doc", "line", "n", "bits", "asks")}
             columns |= {"word": prefix.flatten().to_numpy(), "place": np.arange(len(owner)) - (np.cumsum(size) - size)[owner]}
-            bucket = (mix(columns["word"].view(_U)) % _U(buckets)).astype(np.int32)
+            bucket = (mix(columns["word"].astype(_U)) % _U(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             present, starts = np.unique(bucket[order], return_index=True)
             parts = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)])]
@@ -188,12 +188,10 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     lines = docs.select("doc", F.explode(F.arrow_udf(_describe(shared, least), f"array<{_LINE}>")("text")).alias("l"))
     lines = saved(lines.select("doc", "l.*"))
     keys = ["key_1", "key_2"]
-    distinct = saved(lines.groupBy(*keys).agg(F.min(F.struct("doc", "line", "n", "bits", "prefix")).alias("m"))
-                     .select(*keys, "m.*"))
-    first = distinct.select(*keys, F.col("doc").alias("doc_1"), F.col("line").alias("line_1"))
-    copies = lines.select("doc", "line", *keys).join(first, keys).filter("doc <> doc_1 or line <> line_1").select("doc", "line")
-
     place = ["doc", "line"]
+    first = lines.groupBy(*keys).agg(F.min(F.struct(*place)).alias("first"))
+    copies = saved(lines.select(*place, *keys).join(first, keys).filter(F.struct(*place) != F.col("first")).select(*place))
+    distinct = lines.join(bounded_broadcast(copies), place, "left_anti")
     pairs, near = _matches(distinct.withColumn("asks", F.lit(True)), docs, True)
     open_ = saved(pairs.select(*place).distinct().join(near, place, "left_anti"))
     if not open_.isEmpty():
