@@ -77,8 +77,5 @@ def token_destination(url) -> Column:
 
 
 def group_ids(url) -> Column:
-    """Shot-group ids named in a link, in order: each text after the marker up to '&', empties dropped."""
-    parts = F.split(_col(url), GROUP_ID_MARKER)
-    after = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-    ids = F.transform(after, lambda p: F.substring_index(p, "&", 1))
-    return F.filter(ids, lambda x: F.length(x) > 0)
+    """Shot-group ids named in a link, in order: whatever follows each marker, up to the next '&'."""
+    return F.regexp_extract_all(_col(url), F.lit(f"{GROUP_ID_MARKER}([^&]+)"), 1)

@@ -9,35 +9,29 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shotlake.operators.quantiles import exact_quantiles
+from shotlake.session import work_root
 
 DENSITY_POINTS = 200
-# The bin rule has no upper bound (a tiny IQR against a wide range); beyond this many bins the
-# histogram is refused rather than generated, since every bin is an output row.
-MAX_BINS = 10_000_000
 
 
-def _summary(values: DataFrame, value: str) -> dict:
-    """Count, extremes, mean, sample deviation and quartiles of a column, as driver-side scalars.
+def _summary(values: DataFrame, value: str) -> tuple[DataFrame, dict]:
+    """The column's values as ``v``, and their count, extremes, mean, sample deviation and quartiles.
 
-    The one-column input is kept for the few jobs this takes, so the plan
-    behind ``values`` (often a deduplication) runs once.
+    The values are written to the checkpoint folder, so the plan behind them
+    (often a deduplication) runs once for the summary and the result.
     """
-    v = values.select(F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    v = v.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        basic = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-                      F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"))
-        row = basic.first().asDict()
-        qrow = exact_quantiles(v, [], "v", [0.25, 0.75]).first() if row["n"] else None
-    finally:
-        v.unpersist()
+    work_root(values.sparkSession)
+    v = values.select(F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v")).checkpoint()
+    basic = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+                  F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"))
+    row = basic.first().asDict()
+    qrow = exact_quantiles(v, [], "v", [0.25, 0.75]).first() if row["n"] else None
     row["q1"] = qrow["q0"] if qrow else None
     row["q3"] = qrow["q1"] if qrow else None
-    return row
+    return v, row
 
 
 def bin_layout(n: int, lo: float, hi: float, q1: float, q3: float) -> tuple[float, float, int]:
@@ -53,9 +47,6 @@ def bin_layout(n: int, lo: float, hi: float, q1: float, q3: float) -> tuple[floa
     fd = 2.0 * (q3 - q1) * n ** (-1.0 / 3.0)
     width = min(fd, sturges) if fd else sturges
     k = int(math.ceil((hi - lo) / width)) if width else 1
-    if k > MAX_BINS:
-        raise ValueError(f"the bin rule asks for {k} bins (IQR {q3 - q1} against range {hi - lo}); "
-                         f"more than {MAX_BINS} bins are not produced")
     return lo, hi, max(k, 1)
 
 
@@ -66,7 +57,7 @@ def histogram(values: DataFrame, value: str) -> DataFrame:
     listed with count 0; ``mean`` is the mean of all values.
     """
     spark: SparkSession = values.sparkSession
-    s = _summary(values, value)
+    values, s = _summary(values, value)
     schema = "bin bigint, low double, high double, count bigint, mean double"
     if not s["n"]:
         return spark.createDataFrame([], schema)
@@ -77,13 +68,13 @@ def histogram(values: DataFrame, value: str) -> DataFrame:
     def edge(i):
         return F.when(i == F.lit(k), F.lit(last)).otherwise(F.lit(first) + i.cast("double") * F.lit(step))
 
-    v = F.col(value).cast("double")
+    v = F.col("v")
     raw = F.least(F.greatest(F.floor((v - F.lit(first)) * F.lit(norm)), F.lit(0)), F.lit(k - 1)).cast("bigint")
     # Correct floating rounding against the edges themselves, as edge-based binning would.
     fixed = (F.when(v < edge(raw), raw - 1)
              .when((v >= edge(raw + 1)) & (raw != F.lit(k - 1)), raw + 1)
              .otherwise(raw))
-    counts = (values.filter(v.isNotNull() & ~F.isnan(v)).select(fixed.alias("bin"))
+    counts = (values.select(fixed.alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
     bins = spark.range(k).select(F.col("id").alias("bin"))
     out = bins.join(counts, "bin", "left")
@@ -96,15 +87,13 @@ def kernel_density(values: DataFrame, value: str, points: int = DENSITY_POINTS)
     """Gaussian kernel density on an even grid from min to max, scaled to histogram counts.
 
     Bandwidth is Scott's rule ``sd * n^(-1/5)``; the curve is multiplied by
-    the histogram's bin width so it overlays the counts. Equal values are
-    counted first; each distinct value adds to every grid point inside its
-    task and the per-task sums are combined, so the last shuffle carries at
-    most ``points`` rows per task. No rows when there are fewer than two
+    the histogram's bin width so it overlays the counts. Every task sums its
+    values' kernels at all grid points, so one row per task is shuffled. No rows when there are fewer than two
     values or no spread.
     """
     spark: SparkSession = values.sparkSession
     schema = "point bigint, x double, density double"
-    s = _summary(values, value)
+    values, s = _summary(values, value)
     n = s["n"]
     if not n or n < 2 or not s["sd"]:
         return spark.createDataFrame([], schema)
@@ -113,16 +102,9 @@ def kernel_density(values: DataFrame, value: str, points: int = DENSITY_POINTS)
     h = s["sd"] * n ** (-0.2)
     lo, hi = s["lo"], s["hi"]
     step = (hi - lo) / (points - 1)
-    v = F.col(value).cast("double")
-    grid_x = F.when(F.col("point") == F.lit(points - 1), F.lit(hi)).otherwise(
-        F.lit(lo) + F.col("point").cast("double") * F.lit(step))
-    kernel = F.exp(-F.pow((grid_x - F.col("v")) / F.lit(h), 2) / 2.0) / F.lit(h * math.sqrt(2 * math.pi))
-    # Measured values repeat at a fixed precision: each distinct value is evaluated once, weighted by its count.
-    distinct = (values.select(v.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-                .groupBy("v").agg(F.count(F.lit(1)).alias("_w")))
-    contrib = distinct.select("v", "_w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    sums = contrib.groupBy("point").agg(F.sum(kernel * F.col("_w")).alias("_s"))
-    return sums.select(F.col("point").cast("bigint").alias("point"),
-                       F.when(F.col("point") == F.lit(points - 1), F.lit(hi)).otherwise(
-                           F.lit(lo) + F.col("point").cast("double") * F.lit(step)).alias("x"),
-                       (F.col("_s") * F.lit(width)).alias("density"))
+    grid = [hi if i == points - 1 else lo + i * step for i in range(points)]
+    kernels = F.transform(F.array(*map(F.lit, grid)), lambda x: F.exp(-F.pow((x - F.col("v")) / F.lit(h), 2) / 2.0))
+    sums = values.select(kernels.alias("k")).agg(F.array(*[F.sum(F.col("k")[i]) for i in range(points)]).alias("s"))
+    scale = width / (h * math.sqrt(2 * math.pi))
+    return sums.select(F.posexplode(F.arrays_zip(F.array(*map(F.lit, grid)).alias("x"), "s")).alias("point", "p")).select(
+        F.col("point").cast("bigint").alias("point"), F.col("p.x").alias("x"), (F.col("p.s") * scale).alias("density"))

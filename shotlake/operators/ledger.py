@@ -24,6 +24,9 @@ FETCH_FAILED_REGULAR = "Error: API fetch failed"
 FETCH_FAILED_COMBINE = "Error: Failed to fetch data"
 PENDING = "Pending"
 
+# The host of links that notification mails put in front of report links.
+TRACKING_HOST = "mail.example.test"
+
 
 def read_url_queue(lines: DataFrame) -> DataFrame:
     """One link per queue line: stripped text, blanks and '#' comments dropped, repeats kept."""
@@ -101,22 +104,20 @@ def distinct_links(ledger: DataFrame, queued: DataFrame | None = None) -> DataFr
     return links.distinct()
 
 
-def resolve_links(links: DataFrame, redirects: DataFrame, coalesce_failures: bool = False) -> DataFrame:
+def resolve_links(links: DataFrame, redirects: DataFrame, coalesce_failures: bool = False,
+                  tracking_host: str = TRACKING_HOST) -> DataFrame:
     """Map each link to its report link as ``url, final_url``.
 
     A link resolved earlier takes its recorded result, which may be NULL
     (resolution failed) unless ``coalesce_failures`` lets such a link fall
-    back to its token. A tracking link (its host is one that tracking links
-    in ``redirects`` use) otherwise takes the destination written in its
-    token, NULL when that does not decode. Any other link passes through.
+    back to its token. Otherwise a link on ``tracking_host`` with a ``p``
+    parameter takes the destination written in that token, NULL when it does
+    not decode. Any other link passes through.
     """
     known = redirects.select("url", F.col("final_url").alias("_resolved"), F.lit(True).alias("_seen"))
-    hosts = redirects.select(host_of("url").alias("_host")).filter(F.col("_host").isNotNull()).distinct()
-    df = (links.join(known, "url", "left")
-          .withColumn("_host", host_of("url"))
-          .join(hosts.withColumn("_tracking", F.lit(True)), "_host", "left"))
-    token = token_destination("url")
-    from_token = F.when(F.col("_tracking"), token).otherwise(F.col("url"))
+    df = links.join(known, "url", "left")
+    tracking = (host_of("url") == tracking_host) & F.col("url").rlike("[?&]p=")
+    from_token = F.when(tracking, token_destination("url")).otherwise(F.col("url"))
     if coalesce_failures:
         final = F.coalesce(F.col("_resolved"), from_token)
     else:
@@ -153,10 +154,13 @@ def import_outcomes(resolved: DataFrame, documents: DataFrame) -> DataFrame:
     ``resolved`` has ``url, final_url, report_id`` and ``requested_kind``;
     ``documents`` has ``report_id`` and ``is_combine`` for every report whose
     current document could be read. A skills-test request whose document
-    is not a skills test is recorded as a regular import.
+    is not a skills test is recorded as a regular import. The kind under
+    which a document landed (``requested_kind`` of ``documents``) goes before the kind that the link suggests.
     """
-    docs = documents.select("report_id", F.col("is_combine").alias("_is_combine"), F.lit(True).alias("_found"))
-    df = resolved.join(docs, "report_id", "left")
+    landed = F.lower("requested_kind") if "requested_kind" in documents.columns else F.lit(None).cast("string")
+    docs = documents.select("report_id", F.col("is_combine").alias("_is_combine"), F.lit(True).alias("_found"),
+                            landed.alias("_landed_kind"))
+    df = resolved.join(docs, "report_id", "left").withColumn("requested_kind", F.coalesce("_landed_kind", "requested_kind"))
     combine_req = F.col("requested_kind") == F.lit("combine")
     status = (F.when(F.col("final_url").isNull(), F.lit(REDIRECT_FAILED))
               .when(F.col("report_id").isNull(), F.lit(NO_REPORT_ID))

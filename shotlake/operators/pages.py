@@ -142,11 +142,15 @@ def extract_generic_shots(pages: DataFrame) -> DataFrame:
     Each object is kept as compact JSON text with keys in their original order.
     """
     parsed = F.from_json("window_data", "struct<shots: array<string>, data: struct<shots: array<string>>>")
-    is_object = F.col("window_data").isNotNull() & F.coalesce(
-        F.schema_of_variant(F.try_parse_json("window_data")).startswith("OBJECT"), F.lit(False))
+    whole = F.try_parse_json("window_data")
+    is_object = F.col("window_data").isNotNull() & F.coalesce(F.schema_of_variant(whole).startswith("OBJECT"), F.lit(False))
+    # The same lists as variants tell an object from a string that holds JSON text.
+    kinds = [F.try_variant_get(whole, path, "array<variant>") for path in ("$.shots", "$.data.shots")]
+    kinds = F.when(F.size(parsed["shots"]) > 0, kinds[0]).otherwise(kinds[1])
     shots = F.when(F.size(parsed["shots"]) > 0, parsed["shots"]).otherwise(parsed["data"]["shots"])
-    df = pages.filter(is_object).select("page_id", F.posexplode(shots).alias("pos", "shot"))
-    return (df.filter(F.col("shot").startswith("{") & F.json_object_keys("shot").isNotNull())
+    df = pages.filter(is_object).select("page_id", kinds.alias("_kinds"), F.posexplode(shots).alias("pos", "shot"))
+    is_shot = F.coalesce(F.schema_of_variant(F.get("_kinds", F.col("pos"))).startswith("OBJECT"), F.lit(False))
+    return (df.filter(is_shot).drop("_kinds")
             .withColumn("pos", F.col("pos").cast("bigint")))
 
 

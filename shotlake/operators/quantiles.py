@@ -17,6 +17,8 @@ maximum, and the count below a bucket is exact.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -24,6 +26,7 @@ from shotlake.operators.joins import bounded_broadcast
 from shotlake.session import work_root
 
 _GROUP = "_grp"
+LARGEST = sys.float_info.max
 
 
 def _keyed(values: DataFrame, keys: list[str], value: str) -> tuple[DataFrame, list[str]]:
@@ -88,9 +91,12 @@ def select_ranks(values: DataFrame, keys: list[str], targets: DataFrame, buckets
 def _refine(values: DataFrame, keys: list[str], state: DataFrame, buckets: int) -> DataFrame:
     cand = _null_safe_join(values, state, keys, broadcast_right=True).filter(
         (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-    width = F.col("hi") - F.col("lo")
-    bucket = F.least(F.floor((F.col("_v") - F.col("lo")) / width * F.lit(float(buckets))),
-                     F.lit(buckets - 1)).cast("int")
+    # Infinite values have buckets of their own at both ends. Bounds too far apart for a double are halved.
+    lo, hi = F.greatest("lo", F.lit(-LARGEST)), F.least("hi", F.lit(LARGEST))
+    scale = F.when(hi / 2 - lo / 2 > LARGEST / 2, 0.5).otherwise(1.0)
+    part = (F.col("_v") * scale - lo * scale) / (hi * scale - lo * scale)
+    bucket = (F.when(F.col("_v") < -LARGEST, -1).when(F.col("_v") > LARGEST, buckets)
+              .otherwise(F.least(F.floor(part * F.lit(float(buckets))), F.lit(buckets - 1))).cast("int"))
     counted = (cand.withColumn("_b", bucket)
                .groupBy(*keys, "rank", "below", "_b")
                .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax")))
@@ -116,7 +122,8 @@ def _rank_directly(values: DataFrame, keys: list[str], state: DataFrame) -> Data
 
 
 def _interpolate(pos: Column, vf: Column, vc: Column) -> Column:
-    return vf + (vc - vf) * (pos - F.floor(pos))
+    # Equal neighbours need no step, which between infinite ones would be undefined.
+    return F.when(vf == vc, vf).otherwise(vf + (vc - vf) * (pos - F.floor(pos)))
 
 
 def _window_quantiles(vals: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
@@ -218,12 +225,6 @@ def approx_quantiles(values: DataFrame, keys: list[str], value: str, probs: list
     return result.drop(_GROUP) if not keys else result
 
 
-def _whiskers(q1: Column, q3: Column, low: Column, high: Column) -> tuple[Column, Column]:
-    wl = F.when(low.isNull() | (low > q1), q1).otherwise(low)
-    wh = F.when(high.isNull() | (high < q3), q3).otherwise(high)
-    return wl, wh
-
-
 def _window_box(vals: DataFrame, keys: list[str]) -> DataFrame:
     """Box statistics of groups within the per-task limit in a single shuffle.
 
@@ -249,9 +250,8 @@ def _window_box(vals: DataFrame, keys: list[str]) -> DataFrame:
         F.min(F.when(F.col("_v") >= F.col("lf"), F.col("_v"))).alias("_wl"),
         F.max(F.when(F.col("_v") <= F.col("uf"), F.col("_v"))).alias("_wh"),
         F.count_if((F.col("_v") < F.col("lf")) | (F.col("_v") > F.col("uf"))).alias("n_outliers"))
-    wl, wh = _whiskers(F.col("q1"), F.col("q3"), F.col("_wl"), F.col("_wh"))
     return g.select(*keys, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3",
-                    wl.alias("whisker_low"), wh.alias("whisker_high"),
+                    F.col("_wl").alias("whisker_low"), F.col("_wh").alias("whisker_high"),
                     F.col("n_outliers").cast("bigint").alias("n_outliers"))
 
 
@@ -270,8 +270,7 @@ def _fenced_box(vals: DataFrame, keys: list[str], q: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_v") <= F.col("uf"), F.col("_v"))).alias("_wh"),
         F.count_if((F.col("_v") < F.col("lf")) | (F.col("_v") > F.col("uf"))).alias("n_outliers"))
     out = _null_safe_join(fences, ext, keys)
-    wl, wh = _whiskers(F.col("q1"), F.col("q3"), F.col("_wl"), F.col("_wh"))
-    return out.select(*keys, "n", "q1", "median", "q3", wl.alias("whisker_low"), wh.alias("whisker_high"),
+    return out.select(*keys, "n", "q1", "median", "q3", F.col("_wl").alias("whisker_low"), F.col("_wh").alias("whisker_high"),
                       F.col("n_outliers").cast("bigint").alias("n_outliers"))
 
 
@@ -280,8 +279,8 @@ def box_stats(values: DataFrame, keys: list[str], value: str, approximate: bool
     """Box-plot statistics per group: ``n, q1, median, q3, whisker_low, whisker_high, n_outliers``.
 
     Quartiles interpolate linearly. Fences lie 1.5 IQR beyond the quartiles;
-    each whisker is the most extreme value inside its fence (inclusive) and
-    never lies inside the box; values beyond the fences are outliers.
+    each whisker is the most extreme value inside its fence (inclusive);
+    values beyond the fences are outliers.
 
     Exact statistics of groups within ``exact_limit`` values take one
     shuffle; larger groups use distributed selection for the quartiles and
@@ -290,15 +289,13 @@ def box_stats(values: DataFrame, keys: list[str], value: str, approximate: bool
     sketches (rank error at most ``n / accuracy``) for every group.
     """
     vals, gkeys = _keyed(values, keys, value)
-    if approximate:
-        q = approx_quantiles(values, keys, value, [0.25, 0.5, 0.75], accuracy)
-        q = q.select(*keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-        if not keys:
-            q = q.withColumn(_GROUP, F.lit(0))
-        result = _fenced_box(vals, gkeys, q)
-        return result.drop(_GROUP) if not keys else result
     vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if approximate:
+            q = approx_quantiles(vals, gkeys, "_v", [0.25, 0.5, 0.75], accuracy)
+            q = q.select(*gkeys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+            result = _checkpoint(_fenced_box(vals, gkeys, q))
+            return result.drop(_GROUP) if not keys else result
         stats, big, has_big = _split_by_size(vals, gkeys, exact_limit)
         if not has_big:
             result = _window_box(vals, gkeys)

@@ -302,12 +302,14 @@ class _LazyTables(Mapping):
 
 def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_shot_rows: DataFrame | None = None,
                  ledger_lines: DataFrame | None = None, redirects: DataFrame | None = None,
-                 now: str | None = None) -> Mapping[str, DataFrame]:
+                 now: str | None = None, record_missing: bool = True) -> Mapping[str, DataFrame]:
     """Import one batch of landings (the report payload table's columns) as batch ``version`` (1 or more).
 
     ``earlier_shot_rows`` seeds the regular shot rows and ``ledger_lines``
     the ledger the first time the store is used. Returns the current state
-    of the store's tables, ``rejects`` holding this batch's rejects.
+    of the store's tables, ``rejects`` holding this batch's rejects. With
+    ``record_missing`` the ledger also records why a link gave no report; a
+    stream, whose reports may still come, leaves such links alone.
     """
     now = now or datetime.now().isoformat()
     landed = landed.select(*rep.PAYLOAD_COLUMNS)
@@ -338,7 +340,7 @@ def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_sh
                 ledger_seed.result()
             ledger = store.ledger()
             if ledger is not None:
-                store.append("ledger_updates", _outcomes(ledger, docs, redirects, now), version)
+                store.append("ledger_updates", _outcomes(ledger, docs, redirects, now, earlier, record_missing), version)
             for done in writes:
                 done.result()
             # Publishing the touched reports last makes the batch's rows visible together.
@@ -374,15 +376,24 @@ def _fresh_reports(landed: DataFrame, accepted: DataFrame, earlier: DataFrame |
             .select("report_id"))
 
 
-def _outcomes(ledger: DataFrame, docs: DataFrame, redirects: DataFrame | None, now: str) -> DataFrame:
-    """Import outcomes, stamped ``now``, of every ledger link whose report has a document in this batch."""
+def _outcomes(ledger: DataFrame, docs: DataFrame, redirects: DataFrame | None, now: str, earlier: DataFrame | None,
+              record_missing: bool) -> DataFrame:
+    """Import outcomes, stamped ``now``, of the ledger links that this batch decides.
+
+    These are the links whose report has a document in the batch and, with
+    ``record_missing``, those that lead to no report landed so far.
+    """
     links = ledger.filter(F.col("url").startswith("http")).select("url").distinct()
     if redirects is None:
         redirects = ledger.sparkSession.createDataFrame([], "url string, final_url string, resolved_at timestamp")
     resolved = lg.with_report_id(lg.resolve_links(links, redirects))
     resolved = resolved.withColumn("requested_kind", lg.requested_kind(F.col("final_url")))
     classified = fl.classify_reports(docs)
-    resolved = resolved.join(classified.select("report_id"), "report_id", "left_semi")
+    if not record_missing:
+        resolved = resolved.join(classified.select("report_id"), "report_id", "left_semi")
+    elif earlier is not None:
+        settled = earlier.select("report_id").distinct().join(classified.select("report_id"), "report_id", "left_anti")
+        resolved = resolved.join(settled, "report_id", "left_anti")
     return lg.import_outcomes(resolved, classified).select("url", "status", F.lit(now).alias("at"))
 
 

@@ -271,8 +271,8 @@ q AS (SELECT club, metric, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile
         quantile_cont(v, 0.75) AS q3 FROM vals GROUP BY club, metric),
 f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q)
 SELECT f.club, f.metric, n::BIGINT AS n, q1, median, q3,
-  least(q1, min(v) FILTER (WHERE v >= lf)) AS whisker_low,
-  greatest(q3, max(v) FILTER (WHERE v <= uf)) AS whisker_high,
+  min(v) FILTER (WHERE v >= lf) AS whisker_low,
+  max(v) FILTER (WHERE v <= uf) AS whisker_high,
   count(*) FILTER (WHERE v < lf OR v > uf)::BIGINT AS n_outliers
 FROM f JOIN vals USING (club, metric) GROUP BY f.club, f.metric, n, q1, median, q3
 """

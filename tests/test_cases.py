@@ -144,12 +144,11 @@ def test_trend_days_use_the_local_day_as_written(spark):
     assert rows == {"s1": (date(2024, 10, 3), 0), "s2": (date(2025, 2, 13), 1), "s3": (None, None)}
 
 
-def test_bin_rule_refuses_an_unbounded_bin_count():
+def test_bin_rule_has_no_upper_bound():
     from shotlake.operators.distributions import bin_layout
 
     assert bin_layout(8, 30.0, 46.0, 34.5, 41.5) == (30.0, 46.0, 4)
-    with pytest.raises(ValueError, match="bins"):
-        bin_layout(1_000_000, 0.0, 1e6, 1.0, 1.0 + 1e-9)
+    assert bin_layout(1_000_000, 0.0, 1e6, 1.0, 1.0 + 1e-6)[2] > 10_000_000
 
 
 def test_current_regular_documents_replace_earlier_rows(spark):

@@ -185,3 +185,20 @@ def test_stream_compacting_every_batch_ends_like_the_batch_import(spark):
     for table, cols in (("merged_shots", ["stroke_id", "report_id"]), ("archive", ["report_id", "landed_file"]),
                         ("rejects", ["landed_file"])):
         assert _rows(store.tables()[table], *cols) == _rows(batch[table], *cols), table
+
+
+def test_import_records_every_outcome(spark, data_root):
+    import os
+
+    from shotlake.plans import links
+    from shotlake.plans.ingest import ImportStore, import_batch
+    from shotlake.session import run_folder
+    from shotlake.sources.tables import read_table
+
+    folder = os.path.join(data_root, "sf0.001")
+    store = ImportStore(spark, run_folder(spark, "import_store"))
+    import_batch(store, read_table(spark, folder, "report_payloads"), version=1,
+                 ledger_lines=read_table(spark, folder, "ledger_lines"), redirects=read_table(spark, folder, "redirects"))
+    want = {r["url"]: r["status"] for r in links.import_outcomes(spark, folder).collect()}
+    got = {r["url"]: r["status"] for r in store.ledger().collect() if r["url"] in want}
+    assert got == want

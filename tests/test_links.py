@@ -120,3 +120,18 @@ def test_resolve_and_outcomes(spark):
         "https://r.example.test/report?x=1": lg.NO_REPORT_ID,
         "https://r.example.test/combine?ReportId=r1": lg.SUCCESS,   # a regular document asked for as a test
     }
+
+
+def test_tokens_decode_without_earlier_redirects(spark):
+    import base64
+    import json
+
+    from shotlake.operators.ledger import resolve_links
+
+    token = base64.urlsafe_b64encode(json.dumps({"p": json.dumps({"url": "https://x.example.test/?r=1"})}).encode()).decode()
+    host = "https://mail.example.test/track"
+    want = {f"{host}?p={token}": "https://x.example.test/?r=1", f"{host}?p=broken": None, f"{host}?q=1": f"{host}?q=1",
+            f"https://other.example.test/?p={token}": f"https://other.example.test/?p={token}"}
+    links = spark.createDataFrame([(u,) for u in want], "url string")
+    none = spark.createDataFrame([], "url string, final_url string, resolved_at timestamp")
+    assert {r["url"]: r["final_url"] for r in resolve_links(links, none).collect()} == want

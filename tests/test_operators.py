@@ -144,8 +144,8 @@ def _brute_box(vals):
     lf, uf = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     inside = [v for v in vals if lf <= v <= uf]
     return {"n": len(vals), "q1": q1, "median": med, "q3": q3,
-            "whisker_low": min(min(inside), q1) if inside else q1,
-            "whisker_high": max(max(inside), q3) if inside else q3,
+            "whisker_low": min(inside),
+            "whisker_high": max(inside),
             "n_outliers": sum(1 for v in vals if v < lf or v > uf)}
 
 
@@ -262,7 +262,7 @@ def test_selection_of_a_hot_group_meets_its_group_table_by_broadcast(spark):
     assert got == sorted(expected)
 
 
-def test_key_discovery_is_bounded_and_rejects_case_clashes(spark):
+def test_every_metric_key_becomes_a_column(spark):
     from shotlake.operators.widen import metric_keys, widen_metrics
 
     rows = [({"Carry": 1.0, "odd key.x": 2.0},), ({"Total": float("nan")},), (None,)]
@@ -272,8 +272,23 @@ def test_key_discovery_is_bounded_and_rejects_case_clashes(spark):
     assert wide.columns == ["m_Carry", "m_Total", "m_odd key.x"]
     assert sorted(map(tuple, wide.collect()), key=str) == sorted(
         [(1.0, None, 2.0), (None, None, None), (None, None, None)], key=str)
-    with pytest.raises(ValueError, match="more than 2"):
-        metric_keys(df, "m", max_keys=2)
-    clash = spark.createDataFrame([({"Carry": 1.0},), ({"carry": 2.0},)], "m map<string,double>")
-    with pytest.raises(ValueError, match="differ only by case"):
-        metric_keys(clash, "m")
+    by_case = spark.createDataFrame([({"Carry": 1.0},), ({"carry": 2.0},)], "m map<string,double>")
+    both = widen_metrics(by_case, [], {"m": ""})
+    assert both.columns == ["Carry", "carry"]
+    assert sorted(map(tuple, both.collect()), key=str) == [(1.0, None), (None, 2.0)]
+
+
+@pytest.mark.parametrize("odd", [[math.inf, math.inf, -math.inf], [1.7e308, -1.7e308], [5e-324, 1e-323]])
+def test_large_groups_with_extreme_values_end_like_small_ones(spark, odd):
+    values = spark.createDataFrame([("g", float(v)) for v in [*range(40), *odd]], "g string, v double")
+    small, large = (exact_quantiles(values, ["g"], "v", [0.0, 0.1, 0.5, 1.0], buckets=4, exact_limit=n).first() for n in (1000, 5))
+    assert str(small) == str(large)
+    small, large = (box_stats(values, ["g"], "v", exact_limit=n, buckets=4).first() for n in (1000, 5))
+    assert str(small) == str(large)
+
+
+def test_whiskers_are_values_of_the_group(spark):
+    values = spark.createDataFrame([(v,) for v in (1.0, 2.0, 3.0, 100.0)], "v double")
+    row = box_stats(values, [], "v").first()
+    # Quartiles 1.75 and 27.25: 100 lies beyond the upper fence, and 3 inside the box is the whisker.
+    assert (row["q1"], row["q3"], row["whisker_low"], row["whisker_high"], row["n_outliers"]) == (1.75, 27.25, 1.0, 3.0, 1)

@@ -263,3 +263,17 @@ def test_combine_header(spark, case):
     got = {r["report_id"]: (r["combine_score"], r["combine_date"])
            for r in reports.combine_header(spark, folder).collect()}
     assert got == want
+
+
+def test_only_whole_json_objects_are_accepted(spark):
+    from datetime import datetime
+
+    from shotlake.sources.reports import latest_payloads, with_acceptance
+
+    # Made up for the test: one good document and later, damaged landings of the same report.
+    texts = ['{"Id": "a"}', '{"Id": "b"} xyz', '{"Id": "b"}{"Id": "c"}', '{"Id": "b"},{"Id": "c"}', "{}", "[1]", "", None, " {\n} ", "null"]
+    rows = [(f"f{i}", "r", "regular", datetime(2025, 1, 1 + i), text) for i, text in enumerate(texts)]
+    payloads = spark.createDataFrame(rows, "landed_file string, report_id string, requested_kind string, landed_at timestamp, payload string")
+    accepted = {r["landed_file"] for r in with_acceptance(payloads).collect() if r["accepted"]}
+    assert accepted == {"f0"}
+    assert [r["payload"] for r in latest_payloads(payloads).collect()] == ['{"Id": "a"}']
