@@ -164,7 +164,8 @@ def _matches(distinct: DataFrame, docs: DataFrame, first_only: bool) -> tuple[Da
     texts = docs.join(bounded_broadcast(of_doc), "doc").select(
         "doc", F.explode("lines").alias("line"), F.split("text", "\n", -1).alias("all"))
     split = F.split(F.translate(F.element_at("all", F.col("line") + 1), upper, lower), "[\\x09-\\x0D ]+")
-    sets = saved(texts.select("doc", "line", F.array_distinct(F.array_remove(split, "")).alias("words")))
+    words = F.transform(F.array_distinct(F.array_remove(split, "")), lambda w: F.xxhash64(w))
+    sets = saved(texts.select("doc", "line", words.alias("words")))
     other = sets.select(F.col("doc").alias("doc_2"), F.col("line").alias("line_2"), F.col("words").alias("words_2"))
     common = F.size(F.array_intersect("words", "words_2"))
     alike = 5 * common >= 4 * (F.size("words") + F.size("words_2") - common)
@@ -181,7 +182,7 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
     Equal sets are reduced to their first line. The others are joined over
     the rarest words of each set; length, position and parity filters leave
-    few pairs, which are compared word by word. A line needs one match only, so each first proposes its
+    few pairs, whose whole sets are compared. A line needs one match only, so each first proposes its
     earliest partner per word. Lines whose proposals fail are compared with all their partners.
     """
     shared = docs.sparkSession.sparkContext.broadcast(word_rarity(docs))
