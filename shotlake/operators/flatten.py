@@ -102,10 +102,15 @@ def combine_header(current: DataFrame) -> DataFrame:
 
     The score is the test's average score unless it is missing or 0, else
     ``CombineScore``; the name is ``Name`` unless empty, else the test
-    definition's name; the date is ``Time`` up to the 'T' (``Date`` is not
-    used); the player comes from the report's ``Player``.
+    definition's name; the player comes from the report's ``Player``. The
+    date is ``Date`` unless empty, else ``Time`` up to the 'T'; a report
+    without a ``Time`` key has none.
     """
-    df = combine_documents(current).select("report_id", *_header_columns(F.col("doc")))
+    doc = F.col("doc")
+    date = F.when(F.try_variant_get(doc, "$.Time", "variant").isNotNull(),
+                  F.coalesce(_nonempty(variant_text(doc, "$.Date")), F.substring_index(variant_text(doc, "$.Time"), "T", 1)))
+    df = combine_documents(current).select("report_id", *_header_columns(doc), date.alias("_date")).withColumn(
+        "combine_date", F.col("_date"))
     return df.select(
         "report_id", "combine_score", "combine_name", "combine_date", "combine_hcp",
         F.col("report_player_name").alias("player_name"),

@@ -101,6 +101,25 @@ def audit_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
         *REGULAR_GROUP_KEY, "rank", "copies", "action", "num_strokes", "report_id", "group_pos")
 
 
+def _combine_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return rep.current_documents(read_table(spark, folder, "combine_payloads"))
+
+
+def audit_duplicate_combine_shots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every copy of each repeated Combine stroke id with its rank and whether the merge keeps or removes it."""
+    shots = fl.flatten_combine_shots(_combine_payloads(spark, folder)).filter(F.col("stroke_id").isNotNull())
+    ranked = dedup.rank_copies(shots, ["stroke_id"], dedup.shot_order("group_date"))
+    return ranked.select("stroke_id", "rank", "copies", "action", "report_id", "group_pos", "stroke_pos", "group_date",
+                         "target", F.col("stroke_club").alias("club"), "score", "distance_to_pin")
+
+
+def audit_duplicate_combine_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every copy of each repeated Combine group key with its rank and whether the merge keeps or removes it."""
+    groups = fl.flatten_combine_groups(_combine_payloads(spark, folder))
+    return dedup.audit_duplicate_groups(groups, cmb.COMBINE_GROUP_KEY).select(
+        *cmb.COMBINE_GROUP_KEY, "rank", "copies", "action", "num_strokes", "report_id", "group_pos")
+
+
 def combine_shots(spark: SparkSession, folder: str) -> DataFrame:
     """The Combine strokes merged to one row per stroke id, the latest group date winning."""
     return cmb.merge_combine_shots(fl.flatten_combine_shots(current(spark, folder)))

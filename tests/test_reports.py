@@ -277,3 +277,20 @@ def test_only_whole_json_objects_are_accepted(spark):
     accepted = {r["landed_file"] for r in with_acceptance(payloads).collect() if r["accepted"]}
     assert accepted == {"f0"}
     assert [r["payload"] for r in latest_payloads(payloads).collect()] == ['{"Id": "a"}']
+
+
+def test_combine_audits_remove_what_the_merges_drop(spark, data_root):
+    from shotlake.operators import combine, flatten
+    from shotlake.plans import reports
+
+    folder = os.path.join(data_root, "sf0.001")
+    docs = reports._combine_payloads(spark, folder)
+    place = ["report_id", "group_pos", "stroke_pos"]
+    for rows, merge, audit, columns in (
+            (flatten.flatten_combine_shots(docs), combine.merge_combine_shots, reports.audit_duplicate_combine_shots, place),
+            (flatten.flatten_combine_groups(docs), combine.merge_combine_groups, reports.audit_duplicate_combine_groups, place[:2])):
+        kept = merge(rows).select(*columns)
+        found = audit(spark, folder)
+        dropped = {tuple(r) for r in rows.select(*columns).subtract(kept).collect()}
+        assert dropped and {tuple(r) for r in found.filter("action = 'REMOVING'").select(*columns).collect()} == dropped
+        assert found.filter("rank > copies or (rank = 1) <> (action = 'KEEPING')").count() == 0
