@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 
 from shotlake.llm.text_batches import slices
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 CUT = "\x1f"
 MARK = "\u2581"  # how SentencePiece writes a space
 #: Pieces kept between batches in one worker process, at most twice as many.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 150_000
 #: Characters of the Unicode property White_Space, as the tokenizers' patterns use it.
 WHITE_SPACE = r"\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: The split pattern of the word-end vocabulary; letters never share a match with other characters.

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 
 SPACE = 32
 SLICE_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -84,11 +85,16 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word that depends on its bytes alone."""
-        if not len(self.start):
-            return np.zeros(0, _U)
-        n = len(self.data)
-        sums = np.add.reduceat(_BYTE_VALUES[self.data] * _powers(_BASE, n), self.start)
-        return mix(sums * _powers(_INVERSE, n)[self.start])
+        out, at = np.empty(len(self.start), _U), 0
+        while at < len(out):
+            # A block of words at a time: one number per byte of a long text would fill the memory.
+            to = max(at + 1, int(np.searchsorted(self.end, self.start[at] + BLOCK_BYTES, "right")))
+            low, high = self.start[at], self.end[to - 1]
+            starts = self.start[at:to] - low
+            sums = np.add.reduceat(_BYTE_VALUES[self.data[low:high]] * _powers(_BASE, high - low), starts)
+            out[at:to] = sums * _powers(_INVERSE, high - low)[starts]
+            at = to
+        return mix(out)
 
 
 def find_words(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> Words:
