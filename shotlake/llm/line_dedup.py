@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 from shotlake.llm.components import saved
 from shotlake.llm.text_batches import PLAIN_WORDS, distinct_sorted, find_words, mix, part_sums, segments, slices, text_bytes
 from shotlake.operators.joins import bounded_broadcast
+from shotlake.session import run_folder
 
 #: Shorter lines repeat by chance and stay.
 LEAST_WORDS = 3
@@ -19,6 +20,8 @@ _LINE = "struct<line: int, n: int, key_1: bigint, key_2: bigint, bits: bigint, p
 _ARROW_LINE = pa.struct([("line", pa.int32()), ("n", pa.int32()), ("key_1", pa.int64()), ("key_2", pa.int64()),
                          ("bits", pa.int64()), ("prefix", pa.list_(pa.int32()))])
 _U = np.uint64
+#: The rarity of a slot that holds a single word of all texts.
+_ONCE = _U(8)
 
 
 def needed(n: np.ndarray) -> np.ndarray:
@@ -78,6 +81,9 @@ def _describe(shared, least: int) -> Callable:
                 size = n[take] - needed(n[take]) + 1
                 ends = np.concatenate([[0], np.cumsum(size)])
                 at = np.arange(ends[-1]) + np.repeat(bounds[take] - ends[:-1], size)
+                # A word that occurs once in all texts leads to no other line.
+                common = sets[at] >> _U(55) > _ONCE
+                at, ends = at[common], np.concatenate([[0], np.cumsum(common)])[ends]
                 keys = [part_sums(mix(sets ^ _U(salt)), bounds)[take].view(np.int64) for salt in (0x5BD1E995, 0xC2B2AE3D27D4EB4F)]
                 owner = np.searchsorted(lines, take, "right") - 1
                 fields = [pa.array((take - lines[owner]).astype(np.int32)), pa.array(n[take].astype(np.int32)), *map(pa.array, keys),
@@ -187,11 +193,15 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(word_rarity(docs))
     lines = docs.select("doc", F.explode(F.arrow_udf(_describe(shared, least), f"array<{_LINE}>")("text")).alias("l"))
-    lines = saved(lines.select("doc", "l.*"))
+    # Columnar and compressed, the largest table here takes half the room of a checkpoint.
+    table = run_folder(docs.sparkSession, "lines")
+    lines.select("doc", "l.*").write.option("compression", "zstd").parquet(table)
+    lines = docs.sparkSession.read.parquet(table)
     keys = ["key_1", "key_2"]
     place = ["doc", "line"]
-    first = lines.groupBy(*keys).agg(F.min(F.struct(*place)).alias("first"))
-    copies = saved(lines.select(*place, *keys).join(first, keys).filter(F.struct(*place) != F.col("first")).select(*place))
+    first = lines.groupBy(*keys).agg(F.min(F.struct(*place)).alias("first"), F.count(F.lit(1)).alias("copies"))
+    first = saved(first.filter("copies > 1").select(*keys, "first"))
+    copies = saved(lines.select(*place, *keys).join(bounded_broadcast(first), keys).filter(F.struct(*place) != F.col("first")).select(*place))
     distinct = lines.join(bounded_broadcast(copies), place, "left_anti")
     pairs, near = _matches(distinct.withColumn("asks", F.lit(True)), docs, True)
     open_ = saved(pairs.select(*place).distinct().join(near, place, "left_anti"))
