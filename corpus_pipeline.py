@@ -15,6 +15,9 @@ from shotlake.session import run_folder
 
 #: Percentage of common 5-word shingles from which documents count as near duplicates here.
 NEAR_PERCENT = 80
+#: Documents handed to Python at once while the stages run; whole texts make the usual batches of 10,000 rows large.
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,7 +65,12 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's documents; what each keeps is written to the session's shared folder."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     work = run_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{work}/{name}")
-        docs = spark.read.parquet(f"{work}/{name}")
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+    try:
+        for name, stage in STAGES:
+            stage(spark, docs, folder).write.parquet(f"{work}/{name}")
+            docs = spark.read.parquet(f"{work}/{name}")
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return docs
