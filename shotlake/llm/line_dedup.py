@@ -100,10 +100,25 @@ _POSTING = [("word", np.int32), ("doc", np.int64), ("bits", np.uint64), ("line",
             ("place", np.int32), ("asks", np.int8)]
 
 
+#: Lines whose postings are laid out together; small parts would compress badly.
+POSTED_LINES = 100_000
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= POSTED_LINES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _post(buckets: int) -> Callable:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rare words of lines by bucket, column after column in one value, which compresses far better than rows."""
-        for batch in batches:
+        for batch in _gathered(batches):
             prefix = batch.column("prefix")
             size = prefix.value_lengths().to_numpy()
             owner = np.repeat(np.arange(len(size)), size)
@@ -167,9 +182,11 @@ def _matches(distinct: DataFrame, docs: DataFrame, first_only: bool) -> tuple[Da
                    .select("col.*").distinct())
     of_doc = wanted.groupBy("doc").agg(F.collect_set("line").alias("lines"))
     upper, lower = (bytes(range(a, a + 26)).decode() for a in (65, 97))
+    # Each row carries one line, never the whole text, so that long texts cost no more than their length.
     texts = docs.join(bounded_broadcast(of_doc), "doc").select(
-        "doc", F.explode("lines").alias("line"), F.split("text", "\n", -1).alias("all"))
-    split = F.split(F.translate(F.element_at("all", F.col("line") + 1), upper, lower), "[\\x09-\\x0D ]+")
+        "doc", "lines", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
+    texts = texts.filter(F.array_contains("lines", F.col("line")))
+    split = F.split(F.translate("content", upper, lower), "[\\x09-\\x0D ]+")
     words = F.transform(F.array_distinct(F.array_remove(split, "")), lambda w: F.xxhash64(w))
     sets = saved(texts.select("doc", "line", words.alias("words")))
     other = sets.select(F.col("doc").alias("doc_2"), F.col("line").alias("line_2"), F.col("words").alias("words_2"))
