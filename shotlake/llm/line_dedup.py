@@ -15,7 +15,7 @@ from shotlake.session import run_folder
 
 #: Shorter lines repeat by chance and stay.
 LEAST_WORDS = 3
-_SLOT_BITS, _BLOCK_BITS = 20, 14
+SLOT_BITS, _BLOCK_BITS = 20, 14
 _LINE = "struct<line: int, n: int, key_1: bigint, key_2: bigint, bits: bigint, prefix: array<int>>"
 _ARROW_LINE = pa.struct([("line", pa.int32()), ("n", pa.int32()), ("key_1", pa.int64()), ("key_2", pa.int64()),
                          ("bits", pa.int64()), ("prefix", pa.list_(pa.int32()))])
@@ -36,14 +36,20 @@ def _lines(texts: pa.Array):
     return find_words(raw, cuts, PLAIN_WORDS), lines
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << _SLOT_BITS, np.int64)
-    for batch in batches:
-        for part in slices(batch.column(0)):
-            slots = (_lines(part)[0].hashes() >> _U(64 - _SLOT_BITS)).astype(np.int64)
-            counts += np.bincount(slots, minlength=len(counts))
-    blocks = counts.reshape(-1, 1 << _BLOCK_BITS)
-    yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()), "n": [b.tobytes() for b in blocks]})
+def _word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+    return (_lines(part)[0].hashes() for part in slices(texts))
+
+
+def _count_slots(hashes: Callable[[pa.Array], Iterator[np.ndarray]]) -> Callable:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for part in hashes(batch.column(0)):
+                counts += np.bincount((part >> _U(64 - SLOT_BITS)).astype(np.int64), minlength=len(counts))
+        blocks = counts.reshape(-1, 1 << _BLOCK_BITS)
+        yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()), "n": [b.tobytes() for b in blocks]})
+
+    return count
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,11 +60,11 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"block": pa.array(sums, pa.int32()), "n": pa.array([b.tobytes() for b in sums.values()], pa.binary())})
 
 
-def word_rarity(docs: DataFrame) -> np.ndarray:
-    """How common the words of each hash slot are in all texts, from 0 to 255 by the logarithm of their count."""
+def slot_rarity(column: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]]) -> np.ndarray:
+    """How common the ``hashes`` of each slot (their leading bits) are in a column, from 0 to 255 by the logarithm of their count."""
     kind = "block int, n binary"
-    blocks = docs.select("text").mapInArrow(_count_slots, kind)
-    total = np.zeros((1 << (_SLOT_BITS - _BLOCK_BITS), 1 << _BLOCK_BITS), np.int64)
+    blocks = column.mapInArrow(_count_slots(hashes), kind)
+    total = np.zeros((1 << (SLOT_BITS - _BLOCK_BITS), 1 << _BLOCK_BITS), np.int64)
     for r in blocks.repartition(len(total), "block").mapInArrow(_add_blocks, kind).collect():
         total[r.block] = np.frombuffer(r.n, np.int64)
     return np.minimum(8 * np.log2(1 + total.reshape(-1)), 255).astype(np.uint8)
@@ -73,7 +79,7 @@ def _describe(shared, least: int) -> Callable:
             for part in slices(texts):
                 words, lines = _lines(part)
                 hashes = words.hashes()
-                ordered = rarity[hashes >> _U(64 - _SLOT_BITS)].astype(_U) << _U(55) | hashes >> _U(9)
+                ordered = rarity[hashes >> _U(64 - SLOT_BITS)].astype(_U) << _U(55) | hashes >> _U(9)
                 sets, bounds = distinct_sorted(ordered, words.first)
                 n = np.diff(bounds)
                 take = np.flatnonzero((n >= 1) & (np.diff(words.first) >= least))
@@ -208,7 +214,7 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     few pairs, whose whole sets are compared. A line needs one match only, so each first proposes its
     earliest partner per word. Lines whose proposals fail are compared with all their partners.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(word_rarity(docs))
+    shared = docs.sparkSession.sparkContext.broadcast(slot_rarity(docs.select("text"), _word_hashes))
     lines = docs.select("doc", F.explode(F.arrow_udf(_describe(shared, least), f"array<{_LINE}>")("text")).alias("l"))
     # Columnar and compressed, the largest table here takes half the room of a checkpoint.
     table = run_folder(docs.sparkSession, "lines")

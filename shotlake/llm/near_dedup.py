@@ -2,18 +2,20 @@
 
 One permutation of the shingle hashes fills all bins of a signature, empty
 bins borrow from others (optimal densification), bands of bins make buckets,
-and each bucket proposes links from a few hubs to its members only.
+and each bucket proposes links from a few hubs to its members. What crowded
+buckets leave uncompared is joined exactly over the rarest shingles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shotlake.llm.components import components, saved
+from shotlake.llm.line_dedup import SLOT_BITS, slot_rarity
 from shotlake.llm.text_batches import PLAIN_WORDS, distinct_sorted, find_words, mix, part_sums, runs, slices, text_bytes
 from shotlake.operators.joins import bounded_broadcast
 
@@ -22,6 +24,8 @@ BINS = 128
 BAND_ROWS = 6
 BANDS = BINS // BAND_ROWS
 FIRST_HUBS = 4
+#: Pairs looked at together.
+PAIR_BLOCK = 1 << 20
 _U = np.uint64
 
 
@@ -86,18 +90,94 @@ def _shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough; only their documents' texts are read again."""
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct())
+def _sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full shingle sets ``s`` of the documents in ``wanted`` (``_id``); only their texts are read again."""
     texts = docs.join(bounded_broadcast(wanted), docs["_id"] == wanted["_id"], "left_semi")
     texts = texts.groupBy("_id").agg(F.min("_text").alias("_text"))
-    sets = saved(texts.select("_id", F.arrow_udf(_shingles, "array<bigint>")("_text").alias("s")))
+    return saved(texts.select("_id", F.arrow_udf(_shingles, "array<bigint>")("_text").alias("s")))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     side = lambda c: sets.select(F.col("_id").alias(c), F.col("s").alias(f"s_{c}"))
     common = F.size(F.array_intersect("s_a", "s_b"))
     union = F.size("s_a") + F.size("s_b") - common
     return pairs.join(side("b"), "b").join(side("a"), "a").filter(100 * common >= percent * union).select("a", "b")
 
 
+def _set_hashes(sets: pa.Array) -> Iterator[np.ndarray]:
+    yield sets.flatten().to_numpy(zero_copy_only=False).view(_U)
+
+
+def _rarest(shared, percent: int) -> Callable:
+    def rarest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Of each set the rarest shingles, in order, one of which every similar set must share."""
+        for sets in batches:
+            n = sets.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            hashes = next(_set_hashes(sets))
+            order = np.lexsort((hashes, shared.value[hashes >> _U(64 - SLOT_BITS)], np.repeat(np.arange(len(n)), n)))
+            size = n + 1 + -percent * n // 100
+            ends = np.concatenate([[0], np.cumsum(size)])
+            at = np.arange(ends[-1]) + np.repeat(np.cumsum(n) - n - ends[:-1], size)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[order[at]].view(np.int64)))
+
+    return rarest
+
+
+def _crossing(percent: int) -> Callable:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents of different components with a common rare shingle whose sizes and places allow enough overlap.
+
+        The shingle must be among the still fewer ones that the smaller set
+        shares with every similar set of its size or more.
+        """
+        postings = [[c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches if len(batch)]
+        if not postings:
+            return
+        shingle, id_, component, n, place = map(np.concatenate, zip(*postings))
+        order = np.lexsort((component, shingle))
+        shingle, id_, component, n, place = (c[order] for c in (shingle, id_, component, n, place))
+        least = lambda both: -(-percent * both // (100 + percent))
+        new = np.append(True, shingle[1:] != shingle[:-1])
+        by_shingle = np.cumsum(new)
+        by_component = np.cumsum(new | np.append(True, component[1:] != component[:-1]))
+        small = np.flatnonzero(n - place >= least(2 * n))
+        bound = lambda group, side: np.searchsorted(group[small], group, side)
+        for low, high in ((bound(by_shingle, "left"), bound(by_component, "left")), (bound(by_component, "right"), bound(by_shingle, "right"))):
+            ends, at = np.cumsum(high - low), 0
+            while at < len(ends):
+                done = ends[at - 1] if at else 0
+                to = max(at + 1, int(np.searchsorted(ends, done + PAIR_BLOCK, "right")))
+                count = (high - low)[at:to]
+                x = np.repeat(np.arange(at, to), count)
+                y = small[np.arange(len(x)) + np.repeat(low[at:to] - (np.cumsum(count) - count), count)]
+                fits = (n[y] < n[x]) | ((n[y] == n[x]) & (id_[y] < id_[x]))
+                fits &= np.minimum(n[x] - place[x], n[y] - place[y]) >= least(n[x] + n[y])
+                a, b = id_[x[fits]], id_[y[fits]]
+                yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                at = to
+
+    return pairs
+
+
+def _similar(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """All similar pairs of ``members`` (``id``, ``component``) that lie in different components."""
+    sets = _sets(members.select(F.col("id").alias("_id")), docs)
+    shared = docs.sparkSession.sparkContext.broadcast(slot_rarity(sets.select("s"), _set_hashes))
+    rare = sets.select(F.col("_id").alias("id"), F.size("s").alias("n"), F.arrow_udf(_rarest(shared, percent), "array<bigint>")("s").alias("rare"))
+    postings = rare.join(members, "id").select("id", "component", "n", F.posexplode("rare").alias("place", "shingle"))
+    pairs = postings.select("shingle", "id", "component", "n", "place").repartition("shingle").mapInArrow(_crossing(percent), "a bigint, b bigint")
+    return _verified(saved(pairs.distinct()), sets, percent)
+
+
+def _uncompared(members: DataFrame, groups: DataFrame | None, done: int) -> DataFrame:
+    """``id, component`` of members behind the first ``done`` hubs of a bucket, where those hold several components."""
+    place = F.row_number().over(Window.partitionBy("band").orderBy("rank_by"))
+    rest = _labelled(members.filter(F.col("size") > done + 1), groups).withColumn("place", place).filter(F.col("place") > done)
+    several = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return rest.join(several, "band", "left_semi").select("id", "component").distinct()
+
+
 def _labelled(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
     """``rows`` with the component of their ``id``, which is the id itself while nothing links it."""
     if groups is None:
@@ -121,7 +201,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     one row afterwards. In every bucket the members with most neighbours are
     hubs, and only hub-member pairs are compared. While a round finds links,
     the next one takes twice as many new hubs in buckets that still hold
-    several components. A pair at exactly 85 % shares a bucket with a probability of 0.99995.
+    several components. When a round finds none, all members that are still
+    uncompared with another component are joined exactly. A pair at exactly 85 % shares a bucket with a probability of 0.99995.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("_id"), F.col(text_col).alias("_text"))
     fingerprint = F.arrow_udf(_fingerprint, "struct<n: bigint, key_1: bigint, key_2: bigint, bands: array<bigint>>")
@@ -150,14 +231,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
                                                 & (F.col("component") != F.col("component_a")))
                  .select("a", F.col("id").alias("b")).distinct())
         pairs = saved(pairs)
+        done, hubs = done + hubs, hubs * 2
         if pairs.isEmpty():
             break
-        found = saved(_verified(pairs, docs, percent))
+        wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct())
+        found = saved(_verified(pairs, _sets(wanted, docs), percent))
         if found.isEmpty():
             break
         links = links.unionByName(found)
         groups = components(links)
-        done, hubs = done + hubs, hubs * 2
+    rest = saved(_uncompared(members, groups, done))
+    if not rest.isEmpty():
+        groups = components(links.unionByName(_similar(rest, docs, percent)))
 
     named = _labelled(sets.withColumnRenamed("_id", "id"), groups).select(
         "key_1", "key_2", F.col("component").alias("component_id"))

@@ -34,6 +34,16 @@ def test_near_duplicates(spark):
     assert {tuple(r) for r in got} == {(i, len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_near_duplicates_within_a_family_of_similar_texts(spark):
+    """All texts share four fifths of their shingles; two share a little more and sit behind other hubs in every bucket."""
+    form = " ".join(f"form{i}" for i in range(170))
+    own = lambda i, a, b: " ".join(f"own0x{i}x{k}" for k in range(a, b))
+    rows = [(i, f"{form} {own(i, 0, 20)}") for i in range(600)]
+    rows[3] = (3, f"{form} {own(2, 0, 6)} {own(3, 6, 20)}")
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).filter("not kept").collect()
+    assert [(r["doc_id"], r["component_id"]) for r in got] == [(3, 2)]
+
+
 def test_components_of_a_path_and_of_nothing(spark):
     path = [(i, i + 1) for i in range(10, 60)] + [(5, 5), (1, 3), (3, 1), (None, 2)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(path, "a bigint, b bigint")).collect()}
