@@ -114,12 +114,14 @@ def shard_by_text(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Shards of near equal bytes that keep documents of equal text together, with a gapless ``slot`` in each.
 
     A document counts its UTF-8 bytes (a NULL text none) and 8 more. Slots follow ``doc_id``. NULL texts are linked with nothing.
+    Every row is a document of its own, also where ``doc_id`` is NULL or repeats.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = saved(docs.select(F.col("doc_id").cast("bigint").alias("id"), (F.octet_length(text) + F.lit(8).cast("bigint")).alias("size"),
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("id"), F.col("doc_id").cast("bigint").alias("doc_id"),
+                             (F.octet_length(text) + F.lit(8).cast("bigint")).alias("size"),
                              F.crc32(text).alias("text_crc32"), F.unhex(F.md5("text")).alias("key")))
     placed = assign_shards(rows.select("id", "size"), rows.select("id", "key"), shards)
-    named = placed.join(rows.select("id", "text_crc32"), "id")
-    ranked = rank_within_groups(named, ["shard"], [F.col("id")])
-    return ranked.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+    named = placed.join(rows.select("id", "doc_id", "text_crc32"), "id")
+    ranked = rank_within_groups(named, ["shard"], [F.col("doc_id"), F.col("id")])
+    return ranked.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          (F.col("rank") - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard"))

@@ -2,6 +2,8 @@
 
 import math
 import os
+import zlib
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -72,3 +74,13 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert len(got) == len(rows) and len(sizes) == 24 and max(sizes.values()) - min(sizes.values()) < 100
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sum(len(h) > 1 for h in homes.values()) <= 3
+
+
+def test_rows_with_repeated_and_null_ids_get_a_slot_each(spark):
+    rows = [(i, f"text {i}") for i in range(50)] + [(7, f"other {i}") for i in range(40)] + [(None, "none"), (None, "none"), (None, None)]
+    got = shard_by_text(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter((r["doc_id"], r["text_crc32"]) for r in got) == Counter((i, zlib.crc32((t or "").encode())) for i, t in rows)
+    slots = {}
+    for r in got:
+        slots.setdefault(r["shard"], []).append(r["slot"])
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
