@@ -102,7 +102,9 @@ def _describe(shared, least: int) -> Callable:
     return describe
 
 
-_POSTING = [("word", np.int32), ("doc", np.int64), ("bits", np.uint64), ("line", np.int32), ("n", np.int32),
+#: Where a line stands; the order of these columns is the order of lines.
+_PLACE = ["doc", "version", "line"]
+_POSTING = [("word", np.int32), ("doc", np.int64), ("version", np.int64), ("bits", np.uint64), ("line", np.int32), ("n", np.int32),
             ("place", np.int32), ("asks", np.int8)]
 
 
@@ -128,7 +130,7 @@ def _post(buckets: int) -> Callable:
             prefix = batch.column("prefix")
             size = prefix.value_lengths().to_numpy()
             owner = np.repeat(np.arange(len(size)), size)
-            columns = {name: batch.column(name).to_numpy(zero_copy_only=False)[owner] for name in ("doc", "line", "n", "bits", "asks")}
+            columns = {name: batch.column(name).to_numpy(zero_copy_only=False)[owner] for name in ("doc", "version", "line", "n", "bits", "asks")}
             columns |= {"word": prefix.flatten().to_numpy(), "place": np.arange(len(owner)) - (np.cumsum(size) - size)[owner]}
             bucket = (mix(columns["word"].astype(_U)) % _U(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
@@ -158,8 +160,8 @@ def _propose(first_only: bool) -> Callable:
         if not values:
             return
         columns = _read_postings(values)
-        order = np.lexsort((columns["line"], columns["doc"], columns["word"]))
-        word, doc, bits, line, n, place, asks = (columns[name][order] for name, _ in _POSTING)
+        order = np.lexsort((columns["line"], columns["version"], columns["doc"], columns["word"]))
+        word, doc, version, bits, line, n, place, asks = (columns[name][order] for name, _ in _POSTING)
         new = np.concatenate([[True], word[1:] != word[:-1]])
         start = np.maximum.accumulate(np.where(new, np.arange(len(word)), 0))
         later, step = np.flatnonzero(asks), 0
@@ -169,10 +171,13 @@ def _propose(first_only: bool) -> Callable:
             both = n[earlier] + n[later]
             common = (4 * both + 8) // 9  # the overlap that a similarity of 0.8 asks for
             rest = np.minimum(n[earlier] - place[earlier], n[later] - place[later])
-            fits = (rest >= common) & (np.bitwise_count(bits[earlier] ^ bits[later]) <= both - 2 * common)
+            # Two words of one line may share a hash; a line is no partner of its own.
+            other = (doc[earlier] != doc[later]) | (version[earlier] != version[later]) | (line[earlier] != line[later])
+            fits = other & (rest >= common) & (np.bitwise_count(bits[earlier] ^ bits[later]) <= both - 2 * common)
             if fits.any():
                 a, b = later[fits], earlier[fits]
-                yield pa.RecordBatch.from_pydict({"doc": doc[a], "line": line[a], "doc_2": doc[b], "line_2": line[b]})
+                yield pa.RecordBatch.from_pydict({"doc": doc[a], "version": version[a], "line": line[a],
+                                                       "doc_2": doc[b], "version_2": version[b], "line_2": line[b]})
             later, step = later[~fits] if first_only else later, step + 1
 
     return pairs
@@ -181,33 +186,35 @@ def _propose(first_only: bool) -> Callable:
 def _matches(distinct: DataFrame, docs: DataFrame, first_only: bool) -> tuple[DataFrame, DataFrame]:
     """Proposed pairs of lines, and those among them that are similar by their words themselves."""
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    postings = distinct.select("doc", "line", "n", "bits", "prefix", "asks").mapInArrow(_post(buckets), "bucket int, postings binary")
-    pairs = postings.repartition("bucket").mapInArrow(_propose(first_only), "doc bigint, line int, doc_2 bigint, line_2 int")
+    postings = distinct.select(*_PLACE, "n", "bits", "prefix", "asks").mapInArrow(_post(buckets), "bucket int, postings binary")
+    pairs = postings.repartition("bucket").mapInArrow(
+        _propose(first_only), "doc bigint, version bigint, line int, doc_2 bigint, version_2 bigint, line_2 int")
     pairs = saved(pairs.distinct())
-    wanted = saved(pairs.select(F.explode(F.array(F.struct("doc", "line"), F.struct(F.col("doc_2").alias("doc"), F.col("line_2").alias("line")))))
-                   .select("col.*").distinct())
-    of_doc = wanted.groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    earlier = F.struct(*[F.col(f"{c}_2").alias(c) for c in _PLACE])
+    wanted = saved(pairs.select(F.explode(F.array(F.struct(*_PLACE), earlier))).select("col.*").distinct())
+    of_doc = wanted.groupBy("doc", "version").agg(F.collect_set("line").alias("lines"))
     upper, lower = (bytes(range(a, a + 26)).decode() for a in (65, 97))
     # Each row carries one line, never the whole text, so that long texts cost no more than their length.
-    texts = docs.join(bounded_broadcast(of_doc), "doc").select(
-        "doc", "lines", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
+    texts = docs.join(bounded_broadcast(of_doc), ["doc", "version"]).select(
+        "doc", "version", "lines", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
     texts = texts.filter(F.array_contains("lines", F.col("line")))
     split = F.split(F.translate("content", upper, lower), "[\\x09-\\x0D ]+")
     words = F.transform(F.array_distinct(F.array_remove(split, "")), lambda w: F.xxhash64(w))
-    sets = saved(texts.select("doc", "line", words.alias("words")))
-    other = sets.select(F.col("doc").alias("doc_2"), F.col("line").alias("line_2"), F.col("words").alias("words_2"))
+    sets = saved(texts.select(*_PLACE, words.alias("words")))
+    other = sets.select(*[F.col(c).alias(f"{c}_2") for c in (*_PLACE, "words")])
     common = F.size(F.array_intersect("words", "words_2"))
     alike = 5 * common >= 4 * (F.size("words") + F.size("words_2") - common)
-    return pairs, saved(pairs.join(sets, ["doc", "line"]).join(other, ["doc_2", "line_2"]).filter(alike)
-                        .select("doc", "line").distinct())
+    return pairs, saved(pairs.join(sets, _PLACE).join(other, [f"{c}_2" for c in _PLACE]).filter(alike)
+                        .select(*_PLACE).distinct())
 
 
 def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """``doc, lines``: per document (``doc``, ``text``) the numbers of lines that match an earlier line anywhere.
+    """``doc, version, lines``: per document (``doc``, ``version``, ``text``) the numbers of lines that match an earlier line anywhere.
 
     Lines match when the sets of their words (runs without white space, A-Z
-    lower-cased) have a Jaccard similarity of 0.8 or more. Earlier means a smaller document id, or a smaller line number in the
-    same document. Lines of fewer than ``least`` words are left out. ``doc`` is unique.
+    lower-cased) have a Jaccard similarity of 0.8 or more. Earlier means a smaller document id, a smaller version of
+    it, or a smaller line number in the same text. Lines of fewer than ``least`` words are left out. ``doc`` and ``version``
+    are unique together.
 
     Equal sets are reduced to their first line. The others are joined over
     the rarest words of each set; length, position and parity filters leave
@@ -215,23 +222,22 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     earliest partner per word. Lines whose proposals fail are compared with all their partners.
     """
     shared = docs.sparkSession.sparkContext.broadcast(slot_rarity(docs.select("text"), _word_hashes))
-    lines = docs.select("doc", F.explode(F.arrow_udf(_describe(shared, least), f"array<{_LINE}>")("text")).alias("l"))
+    lines = docs.select("doc", "version", F.explode(F.arrow_udf(_describe(shared, least), f"array<{_LINE}>")("text")).alias("l"))
     # Columnar and compressed, the largest table here takes half the room of a checkpoint.
     table = run_folder(docs.sparkSession, "lines")
-    lines.select("doc", "l.*").write.option("compression", "zstd").parquet(table)
+    lines.select("doc", "version", "l.*").write.option("compression", "zstd").parquet(table)
     lines = docs.sparkSession.read.parquet(table)
     keys = ["key_1", "key_2"]
-    place = ["doc", "line"]
-    first = lines.groupBy(*keys).agg(F.min(F.struct(*place)).alias("first"), F.count(F.lit(1)).alias("copies"))
+    first = lines.groupBy(*keys).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count(F.lit(1)).alias("copies"))
     first = saved(first.filter("copies > 1").select(*keys, "first"))
-    copies = saved(lines.select(*place, *keys).join(bounded_broadcast(first), keys).filter(F.struct(*place) != F.col("first")).select(*place))
-    distinct = lines.join(bounded_broadcast(copies), place, "left_anti")
+    copies = saved(lines.select(*_PLACE, *keys).join(bounded_broadcast(first), keys).filter(F.struct(*_PLACE) != F.col("first")).select(*_PLACE))
+    distinct = lines.join(bounded_broadcast(copies), _PLACE, "left_anti")
     pairs, near = _matches(distinct.withColumn("asks", F.lit(True)), docs, True)
-    open_ = saved(pairs.select(*place).distinct().join(near, place, "left_anti"))
+    open_ = saved(pairs.select(*_PLACE).distinct().join(near, _PLACE, "left_anti"))
     if not open_.isEmpty():
-        asks = distinct.join(bounded_broadcast(open_.withColumn("open", F.lit(True))), place, "left")
+        asks = distinct.join(bounded_broadcast(open_.withColumn("open", F.lit(True))), _PLACE, "left")
         near = near.unionByName(_matches(asks.withColumn("asks", F.coalesce("open", F.lit(False))), docs, False)[1])
-    return copies.unionByName(near).groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    return copies.unionByName(near).groupBy("doc", "version").agg(F.collect_set("line").alias("lines"))
 
 
 def remove_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS, id_col: str = "doc_id", text_col: str = "text",
@@ -239,12 +245,24 @@ def remove_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS, id_col: str
     """Take lines out of the texts that match an earlier line of any document (see :func:`repeated_lines`).
 
     Adds the column ``removed`` (a new name) with their numbers, from 0, in order. All rows stay, with their other columns; a text
-    may end up empty. NULL texts stay NULL. Of rows that repeat an id only the one with the smallest text is read, and its
-    line numbers apply to all of them; rows with a NULL id stay as they are.
+    may end up empty. NULL texts stay NULL. Rows with equal id and text count as one document and lose the same lines;
+    different texts under one id are documents of their own. Rows with a NULL id stay as they are.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text")).filter("doc is not null")
-    found = saved(repeated_lines(texts, least)).select(F.col("doc").alias("_doc"), F.sort_array("lines").alias(removed))
-    out = docs.join(bounded_broadcast(found), F.col(id_col).cast("bigint") == F.col("_doc"), "left").drop("_doc")
+    columns = docs.columns
+    docs = docs.withColumn("_doc", F.col(id_col).cast("bigint")).withColumn("_version", F.lit(0).cast("bigint"))
+    several = saved(docs.filter("_doc is not null").groupBy("_doc").count().filter("count > 1").select("_doc", F.lit(True).alias("_several")))
+    repeats = not several.isEmpty()
+    if repeats:
+        docs = docs.join(bounded_broadcast(several), "_doc", "left").withColumn(
+            "_version", F.when(F.col("_several"), F.xxhash64(text_col)).otherwise(F.col("_version")))
+    read = lambda rows: rows.select(F.col("_doc").alias("doc"), F.col("_version").alias("version"), F.col(text_col).alias("text"))
+    texts = read(docs.filter("_doc is not null"))
+    if repeats:
+        again = read(docs.filter("_several")).groupBy("doc", "version").agg(F.min("text").alias("text"))
+        texts = read(docs.filter("_doc is not null and _several is null")).unionByName(saved(again))
+    found = saved(repeated_lines(texts, least)).select(
+        F.col("doc").alias("_doc"), F.col("version").alias("_version"), F.sort_array("lines").alias(removed))
+    out = docs.join(bounded_broadcast(found), ["_doc", "_version"], "left").select(*columns, removed)
     kept = F.filter(F.split(text_col, "\n", -1), lambda _, i: ~F.array_contains(removed, i))
     return (out.withColumn(text_col, F.when(F.col(removed).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
             .withColumn(removed, F.coalesce(removed, F.array().cast("array<int>"))))

@@ -67,6 +67,14 @@ def test_repeated_lines(spark):
     assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in got} == want
 
 
+def test_lines_of_rows_that_repeat_an_id(spark):
+    rows = [(1, "first line of one\nsecond line of one"), (1, "first line of one\nsecond line of one"),
+            (2, "a text under two\nwhich has two lines"), (2, "second line of one\nanother text under two"), (None, "first line of one")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"], r["removed_lines"]) for r in got) == [
+        (0, "first line of one", []), (1, rows[0][1], []), (1, rows[0][1], []), (2, rows[2][1], []), (2, "another text under two", [0])]
+
+
 def test_repeated_spans(spark):
     rows, seen, want = corpus(3), set(), {}
     for i, text, *_ in rows:
