@@ -13,8 +13,8 @@ from shotlake.llm.text_batches import PLAIN_WORDS, distinct_sorted, find_words,
 from shotlake.operators.joins import bounded_broadcast
 from shotlake.session import run_folder
 
-#: Shorter lines repeat by chance and stay.
-LEAST_WORDS = 3
+#: Lines with fewer words stay.
+LEAST_WORDS = 1
 SLOT_BITS, _BLOCK_BITS = 20, 14
 _LINE = "struct<line: int, n: int, key_1: bigint, key_2: bigint, bits: bigint, prefix: array<int>>"
 _ARROW_LINE = pa.struct([("line", pa.int32()), ("n", pa.int32()), ("key_1", pa.int64()), ("key_2", pa.int64()),
@@ -84,7 +84,8 @@ def _describe(shared, least: int) -> Callable:
                 n = np.diff(bounds)
                 take = np.flatnonzero((n >= 1) & (np.diff(words.first) >= least))
                 parity = np.bitwise_xor.reduceat(np.append(_U(1) << (mix(sets) & _U(63)), _U(0)), bounds[:-1]) if len(n) else n
-                size = n[take] - needed(n[take]) + 1
+                # Sets of up to three words match equal sets only, which their hashes find.
+                size = np.where(n[take] > 3, n[take] - needed(n[take]) + 1, 0)
                 ends = np.concatenate([[0], np.cumsum(size)])
                 at = np.arange(ends[-1]) + np.repeat(bounds[take] - ends[:-1], size)
                 # A word that occurs once in all texts leads to no other line.

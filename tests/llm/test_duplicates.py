@@ -57,7 +57,7 @@ def test_repeated_lines(spark):
         gone = []
         for k, line in enumerate((text or "").split("\n")):
             w = words(line)
-            if len(w) >= 3:
+            if w:
                 w = set(w)
                 if any(5 * len(w & x) >= 4 * len(w | x) for x in seen):
                     gone.append(k)
