@@ -26,7 +26,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the passages of several sentences that occur earlier in the corpus."""
+    """Documents without the passages that occur earlier in the corpus."""
     return span_dedup.remove_repeated_spans(_documents(spark, folder))
 
 

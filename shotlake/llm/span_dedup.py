@@ -1,4 +1,4 @@
-"""Passages of several sentences that repeat within or across documents."""
+"""Passages that repeat within or across documents, by whole sentences and by places that the words choose."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ from shotlake.operators.joins import bounded_broadcast
 #: A span has at least this many sentences and words; it ends with the first sentence that reaches both.
 LEAST_SENTENCES = 2
 LEAST_WORDS = 15
+#: Of so many consecutive words one is a place to cut. Passages of LEAST_WORDS and twice this many hold a whole span.
+WINDOW = 16
 _U = np.uint64
 _MARKS = np.isin(np.arange(256), list(b".!?"))
 _SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -24,38 +26,71 @@ _ARROW_RESULT = pa.struct([("text", pa.string()), ("n_sentences", pa.int32()), (
                            ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
 
 
-class _Sentences:
-    """Sentences with words: where they begin and end in the bytes, their first words, and each text's range of them."""
+def chosen_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The words with the smallest hash (the last of equals) of any ``WINDOW`` consecutive words of a text."""
+    if len(hashes) < WINDOW:
+        return np.zeros(0, np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)
+    start = np.arange(len(windows))
+    inside = start + WINDOW <= np.repeat(first[1:], np.diff(first))[:len(start)]
+    return np.unique((start + WINDOW - 1 - windows[:, ::-1].argmin(axis=1))[inside])
+
+
+class _Pieces:
+    """Sentences with words, cut further at chosen words, and the spans over them.
+
+    ``start`` and ``end`` are a piece's bytes, ``opens`` tells whether it begins a sentence, and ``texts`` is each text's range of
+    pieces. A span has the pieces from ``begin`` to before ``stop`` and the hash ``spans``; ``spans_at`` is each text's range of spans.
+    """
 
     def __init__(self, texts: pa.Array, least_sentences: int, least_words: int):
-        self.raw, self.bounds = text_bytes(texts)
+        raw, self.bounds = text_bytes(texts)
         bounds = self.bounds
-        after = np.append(self.raw[1:], np.uint8(32)) if len(self.raw) else self.raw
-        last = np.zeros(len(self.raw), bool)
+        after = np.append(raw[1:], np.uint8(32)) if len(raw) else raw
+        last = np.zeros(len(raw), bool)
         last[bounds[1:][np.diff(bounds) > 0] - 1] = True
-        ends = np.flatnonzero((_MARKS[self.raw] & (_SPACES[after] | last)) | (self.raw == 10))
+        ends = np.flatnonzero((_MARKS[raw] & (_SPACES[after] | last)) | (raw == 10))
         cuts, texts_at = segments(bounds, ends)
-        self.words = find_words(self.raw, cuts, ALNUM_WORDS)
-        full = np.flatnonzero(np.diff(self.words.first) > 0)
-        self.start, self.end = cuts[full], cuts[full + 1]
-        self.first = np.append(self.words.first[full], self.words.first[-1])
-        self.texts = np.searchsorted(full, texts_at)
-        # The sentence after each span, by the place where the span begins.
-        enough = np.searchsorted(self.first, self.first[:-1] + least_words)
-        self.stop = np.maximum(enough, np.arange(len(full)) + least_sentences)
-        self.whole = self.stop <= np.repeat(self.texts[1:], np.diff(self.texts))
-
-    def span_hashes(self) -> np.ndarray:
-        """A hash of the words of every span, as if each were alone."""
-        hashes = self.words.hashes()
-        n = len(hashes) + 1
-        steps = np.full(n, _STEP, _U)
-        steps[0] = 1
-        powers = np.multiply.accumulate(steps)
-        steps[1:] = pow(_STEP, -1, 1 << 64)
-        sums = np.concatenate([np.zeros(1, _U), np.cumsum(hashes * powers[:-1], dtype=_U)])
-        a, b = self.first[:-1][self.whole], self.first[self.stop[self.whole]]
-        return mix((sums[b] - sums[a]) * np.multiply.accumulate(steps)[a] + (b - a).astype(_U))
+        words = find_words(raw, cuts, ALNUM_WORDS)
+        hashes, of_text = words.hashes(), words.first[texts_at]
+        full = np.flatnonzero(np.diff(words.first) > 0)
+        sentences, chosen = words.first[full], chosen_words(hashes, of_text)
+
+        first = np.union1d(sentences, chosen).astype(np.int64)
+        self.texts = np.searchsorted(first, of_text)
+        self.opens = np.isin(first, sentences)
+        self.start = words.start[first]
+        self.start[self.opens] = cuts[full]
+        self.end = np.append(self.start[1:], 0)[:len(first)]
+        self.end[np.append(self.opens[1:], True)[:len(first)]] = cuts[full + 1]
+
+        kinds = [_spans(np.append(sentences, len(hashes)), of_text, least_sentences, least_words), _spans(chosen, of_text, 1, least_words)]
+        a, b = (np.concatenate(side) for side in zip(*kinds))
+        # Spans of both kinds may have the same words at the same place, and are no repeats of each other.
+        salt = np.repeat(np.array([0, 0x5BD1E995], _U), [len(k[0]) for k in kinds])
+        order = np.argsort(a, kind="stable")
+        a, b = a[order], b[order]
+        self.spans = _span_hashes(hashes, a, b, salt[order])
+        self.spans_at = np.searchsorted(a, of_text)
+        self.begin, self.stop = np.searchsorted(first, a), np.searchsorted(first, b)
+
+
+def _spans(places: np.ndarray, of_text: np.ndarray, least_places: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """From every place to the first one that is far enough behind it, as word numbers, where both are in one text."""
+    stop = np.maximum(np.searchsorted(places, places + least_words), np.arange(len(places)) + least_places)
+    a, b = places[stop < len(places)], places[stop[stop < len(places)]]
+    whole = b <= of_text[np.searchsorted(of_text, a, "right")]
+    return a[whole], b[whole]
+
+
+def _span_hashes(hashes: np.ndarray, a: np.ndarray, b: np.ndarray, salt: np.ndarray) -> np.ndarray:
+    """A hash of the words of every span, as if each were alone."""
+    steps = np.full(len(hashes) + 1, _STEP, _U)
+    steps[0] = 1
+    powers = np.multiply.accumulate(steps)
+    steps[1:] = pow(_STEP, -1, 1 << 64)
+    sums = np.concatenate([np.zeros(1, _U), np.cumsum(hashes * powers[:-1], dtype=_U)])
+    return mix(((sums[b] - sums[a]) * np.multiply.accumulate(steps)[a] + (b - a).astype(_U)) ^ salt)
 
 
 def _hash_spans(sentences: int, words: int) -> Callable:
@@ -63,10 +98,8 @@ def _hash_spans(sentences: int, words: int) -> Callable:
         for texts in batches:
             parts = []
             for part in slices(texts):
-                found = _Sentences(part, sentences, words)
-                hashes = np.zeros(len(found.stop), np.int64)
-                hashes[found.whole] = found.span_hashes().view(np.int64)
-                parts.append(pa.ListArray.from_arrays(pa.array(found.texts, pa.int32()), pa.array(hashes, mask=~found.whole)))
+                found = _Pieces(part, sentences, words)
+                parts.append(pa.ListArray.from_arrays(pa.array(found.spans_at, pa.int32()), pa.array(found.spans.view(np.int64))))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
     return hash_all
@@ -77,17 +110,18 @@ def _cut_spans(sentences: int, words: int) -> Callable:
         for texts, repeated in batches:
             rows, at = [], 0
             for part in slices(texts):
-                found = _Sentences(part, sentences, words)
+                found = _Pieces(part, sentences, words)
                 for i, spans in enumerate(repeated.slice(at, len(part)).to_pylist()):
                     a, b = found.texts[i], found.texts[i + 1]
-                    row = {"text": texts[at + i].as_py(), "n_sentences": b - a, "n_removed": 0, "spans": []}
+                    opens = np.flatnonzero(found.opens[a:b])
+                    row = {"text": texts[at + i].as_py(), "n_sentences": len(opens), "n_removed": 0, "spans": []}
                     if spans:
-                        gone = np.zeros(b - a + 1, np.int64)
-                        np.add.at(gone, np.array(spans), 1)
-                        np.add.at(gone, found.stop[a + np.array(spans)] - a, -1)
+                        gone, spans = np.zeros(b - a + 1, np.int64), found.spans_at[i] + np.array(spans)
+                        np.add.at(gone, found.begin[spans] - a, 1)
+                        np.add.at(gone, found.stop[spans] - a, -1)
                         gone = np.cumsum(gone[:-1]) > 0
-                        row |= {"n_removed": int(gone.sum())} | _without(row["text"].encode(), found.start[a:b] - found.bounds[i],
-                                                                            found.end[a:b] - found.bounds[i], gone)
+                        row |= {"n_removed": int(np.logical_and.reduceat(gone, opens).sum())} | _without(
+                            row["text"].encode(), found.start[a:b] - found.bounds[i], found.end[a:b] - found.bounds[i], gone)
                     rows.append(row)
                 at += len(part)
             yield pa.array(rows, _ARROW_RESULT)
@@ -96,7 +130,7 @@ def _cut_spans(sentences: int, words: int) -> Callable:
 
 
 def _without(text: bytes, start: np.ndarray, end: np.ndarray, gone: np.ndarray) -> dict:
-    """The text without the marked sentences, and where the removed passages were, in characters."""
+    """The text without the marked pieces, and where the removed passages were, in characters."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(np.int8), [0]])))
     kept, spans, at, chars = [], [], 0, 0
     for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
@@ -109,15 +143,16 @@ def _without(text: bytes, start: np.ndarray, end: np.ndarray, gone: np.ndarray)
 
 def remove_repeated_spans(docs: DataFrame, sentences: int = LEAST_SENTENCES, words: int = LEAST_WORDS,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Take sentences out of the texts that belong to a repeated span, except where the span occurs first.
+    """Take out of the texts what belongs to a repeated span, except where the span occurs first.
 
     A span begins at every sentence and runs over the fewest sentences that
-    are at least ``sentences`` and hold ``words`` words. A sentence ends at a line end, or at ``.``, ``!`` or ``?`` before white
+    are at least ``sentences`` and hold ``words`` words. Others begin and end, as many words apart, at places that the words alone
+    choose, so that passages repeat wherever they lie in their sentences and however they are punctuated. A sentence ends at a line end, or at ``.``, ``!`` or ``?`` before white
     space. Spans are equal when their words (letters and digits, A-Z lower-cased) are. The first occurrence has the smallest
     document id, and in a document the first place.
 
     Returns one row per input row: the id, the remaining text, ``n_sentences`` before,
-    ``n_removed``, and the removed ``spans`` in characters of the original. NULL texts stay NULL, and texts without a whole span
+    ``n_removed`` (those that are gone as a whole), and the removed ``spans`` in characters of the original. NULL texts stay NULL, and texts without a whole span
     stay as they are. Rows with equal id and text count as one document; rows with a NULL id stay as they are. Other
     columns are ignored.
 
@@ -126,7 +161,7 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = LEAST_SENTENCES, wor
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
     hashes = F.arrow_udf(_hash_spans(sentences, words), "array<bigint>")
     spans = saved(rows.filter("doc is not null").select("doc", F.xxhash64("text").alias("version"), hashes("text").alias("h")))
-    each = spans.select("doc", "version", F.posexplode("h").alias("place", "hash")).filter("hash is not null")
+    each = spans.select("doc", "version", F.posexplode("h").alias("place", "hash"))
     here = F.struct("doc", "version", "place")
     repeated = saved(each.groupBy("hash").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
                      .select("hash", "first"))

@@ -3,11 +3,14 @@
 import re
 from itertools import combinations
 
+import numpy as np
+
 from shotlake.llm.components import components
 from shotlake.llm.line_dedup import remove_repeated_lines
 from shotlake.llm.near_dedup import near_duplicates
 from shotlake.llm.span_dedup import remove_repeated_spans
-from tests.llm.brute import ALNUM, SCHEMA, corpus, words
+from shotlake.llm.text_batches import ALNUM_WORDS, find_words
+from tests.llm.brute import ALNUM, LOWER, SCHEMA, corpus, words
 
 
 def groups_of(nodes, links):
@@ -81,26 +84,49 @@ def test_repeated_spans(spark):
         sentences = [(m.start(), m.end(), words(m.group(), ALNUM)) for m in
                      re.finditer(r"(?:[^.!?\n]|[.!?](?![\x20\x09-\x0D]|\Z))*(?:[.!?]|\n|\Z)", text or "")]
         sentences = [s for s in sentences if s[2]]
-        gone = set()
+        all_words = list(ALNUM.finditer((text or "").translate(LOWER)))
+        raw = np.frombuffer((text or "").encode(), np.uint8)
+        hashes = find_words(raw, np.array([0, len(raw)]), ALNUM_WORDS).hashes().tolist()
+        chosen = sorted({min(range(k, k + 16), key=lambda w: (hashes[w], -w)) for k in range(len(hashes) - 15)})
+        opens = [sum(len(s[2]) for s in sentences[:k]) for k in range(len(sentences) + 1)]
+        spans = []
         for a in range(len(sentences)):
             b, n = a, 0
             while b < len(sentences) and (b - a < 2 or n < 15):
                 n, b = n + len(sentences[b][2]), b + 1
             if b - a >= 2 and n >= 15:
-                key = tuple(w for s in sentences[a:b] for w in s[2])
-                gone |= set(range(a, b)) if key in seen else set()
-                seen.add(key)
-        left = "" if text is not None else None
-        at = 0
+                spans.append(("sentences", opens[a], opens[b]))
+        for a in chosen:
+            spans += [("words", a, b) for b in chosen if b >= a + 15][:1]
+        gone = set()
+        for kind, a, b in spans:
+            key = (kind, *(w.group() for w in all_words[a:b]))
+            gone |= set(range(a, b)) if key in seen else set()
+            seen.add(key)
+        left, at = "" if text is not None else None, 0
         for k in sorted(gone):
             if k - 1 not in gone:
-                left += text[at:sentences[k][0]]
-            at = sentences[k][1]
-        want[i] = (None if text is None else left + text[at:], len(sentences), len(gone))
+                left += text[at:sentences[opens.index(k)][0] if k in opens else all_words[k].start()]
+            at = sentences[opens.index(k + 1) - 1][1] if k + 1 in opens else all_words[k + 1].start()
+        whole = sum(set(range(a, b)) <= gone for a, b in zip(opens, opens[1:]))
+        want[i] = (None if text is None else left + text[at:], len(sentences), whole)
     got = remove_repeated_spans(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r["doc_id"]: (r["text"], r["n_sentences"], r["n_removed"]) for r in got} == want
 
 
+def test_passages_inside_long_sentences(spark):
+    """A passage of 50 words loses a part wherever it begins in a sentence and however it is punctuated."""
+    passage = [f"word{k}" for k in range(50)]
+    around = lambda i, n: " ".join(f"other{i}x{k}" for k in range(n))
+    rows = [(0, f"{around(0, 9)} {' '.join(passage)} {around(1, 30)}.")]
+    rows += [(i, f"{around(2 * i, 3 * i)} {' '.join(passage[:7 * i])}. {', '.join(passage[7 * i:])} {around(2 * i + 1, 20)}.") for i in range(1, 7)]
+    got = remove_repeated_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    left = {r["doc_id"]: words(r["text"], ALNUM) for r in got}
+    assert left[0] == words(rows[0][1], ALNUM)
+    for i, text in rows[1:]:
+        assert len(set(left[i]) & set(passage)) <= 35 and set(words(text, ALNUM)) - set(left[i]) <= set(passage)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).count() == remove_repeated_lines(none).count() == remove_repeated_spans(none).count() == 0
