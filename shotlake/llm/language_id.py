@@ -124,18 +124,18 @@ def build_model(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
 
 
 def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
-    """Learn from ``lang`` and whole ``text`` values of at most about ``texts`` rows per language.
+    """Learn from ``lang`` and whole ``text`` values of at most about ``texts`` different texts per language.
 
-    Rows with a NULL text or language teach nothing. The rows are those with the
-    smallest hashes; a language with fewer rows gives all. Counting runs in
+    Rows with a NULL text or language teach nothing, and copies teach once. The texts are those with the
+    smallest hashes; a language with fewer texts gives all. Counting runs in
     the executors; what returns is bounded by the number of contexts.
     """
     rows = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r.lang: r["count"] for r in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     share = F.lit(1.0)
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, texts / n).otherwise(share)
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
     found = chosen.mapInArrow(_count, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     table = found.toArrow()
     lang = table.column("lang")

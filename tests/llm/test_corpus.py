@@ -27,6 +27,11 @@ def test_texts_without_letters_or_without_a_model_are_undetermined(spark):
     assert langs(learn_languages(docs.limit(0))) == ["und"] * 4
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    rows = [("copied text", "a")] * 2000 + [(f"text {i}", "a") for i in range(5)] + [("word", "b")]
+    assert learn_languages(spark.createDataFrame(rows, "text string, lang string"), texts=10).languages == ["a", "b"]
+
+
 def test_benchmark_passages(spark):
     rows = corpus(4)
     items = [(0, " ".join(words(rows[3][1])[2:17])), (1, "one TWO!"), (2, None), (3, "..."), (4, rows[7][1])]
