@@ -21,8 +21,14 @@ BATCH_ROWS = 1000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language; documents without ``lang`` get the predicted one."""
-    found = language_id.identify_language(docs, language_id.learn_languages(docs), into="_found")
+    """Drop documents without a recognisable language; documents without ``lang`` get the predicted one.
+
+    Where no document teaches a language, all texts with a letter stay, without ``lang``.
+    """
+    model = language_id.learn_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_language(docs, model, into="_found")
     found = found.filter(F.col("_found.lang") != language_id.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from shotlake.llm.decontamination import benchmark_hits
 from shotlake.llm.language_id import held_out_languages, identify_language, learn_languages
 from shotlake.llm.sharding import shard_by_text
@@ -32,6 +33,11 @@ def test_copies_do_not_crowd_out_a_language(spark):
     assert learn_languages(spark.createDataFrame(rows, "text string, lang string"), texts=10).languages == ["a", "b"]
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None), (3, "12 !?", None), (4, "é", None)], "doc_id int, text string, lang string")
+    assert sorted(tuple(r) for r in known_language(spark, docs, "").collect()) == [(1, "some text", None), (4, "é", None)]
+
+
 def test_benchmark_passages(spark):
     rows = corpus(4)
     items = [(0, " ".join(words(rows[3][1])[2:17])), (1, "one TWO!"), (2, None), (3, "..."), (4, rows[7][1])]
