@@ -37,15 +37,17 @@ def read_landed_files(spark: SparkSession, path: str, requested_kind: str = "reg
     return landed_file_columns(spark.read.text(path, wholetext=True), requested_kind)
 
 
-def parsed_payload(payload: str = "payload") -> Column:
-    """The payload as a variant, or NULL unless its whole text is one JSON value.
+def with_document(payloads: DataFrame) -> DataFrame:
+    """Add ``doc``: the payload as a variant, or NULL unless its whole text is one JSON value.
 
     The JSON parser stops after a first value. So the text is parsed as the
     first of two list elements: anything after it breaks the list or makes it longer.
+    The parsed list is a column of its own, so the plan names the parse once.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(f',"{_END}"]')))
+    both = F.col("_both")
     whole = (F.size(F.try_variant_get(both, "$", "array<variant>")) == 2) & (F.try_variant_get(both, "$[1]", "string") == _END)
-    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+    parsed = payloads.withColumn("_both", F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(f',"{_END}"]'))))
+    return parsed.withColumn("doc", F.when(whole, F.try_variant_get(both, "$[0]", "variant"))).drop("_both")
 
 
 def is_accepted(doc: Column) -> Column:
@@ -59,7 +61,7 @@ def is_accepted(doc: Column) -> Column:
 
 def with_acceptance(payloads: DataFrame) -> DataFrame:
     """Add ``accepted``: the payload is a JSON object with at least one key."""
-    return payloads.withColumn("accepted", is_accepted(parsed_payload()))
+    return with_document(payloads).withColumn("accepted", is_accepted(F.col("doc"))).drop("doc")
 
 
 def read_reports(payloads: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def read_reports(payloads: DataFrame) -> DataFrame:
     id_v = F.try_variant_get(doc, "$.Id", "variant")
     id_text = F.when(F.schema_of_variant(id_v) == F.lit("STRING"), F.try_variant_get(id_v, "$", "string"))
     groups = F.try_variant_get(doc, "$.StrokeGroups", "array<variant>")
-    parsed = payloads.select("landed_file", "report_id", parsed_payload().alias("doc"))
+    parsed = with_document(payloads.select("landed_file", "report_id", "payload"))
     return parsed.select(
         "landed_file",
         F.when(F.length(id_text) > 0, id_text).otherwise(F.col("report_id")).alias("report_key"),
@@ -100,7 +102,7 @@ def current_documents(payloads: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("report_id").orderBy(F.col("accepted").desc(), F.col("landed_at").desc(),
                                                 F.col("landed_file").desc())
-    parsed = payloads.select(*PAYLOAD_COLUMNS, parsed_payload().alias("doc"))
+    parsed = with_document(payloads.select(*PAYLOAD_COLUMNS))
     ranked = parsed.withColumn("accepted", is_accepted(F.col("doc"))).withColumn("_rn", F.row_number().over(w))
     return ranked.filter((F.col("_rn") == 1) & F.col("accepted")).select(*PAYLOAD_COLUMNS, "doc")
 
