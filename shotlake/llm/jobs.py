@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shotlake.llm import (decontamination, language_id, line_dedup, near_dedup, packing, sharding, span_dedup,
-                          token_counts, token_files, vector_search)
+from shotlake.llm import (decontamination, language_id, line_dedup, near_dedup, packing, quality_rules, sharding,
+                          span_dedup, token_counts, token_files, vector_search)
 from shotlake.session import run_folder
 
 
@@ -71,3 +71,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats passages of the benchmark."""
     return decontamination.contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document, and whether a base rule and rules learned from labels keep it."""
+    return quality_rules.judge_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
