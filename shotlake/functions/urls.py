@@ -66,14 +66,14 @@ def token_destination(url) -> Column:
 
     The ``p`` parameter is URL-safe base64 (padding optional) of a JSON
     object whose own ``p`` field is JSON text holding the destination
-    ``url``.
+    ``url``. A token with any other character, such as ``+`` or ``/``, does not decode.
     """
     token = F.regexp_extract(_col(url), r"[?&]p=([^&#]*)", 1)
     std = F.translate(token, "-_", "+/")
     padded = F.rpad(std, (F.ceil(F.length(std) / 4) * 4).cast("int"), "=")
     text = F.try_to_binary(padded, F.lit("base64")).cast("string")
     dest = F.get_json_object(F.get_json_object(text, "$.p"), "$.url")
-    return F.when(F.length(token) > 0, dest)
+    return F.when(token.rlike("^[A-Za-z0-9_-]+={0,2}$"), dest)
 
 
 def group_ids(url) -> Column:

@@ -13,8 +13,18 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from shotlake.functions.metrics import (
     MPH_PER_MPS, club_category, metric, mph, parse_date, parse_local_time,
 )
-from shotlake.operators.quantiles import box_stats, unpivot_metrics
+from shotlake.operators.joins import bounded_broadcast
+from shotlake.operators.quantiles import box_stats, exact_quantiles, unpivot_metrics
 from shotlake.operators.ranking import row_index
+from shotlake.session import work_root
+
+
+# The metrics that the analyses below read; a merge for one of them can leave out the others.
+SUMMARY_KEYS = ["AttackAngle", "ClubPath", "ClubSpeed", "FaceAngle", "LaunchAngle", "SpinRate"]
+METRIC_STATS_KEYS = ["BallSpeed", "ClubSpeed", "LaunchAngle", "SpinRate", "Carry", "Total"]
+PERFORMANCE_KEYS = ["BallSpeed", "ClubSpeed", "SmashFactor", "Carry", "Total", "LaunchAngle", "SpinRate"]
+DISPERSION_KEYS = ["CarrySide", "ClubPath", "FaceAngle"]
+BOX_KEYS = ["BallSpeed", "Carry", "LaunchAngle", "SpinRate"]
 
 
 def m(key: str) -> Column:
@@ -84,9 +94,6 @@ def club_summary(shots: DataFrame, club_name: str | None = None, by: list[str] |
                       "face_angle", "launch_angle", "spin_rate")
 
 
-METRIC_STATS_KEYS = ["BallSpeed", "ClubSpeed", "LaunchAngle", "SpinRate", "Carry", "Total"]
-
-
 def club_metric_stats(shots: DataFrame) -> DataFrame:
     """Per club: mean, sample deviation, minimum and maximum of six metrics."""
     df, keys = _by_club(shots)
@@ -177,6 +184,54 @@ def club_box_stats(shots: DataFrame, approximate: bool = False, accuracy: int =
     return box_stats(long, keys + ["metric"], "value", approximate=approximate, accuracy=accuracy)
 
 
+def club_outlier_shots(shots: DataFrame) -> DataFrame:
+    """Every value beyond the fences of its club's box plot, with the shot it belongs to.
+
+    Fences lie 1.5 times the interquartile range beyond the quartiles; a
+    value on a fence is no outlier. There are as many rows per club and metric as the box
+    statistics count outliers. A shot can appear once per metric.
+    """
+    df, keys = _by_club(shots)
+    places = ["report_id", "group_pos", "stroke_pos", "stroke_id"]
+    work_root(shots.sparkSession)
+    values = unpivot_metrics(df, keys + places, {name: f() for name, f in BOX_METRICS.items()}).checkpoint(eager=True)
+    iqr = F.col("q1") - F.col("q0")
+    # One row per club and metric, which meets the values where they are read.
+    fences = bounded_broadcast(exact_quantiles(values, ["club", "metric"], "value", [0.25, 0.75]).select(
+        "club", "metric", (F.col("q0") - 1.5 * iqr).alias("low_fence"), (F.col("q1") + 1.5 * iqr).alias("high_fence")))
+    out = values.join(fences, ["club", "metric"]).filter("value < low_fence or value > high_fence")
+    return out.select("club", "metric", *places, "value", "low_fence", "high_fence")
+
+
+def player_progress(shots: DataFrame) -> DataFrame:
+    """Per player, club and session day: shots, mean carry and club speed, and the change since the player's previous day.
+
+    Shots without a player, club or readable date take no part. Shots are
+    first reduced to one row per day inside each task, so a player with a large share of all shots stays small in the comparison.
+    """
+    daily = _by_club(shots.withColumn("day", parse_date("group_date")), ["player_name", "day"])[0].groupBy("player_name", "club", "day").agg(
+        F.count(F.lit(1)).alias("shots"), F.avg(m("Carry")).alias("carry"), F.avg(mph(m("ClubSpeed"))).alias("club_speed_mph"))
+    before = Window.partitionBy("player_name", "club").orderBy("day")
+    return daily.select("player_name", "club", "day", "shots", "carry", "club_speed_mph", F.lag("day").over(before).alias("previous_day"),
+                        (F.col("carry") - F.lag("carry").over(before)).alias("carry_change"),
+                        (F.col("club_speed_mph") - F.lag("club_speed_mph").over(before)).alias("club_speed_change"))
+
+
+def club_gaps(shots: DataFrame) -> DataFrame:
+    """Each player's clubs from longest to shortest mean carry, with the next club and the gap to it.
+
+    Clubs are told apart by their name in lower case without white space.
+    Shots without a player, club or carry take no part. Equal carries are ordered by club; the last club has no next one.
+    """
+    club = F.regexp_replace(F.lower(club_column(shots)), r"(?U)\s+", "")
+    carried = shots.select("player_name", club.alias("club"), m("Carry").alias("carry")).dropna().filter("club <> ''")
+    clubs = carried.groupBy("player_name", "club").agg(F.count(F.lit(1)).alias("shots"), F.avg("carry").alias("carry"))
+    # A player has few clubs, however many shots.
+    order = Window.partitionBy("player_name").orderBy(F.desc("carry"), "club")
+    return clubs.select("player_name", "club", "shots", "carry", F.row_number().over(order).cast("bigint").alias("position"),
+                        F.lead("club").over(order).alias("next_club"), (F.col("carry") - F.lead("carry").over(order)).alias("gap"))
+
+
 def trend_days(shots: DataFrame) -> DataFrame:
     """Each shot's calendar day as written in its stroke time, with the day's 0-based index.
 
@@ -206,13 +261,6 @@ def club_trends(shots: DataFrame) -> DataFrame:
                      mph(m("ClubSpeed")).alias("club_speed_mph"), m("SmashFactor").alias("smash_factor"))
 
 
-def times_all_parse(shots: DataFrame) -> Column:
-    """A one-value column expression: true when every non-NULL stroke time parses."""
-    bad = shots.select(F.count_if(F.col("stroke_time").isNotNull()
-                                  & parse_local_time("stroke_time").isNull())).scalar()
-    return bad == F.lit(0)
-
-
 SEQUENCE_ORDER = ["stroke_time", "stroke_id", "report_id", "group_pos", "stroke_pos"]
 
 
@@ -240,6 +288,9 @@ def report_lines(shots: DataFrame) -> DataFrame:
     and mean club path and face angle. One decimal, except smash factor (two)
     and spin (none). Speeds are m/s as stored.
     """
+    # The merged shots are read three times; what the report needs of them is saved once.
+    work_root(shots.sparkSession)
+    shots = shots.select("group_date", club_column(shots), "measurement").checkpoint(eager=True)
     ov = dataset_overview(shots)
     overview = ov.select(F.lit("overview").alias("section"), F.lit(None).cast("string").alias("club"),
                          F.posexplode(F.array(

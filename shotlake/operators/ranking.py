@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from shotlake.operators.joins import spread_join
 from shotlake.session import work_root
 
 _LOCAL_BITS = 33
@@ -66,9 +67,8 @@ def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key (NULL an ordinary value) occurs more than once.
 
     Key counts are combined inside each task before the shuffle, so a hot
-    key costs one row per task; the semi-join keeps the rows.
+    key costs one row per task there; the semi-join that keeps the rows deals those of a hot key to many tasks.
     """
-    dup = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-           .select(*[F.col(k).alias(f"_d_{k}") for k in keys]))
-    cond = [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in keys]
-    return df.join(dup, cond, "left_semi")
+    work_root(df.sparkSession)
+    dup = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).checkpoint(eager=True)
+    return spread_join(df, dup, keys, "_n", "left_semi")

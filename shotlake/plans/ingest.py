@@ -44,7 +44,7 @@ from shotlake.operators import ledger as lg
 from shotlake.operators.joins import bounded_broadcast
 from shotlake.session import run_folder
 from shotlake.sources import reports as rep
-from shotlake.sources.tables import published_paths, read_latest, read_table, write_version
+from shotlake.sources.tables import export_csv, published_paths, read_latest, read_table, write_version
 
 VERSION = "_import_version"
 REGULAR_GROUP_KEY = ["date", "club", "player_name"]
@@ -176,6 +176,39 @@ class ImportStore:
         rows = self._current_tagged(table, as_of)
         return None if rows is None else rows.drop(VERSION)
 
+    def lifetimes(self, table: str) -> DataFrame | None:
+        """Every row that a per-report table has held, with the batches between which it did.
+
+        ``_from`` is the batch that wrote the row and ``_until`` the first
+        later batch that touched its report, NULL while the row is current.
+        After a compaction, rows replaced before it are left out.
+        """
+        rows, touched = self.segments(table), self.segments("report_versions")
+        if rows is None:
+            return None
+        rows = rows.withColumnRenamed(VERSION, "_from")
+        if touched is None:
+            return rows.withColumn("_until", F.lit(None).cast("bigint"))
+        # Rows from before the first batch belong to batch 0.
+        first = touched.select("report_id").distinct().withColumn(VERSION, F.lit(0).cast("bigint"))
+        after = F.lead(VERSION).over(Window.partitionBy("report_id").orderBy(VERSION))
+        spans = touched.select("report_id", VERSION).unionByName(first).distinct()
+        spans = spans.select("report_id", F.col(VERSION).alias("_from"), after.alias("_until")).filter("_until is not null")
+        return rows.join(bounded_broadcast(spans), ["report_id", "_from"], "left")
+
+    def merged_shots_by_batch(self, first: int, last: int) -> DataFrame | None:
+        """The merged regular shots as they stood after each batch from ``first`` to ``last``, with ``batch``.
+
+        All states come from one reading of the stored rows: each row takes
+        part in the merges of the batches that it lived through.
+        """
+        rows = self.lifetimes("shot_rows")
+        if rows is None:
+            return None
+        start, end = F.greatest("_from", F.lit(first)), F.least(F.col("_until") - 1, F.lit(last))
+        lived = rows.filter(start <= end).withColumn("batch", F.explode(F.sequence(start, end).cast("array<bigint>")))
+        return dedup.merge_shots(lived.drop("_from", "_until"), within=["batch"])
+
     def compact(self, version: int) -> None:
         """Write each table's state after batch ``version`` as one compacted base.
 
@@ -270,6 +303,17 @@ class ImportStore:
             written = dict(zip(MERGES, pool.map(publish, MERGES)))
         return {name: df for name, df in written.items() if df is not None}
 
+    def export_merged(self, path: str) -> list[str]:
+        """Export the newest published copy of each merged table as CSV under the new folder ``path``; returns their names.
+
+        Every file has a header, and every metric a column of its own.
+        """
+        published = {name: self.read_published(name) for name in MERGES}
+        names = [name for name, df in published.items() if df is not None]
+        for name in names:
+            export_csv(published[name], f"{path}/{name}")
+        return names
+
     def read_published(self, name: str) -> DataFrame | None:
         """The newest published copy of merged table ``name``, or None before any publish."""
         return read_latest(self.spark, self.path(f"published/{name}"))
@@ -397,6 +441,23 @@ def _outcomes(ledger: DataFrame, docs: DataFrame, redirects: DataFrame | None, n
     return lg.import_outcomes(resolved, classified).select("url", "status", F.lit(now).alias("at"))
 
 
+def import_periods(store: ImportStore, payloads: DataFrame, ends: list[datetime], compact_after: int | None = None,
+                   earlier_shot_rows: DataFrame | None = None) -> int:
+    """Import landings period by period, one batch each: up to every time in ``ends``, then the rest.
+
+    A period starts where the one before it ends; without landings its
+    batch changes nothing. The store is compacted after batch ``compact_after``. Returns the last batch's number.
+    """
+    bounds = [None, *ends, None]
+    for version, (start, end) in enumerate(zip(bounds, bounds[1:]), start=1):
+        landed = payloads if start is None else payloads.filter(F.col("landed_at") >= F.lit(start))
+        landed = landed if end is None else landed.filter(F.col("landed_at") < F.lit(end))
+        import_batch(store, landed, version, earlier_shot_rows=earlier_shot_rows)
+        if version == compact_after:
+            store.compact(version)
+    return version
+
+
 def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Batch import of every landed document over the earlier shot rows; returns the merged shots.
 

@@ -228,24 +228,29 @@ def replace_report_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_rows(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Earlier rows of reports without a current regular document, plus the documents' strokes.
+def replace_rows(rows: DataFrame, docs: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """Earlier rows of reports without a document in ``replacing``, plus the strokes of the regular ``docs``.
 
-    The ids of the current regular documents (one row per report) are
+    By default regular documents replace. Their ids (one row per report) are
     checkpointed to the shared folder, then broadcast when their bounded
     count allows, so the earlier rows are filtered where they are read and
     a report holding many rows never lands in one task of a shuffle join.
     """
     work_root(rows.sparkSession)
-    ids = fl.regular_documents(docs).select("report_id").checkpoint(eager=True)
+    replacing = fl.regular_documents(docs) if replacing is None else replacing
+    ids = replacing.select("report_id").checkpoint(eager=True)
     kept = rows.join(bounded_broadcast(ids), "report_id", "left_anti")
     return union_by_name([kept, fl.flatten_shots(docs)])
 
 
 def union_evolving(spark: SparkSession, folder: str) -> DataFrame:
-    """Earlier shot rows and the landed documents' strokes stacked by column name."""
+    """Earlier shot rows and the landed documents' strokes stacked by column name.
+
+    A current document of either kind replaces all earlier rows of its report.
+    """
     rows = read_table(spark, folder, "shot_rows")
-    return replace_rows(rows, current(spark, folder))
+    docs = current(spark, folder)
+    return replace_rows(rows, docs, replacing=docs)
 
 
 # Landings parsed as JSON objects with at least one key; report key from the document's Id.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shotlake.operators import clubs, dedup
+from shotlake.operators import clubs, dedup, overlap
 from shotlake.operators.distributions import histogram, kernel_density
 from shotlake.operators.widen import widen_metrics as widen
 from shotlake.session import run_folder
@@ -21,9 +21,9 @@ def shot_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "shot_rows")
 
 
-def merged(spark: SparkSession, folder: str) -> DataFrame:
-    """The shot rows merged to one row per stroke id (see ``dedup_shots``)."""
-    return dedup.merge_shots(shot_rows(spark, folder))
+def merged(spark: SparkSession, folder: str, metrics: list[str] | None = None) -> DataFrame:
+    """The shot rows merged to one row per stroke id (see ``dedup_shots``), with only the named metrics if given."""
+    return dedup.merge_shots(shot_rows(spark, folder), metrics=metrics)
 
 
 def dedup_shots(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,41 +56,41 @@ def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def club_analysis(spark: SparkSession, folder: str, club_name: str = "") -> DataFrame:
     """Per-club averages of the merged shots, optionally for one club."""
-    return clubs.club_summary(merged(spark, folder), club_name)
+    return clubs.club_summary(merged(spark, folder, clubs.SUMMARY_KEYS), club_name)
 
 
 def club_metric_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per club: mean, sample deviation, minimum and maximum of six shot metrics."""
-    return clubs.club_metric_stats(merged(spark, folder))
+    return clubs.club_metric_stats(merged(spark, folder, clubs.METRIC_STATS_KEYS))
 
 
 def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Total merged shots and the range of session dates."""
-    return clubs.dataset_overview(merged(spark, folder))
+    return clubs.dataset_overview(merged(spark, folder, []))
 
 
 def club_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per club: shot count and mean speeds, smash factor, carry, total, launch and spin."""
-    return clubs.club_performance(merged(spark, folder))
+    return clubs.club_performance(merged(spark, folder, clubs.PERFORMANCE_KEYS))
 
 
 def club_dispersion(spark: SparkSession, folder: str) -> DataFrame:
     """Per club: mean and sample deviation of carry side, mean club path and face angle."""
-    return clubs.club_dispersion(merged(spark, folder))
+    return clubs.club_dispersion(merged(spark, folder, clubs.DISPERSION_KEYS))
 
 
 def club_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Exact box statistics per club for ball speed in mph, carry, launch angle and spin rate."""
-    return clubs.club_box_stats(merged(spark, folder))
+    return clubs.club_box_stats(merged(spark, folder, clubs.BOX_KEYS))
 
 
 def club_box_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics from quantile sketches: rank error at most 0.1% of each group."""
-    return clubs.club_box_stats(merged(spark, folder), approximate=True, accuracy=1000)
+    return clubs.club_box_stats(merged(spark, folder, clubs.BOX_KEYS), approximate=True, accuracy=1000)
 
 
 def _club_speeds_mph(spark: SparkSession, folder: str, club: str) -> DataFrame:
-    shots = clubs.filter_club(merged(spark, folder), club)
+    shots = clubs.filter_club(merged(spark, folder, ["ClubSpeed"]), club)
     return shots.select(clubs.mph(clubs.m("ClubSpeed")).alias("club_speed_mph"))
 
 
@@ -106,27 +106,47 @@ def speed_density(spark: SparkSession, folder: str, club: str = "") -> DataFrame
 
 def dispersion_points(spark: SparkSession, folder: str) -> DataFrame:
     """Per merged shot: club, carry side and carry, the points of the dispersion chart."""
-    return clubs.dispersion_points(merged(spark, folder))
+    return clubs.dispersion_points(merged(spark, folder, ["CarrySide", "Carry"]))
 
 
 def path_face_points(spark: SparkSession, folder: str) -> DataFrame:
     """Per merged shot: club, club path and face angle, the points of the path-face chart."""
-    return clubs.path_face_points(merged(spark, folder))
+    return clubs.path_face_points(merged(spark, folder, ["ClubPath", "FaceAngle"]))
+
+
+def club_outlier_shots(spark: SparkSession, folder: str) -> DataFrame:
+    """The shots beyond the whiskers of the club box plots."""
+    return clubs.club_outlier_shots(merged(spark, folder, clubs.BOX_KEYS))
+
+
+def player_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's carry and club speed with each club per day, and the change since the day before."""
+    return clubs.player_progress(merged(spark, folder, ["Carry", "ClubSpeed"]))
+
+
+def club_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's clubs by carry, with the gap to the next shorter one."""
+    return clubs.club_gaps(merged(spark, folder, ["Carry"]))
+
+
+def report_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of reports that hold the same strokes, with the number shared and held."""
+    return overlap.report_overlap(shot_rows(spark, folder))
 
 
 def player_club_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Club averages split by player."""
-    return clubs.player_club_summary(merged(spark, folder))
+    return clubs.player_club_summary(merged(spark, folder, clubs.PERFORMANCE_KEYS))
 
 
 def club_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Per-shot speed, carry and smash factor series by club in time order, with a day index."""
-    return clubs.club_trends(merged(spark, folder))
+    return clubs.club_trends(merged(spark, folder, ["BallSpeed", "ClubSpeed", "Carry", "SmashFactor"]))
 
 
 def shot_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """All merged shots numbered 0 to n-1 by their raw time text."""
-    return clubs.shot_sequence(merged(spark, folder))
+    return clubs.shot_sequence(merged(spark, folder, []))
 
 
 def clean_shots(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +175,7 @@ def widen_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_report(spark: SparkSession, folder: str) -> DataFrame:
     """The plain-text performance report as ordered lines."""
-    return clubs.report_lines(merged(spark, folder))
+    return clubs.report_lines(merged(spark, folder, [*clubs.PERFORMANCE_KEYS, *clubs.DISPERSION_KEYS]))
 
 
 def _m(key: str) -> str:
@@ -321,3 +341,56 @@ SELECT report_id, group_pos, stroke_pos, {_m('BallSpeed')} AS measurement_BallSp
   (CASE WHEN isnan(normalized['Carry']) THEN NULL ELSE normalized['Carry'] END) AS normalized_Carry
 FROM shot_rows
 """
+
+# Per player, exact club text and day: shots, mean carry and club speed, and the change since the previous day with a row.
+PLAYER_PROGRESS_SQL = f"""
+WITH m AS ({MERGED_SHOTS_SQL}),
+d AS (
+  SELECT player_name, stroke_club AS club, try_cast(group_date AS DATE) AS day, count(*) AS shots,
+    avg({_m('Carry')}) AS carry, avg({_m('ClubSpeed')} * 2.23694) AS club_speed_mph
+  FROM m WHERE player_name IS NOT NULL AND stroke_club IS NOT NULL AND try_cast(group_date AS DATE) IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT *, lag(day) OVER w AS previous_day, carry - lag(carry) OVER w AS carry_change,
+  club_speed_mph - lag(club_speed_mph) OVER w AS club_speed_change
+FROM d WINDOW w AS (PARTITION BY player_name, club ORDER BY day)
+"""
+
+# Values beyond the fences of their club and metric, one row per shot and metric.
+CLUB_OUTLIER_SHOTS_SQL = f"""
+WITH m AS ({MERGED_SHOTS_SQL}),
+long AS (
+  SELECT *, 'BallSpeed_mph' AS metric, {_m('BallSpeed')} * 2.23694 AS value FROM m
+  UNION ALL SELECT *, 'Carry', {_m('Carry')} FROM m
+  UNION ALL SELECT *, 'LaunchAngle', {_m('LaunchAngle')} FROM m
+  UNION ALL SELECT *, 'SpinRate', {_m('SpinRate')} FROM m),
+q AS (
+  SELECT stroke_club AS club, metric, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+  FROM long WHERE stroke_club IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2)
+SELECT club, q.metric, report_id, group_pos, stroke_pos, stroke_id, value,
+  q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence
+FROM long JOIN q ON club = stroke_club AND q.metric = long.metric
+WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
+"""
+
+# Each player's clubs (lower case, no white space) from longest to shortest mean carry.
+CLUB_GAPS_SQL = rf"""
+WITH m AS ({MERGED_SHOTS_SQL}),
+c AS (
+  SELECT player_name, regexp_replace(lower(stroke_club), '\s+', '', 'g') AS club, {_m('Carry')} AS carry FROM m),
+g AS (
+  SELECT player_name, club, count(*) AS shots, avg(carry) AS carry FROM c
+  WHERE player_name IS NOT NULL AND club <> '' AND carry IS NOT NULL GROUP BY 1, 2)
+SELECT *, row_number() OVER w AS position, lead(club) OVER w AS next_club, carry - lead(carry) OVER w AS gap
+FROM g WINDOW w AS (PARTITION BY player_name ORDER BY carry DESC, club)
+"""
+
+# Distinct common stroke ids per pair of reports, and the distinct ids of each.
+REPORT_OVERLAP_SQL = """
+WITH h AS (SELECT DISTINCT report_id, stroke_id FROM shot_rows WHERE stroke_id IS NOT NULL),
+n AS (SELECT report_id, count(*) AS strokes FROM h GROUP BY report_id)
+SELECT a.report_id AS report_a, b.report_id AS report_b, count(*) AS shared,
+  any_value(na.strokes) AS strokes_a, any_value(nb.strokes) AS strokes_b
+FROM h a JOIN h b ON a.stroke_id = b.stroke_id AND a.report_id < b.report_id
+JOIN n na ON na.report_id = a.report_id JOIN n nb ON nb.report_id = b.report_id
+GROUP BY a.report_id, b.report_id
+"""

@@ -7,6 +7,9 @@ from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import MapType
+
+from shotlake.operators.widen import widen_metrics
 
 MARKER_SCHEMA = "version long, path string, published_at timestamp"
 
@@ -56,19 +59,27 @@ def published_paths(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return [(int(r["version"]), r["path"]) for r in latest.orderBy("version").select("version", "path").collect()]
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """The newest published version of the table at ``root``, or None."""
-    paths = published_paths(spark, root)
-    return paths[-1][0] if paths else None
-
-
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     """Read the newest published version of the table at ``root``, or None."""
     paths = published_paths(spark, root)
     return spark.read.parquet(paths[-1][1]) if paths else None
 
 
-def read_all_versions(spark: SparkSession, root: str) -> DataFrame | None:
-    """Every published version of an append-style table (such as rejects), stacked."""
-    paths = [p for _, p in published_paths(spark, root)]
-    return spark.read.parquet(*paths) if paths else None
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files with a header into the new folder ``path``.
+
+    A map column becomes one column ``<name>_<key>`` per key. NULL becomes
+    an empty cell and empty text a quoted one. Times are written in full and with their offset.
+    """
+    maps = {f.name: f"{f.name}_" for f in df.schema.fields if isinstance(f.dataType, MapType)}
+    wide = widen_metrics(df, [c for c in df.columns if c not in maps], maps)
+    # Keys may differ only in case, which Spark otherwise refuses to write.
+    spark, setting = df.sparkSession, "spark.sql.caseSensitive"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        (wide.write.mode("errorifexists").option("header", True).option("escape", '"')
+         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+    finally:
+        spark.conf.set(setting, before)

@@ -28,6 +28,10 @@ CHECKED = {
     "with_mph": (shots.with_mph, shots.WITH_MPH_SQL),
     "shot_sequence": (shots.shot_sequence, shots.SHOT_SEQUENCE_SQL),
     "club_trends": (shots.club_trends, shots.CLUB_TRENDS_SQL),
+    "player_progress": (shots.player_progress, shots.PLAYER_PROGRESS_SQL),
+    "club_outlier_shots": (shots.club_outlier_shots, shots.CLUB_OUTLIER_SHOTS_SQL),
+    "club_gaps": (shots.club_gaps, shots.CLUB_GAPS_SQL),
+    "report_overlap": (shots.report_overlap, shots.REPORT_OVERLAP_SQL),
     "club_category": (shots.club_category, shots.CLUB_CATEGORY_SQL),
     "widen_metrics": (shots.widen_metrics, shots.WIDEN_METRICS_SQL),
     "read_reports": (reports.read_reports, reports.READ_REPORTS_SQL),

@@ -202,3 +202,14 @@ def test_import_records_every_outcome(spark, data_root):
     want = {r["url"]: r["status"] for r in links.import_outcomes(spark, folder).collect()}
     got = {r["url"]: r["status"] for r in store.ledger().collect() if r["url"] in want}
     assert got == want
+
+
+def test_stream_import_ends_like_the_batch_import(spark, data_root):
+    from shotlake.plans.ingest import ingest_reports
+    from shotlake.plans.stream import ingest_stream
+
+    folder = os.path.join(data_root, "sf0.001")
+    streamed = ingest_stream(spark, folder)
+    batch = ingest_reports(spark, folder)
+    cols = ["report_id", "group_pos", "stroke_pos", "stroke_id", "group_date", "imported_at"]
+    assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))

@@ -135,3 +135,19 @@ def test_tokens_decode_without_earlier_redirects(spark):
     links = spark.createDataFrame([(u,) for u in want], "url string")
     none = spark.createDataFrame([], "url string, final_url string, resolved_at timestamp")
     assert {r["url"]: r["final_url"] for r in resolve_links(links, none).collect()} == want
+
+
+def test_tokens_with_other_than_url_safe_characters_do_not_decode(spark):
+    import base64
+    import json
+
+    from shotlake.functions.urls import token_destination
+
+    # A made-up link whose base64 text holds both characters that URL-safe spelling replaces.
+    url = "https://reports.example.test/?r=??>>~~"
+    token = base64.b64encode(json.dumps({"p": json.dumps({"url": url})}).encode()).decode()
+    assert "+" in token or "/" in token
+    safe = token.replace("+", "-").replace("/", "_")
+    links = [(f"https://mail.example.test/t?p={t}",) for t in (safe, safe.rstrip("="), token, safe + "!")]
+    found = spark.createDataFrame(links, "url string").select(token_destination("url").alias("to")).collect()
+    assert [r.to for r in found] == [url, url, None, None]

@@ -292,3 +292,37 @@ def test_whiskers_are_values_of_the_group(spark):
     row = box_stats(values, [], "v").first()
     # Quartiles 1.75 and 27.25: 100 lies beyond the upper fence, and 3 inside the box is the whisker.
     assert (row["q1"], row["q3"], row["whisker_low"], row["whisker_high"], row["n_outliers"]) == (1.75, 27.25, 1.0, 3.0, 1)
+
+
+def test_copies_that_differ_only_in_metrics_merge_alike_in_any_order(spark):
+    rows = [_shot("r", 0, 0, "2025-01-02", "a", carry=c) for c in (3.0, 1.0, 2.0)]
+    kept = {dedup.merge_shots(spark.createDataFrame(part, SHOT_SCHEMA).coalesce(1)).first()["measurement"]["Carry"]
+            for part in (rows, rows[::-1], [rows[1], rows[0], rows[2]])}
+    assert len(kept) == 1
+    slim = dedup.merge_shots(spark.createDataFrame(rows, SHOT_SCHEMA), metrics=["Carry"]).first()
+    assert slim["measurement"]["Carry"] in kept
+
+
+def test_a_stroke_in_very_many_reports_is_paired_in_blocks(spark):
+    from shotlake.operators.overlap import report_overlap
+
+    rng = random.Random(3)
+    held = {f"r{i}": {"hot"} | {f"s{rng.randrange(12)}" for _ in range(rng.randrange(4))} for i in range(40)}
+    held |= {"alone": {"own"}, "null": {None}}
+    rows = [(r, s) for r, strokes in held.items() for s in strokes for _ in range(2)]
+    want = {(a, b): (len(held[a] & held[b]), len(held[a]), len(held[b]))
+            for a in held for b in held if a < b and held[a] & held[b] - {None}}
+    found = report_overlap(spark.createDataFrame(rows, "report_id string, stroke_id string"), block=7)
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found.collect()} == want
+    assert found.count() == len(want)
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_spread_join_splits_a_crowded_key(spark, how):
+    from shotlake.operators.joins import spread_join
+
+    rows = spark.range(2000).selectExpr("id", "if(id % 4 = 0, id, null) k")
+    keyed = rows.groupBy("k").count()
+    out = spread_join(rows, keyed, ["k"], "count", how, crowded=100)
+    assert sorted(r["id"] for r in out.collect()) == list(range(2000))
+    assert out.columns == (["id", "k", "count"] if how == "inner" else ["id", "k"])

@@ -84,3 +84,12 @@ def test_trend_days_are_broadcast_without_the_size_estimate(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
+
+
+def test_the_merge_for_an_analysis_shuffles_no_metric_maps(spark, data_root):
+    df = shots.club_analysis(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan()
+    exchanges = [line for line in plan.treeString().splitlines() if "Exchange hashpartitioning(stroke_id" in line]
+    assert exchanges
+    merged = shots.merged(spark, os.path.join(data_root, "sf0.001"), ["Carry"])
+    assert dict(merged.dtypes)["measurement"] == "struct<Carry:double>" and "normalized" not in merged.columns

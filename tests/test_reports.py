@@ -294,3 +294,21 @@ def test_combine_audits_remove_what_the_merges_drop(spark, data_root):
         dropped = {tuple(r) for r in rows.select(*columns).subtract(kept).collect()}
         assert dropped and {tuple(r) for r in found.filter("action = 'REMOVING'").select(*columns).collect()} == dropped
         assert found.filter("rank > copies or (rank = 1) <> (action = 'KEEPING')").count() == 0
+
+
+def test_a_combine_document_replaces_earlier_shot_rows_too(spark, data_root, tmp_path):
+    from shotlake.sources.tables import read_table
+
+    # Made up for the test: the documents of one regular and one Combine report that shot_rows already hold.
+    folder = os.path.join(data_root, "sf0.001")
+    rows = read_table(spark, folder, "shot_rows")
+    ids = [r.report_id for r in rows.select("report_id").distinct().orderBy("report_id").limit(2).collect()]
+    docs = [json.dumps({"Id": ids[0], "StrokeGroups": [{"Strokes": [{"Id": "new"}]}]}), json.dumps({"Id": ids[1], "CombineScore": 50})]
+    landed = spark.createDataFrame(list(zip(ids, docs)), "report_id string, payload string").selectExpr(
+        "report_id landed_file", "report_id", "'regular' requested_kind", "timestamp'2025-01-01' landed_at", "payload")
+    rows.write.parquet(str(tmp_path / "shot_rows.parquet"))
+    landed.write.parquet(str(tmp_path / "report_payloads.parquet"))
+    held = {(r.report_id, r.stroke_id) for r in reports.union_evolving(spark, str(tmp_path)).collect() if r.report_id in ids}
+    assert held == {(ids[0], "new")}
+    kept = {r.report_id for r in reports.replace_report_rows(spark, str(tmp_path)).collect()}
+    assert ids[1] in kept
