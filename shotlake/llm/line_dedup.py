@@ -16,9 +16,13 @@ from shotlake.session import run_folder
 #: Lines with fewer words stay.
 LEAST_WORDS = 1
 SLOT_BITS, _BLOCK_BITS = 20, 14
-_LINE = "struct<line: int, n: int, key_1: bigint, key_2: bigint, bits: bigint, prefix: array<int>>"
+#: Sets of more words have parities of their own in 64 * SKETCH places; 64 in all say little about them.
+LONG_LINE, SKETCH = 32, 8
+#: Words of lines are marked in so many places (2 ** _MARK_BITS bits).
+_MARK_BITS = 24
+_LINE = "struct<line: int, n: int, key_1: bigint, key_2: bigint, bits: bigint, prefix: array<int>, sketch: array<bigint>>"
 _ARROW_LINE = pa.struct([("line", pa.int32()), ("n", pa.int32()), ("key_1", pa.int64()), ("key_2", pa.int64()),
-                         ("bits", pa.int64()), ("prefix", pa.list_(pa.int32()))])
+                         ("bits", pa.int64()), ("prefix", pa.list_(pa.int32())), ("sketch", pa.list_(pa.int64()))])
 _U = np.uint64
 #: The rarity of a slot that holds a single word of all texts.
 _ONCE = _U(8)
@@ -70,6 +74,17 @@ def slot_rarity(column: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndar
     return np.minimum(8 * np.log2(1 + total.reshape(-1)), 255).astype(np.uint8)
 
 
+def _sketches(sets: np.ndarray, bounds: np.ndarray, take: np.ndarray) -> pa.Array:
+    """For each set of ``take`` with more than ``LONG_LINE`` words, how often (even or odd) its words fall to each of many places."""
+    long = np.flatnonzero(np.diff(bounds)[take] > LONG_LINE)
+    size = np.diff(bounds)[take[long]]
+    at = np.arange(size.sum()) + np.repeat(bounds[take[long]] - np.cumsum(size) + size, size)
+    place = (mix(sets[at] ^ _U(0x2545F4914F6CDD1D)) % _U(64 * SKETCH)).astype(np.int64)
+    odd = np.bincount(np.repeat(np.arange(len(long)), size) * 64 * SKETCH + place, minlength=len(long) * 64 * SKETCH) & 1
+    packed = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(SKETCH * np.searchsorted(long, np.arange(len(take) + 1)), pa.int32()), pa.array(packed))
+
+
 def _describe(shared, least: int) -> Callable:
     """Per line with enough words: its set's size, hash and parity bits, and the rarest words that a match must share."""
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -95,7 +110,8 @@ def _describe(shared, least: int) -> Callable:
                 owner = np.searchsorted(lines, take, "right") - 1
                 fields = [pa.array((take - lines[owner]).astype(np.int32)), pa.array(n[take].astype(np.int32)), *map(pa.array, keys),
                           pa.array(parity[take].view(np.int64)),
-                          pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((mix(sets[at]) >> _U(32)).astype(np.uint32).view(np.int32)))]
+                          pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((mix(sets[at]) >> _U(32)).astype(np.uint32).view(np.int32))),
+                          _sketches(sets, bounds, take)]
                 described = pa.StructArray.from_arrays(fields, _ARROW_LINE.names)
                 parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(take, lines), pa.int32()), described))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(_ARROW_LINE))
@@ -124,15 +140,22 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _post(buckets: int) -> Callable:
+def _post(buckets: int, marked=None) -> Callable:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rare words of lines by bucket, column after column in one value, which compresses far better than rows."""
+        """Rare words of lines by bucket, column after column in one value, which compresses far better than rows.
+
+        With ``marked`` (see :func:`_marked_words`) other words are left out.
+        """
         for batch in _gathered(batches):
             prefix = batch.column("prefix")
             size = prefix.value_lengths().to_numpy()
             owner = np.repeat(np.arange(len(size)), size)
             columns = {name: batch.column(name).to_numpy(zero_copy_only=False)[owner] for name in ("doc", "version", "line", "n", "bits", "asks")}
             columns |= {"word": prefix.flatten().to_numpy(), "place": np.arange(len(owner)) - (np.cumsum(size) - size)[owner]}
+            if marked is not None:
+                slot = _slot(columns["word"], _size_class(columns["n"]))
+                asked = marked.value[slot >> 6] >> (slot & 63).astype(_U) & _U(1) == 1
+                columns = {name: column[asked] for name, column in columns.items()}
             bucket = (mix(columns["word"].astype(_U)) % _U(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             present, starts = np.unique(bucket[order], return_index=True)
@@ -184,16 +207,61 @@ def _propose(first_only: bool) -> Callable:
     return pairs
 
 
-def _matches(distinct: DataFrame, docs: DataFrame, first_only: bool) -> tuple[DataFrame, DataFrame]:
+def _size_class(n: np.ndarray) -> np.ndarray:
+    """Similar sets fall to the same class or to neighbouring ones, as their sizes differ by a quarter at most."""
+    return np.floor(np.log(n) / np.log(1.26)).astype(np.int64) + 1
+
+
+def _slot(word: np.ndarray, size_class: np.ndarray) -> np.ndarray:
+    return (mix(word.view(np.uint32).astype(_U) << _U(8) | size_class.astype(_U)) >> _U(64 - _MARK_BITS)).astype(np.int64)
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    marked = np.zeros(1 << (_MARK_BITS - 6), _U)
+    for batch in batches:
+        prefix = batch.column("prefix")
+        of_line = np.repeat(_size_class(batch.column("n").to_numpy()), prefix.value_lengths().to_numpy())
+        for near in (-1, 0, 1):
+            slot = _slot(prefix.flatten().to_numpy(), of_line + near)
+            np.bitwise_or.at(marked, slot >> 6, _U(1) << (slot & 63).astype(_U))
+    at = np.flatnonzero(marked)
+    yield pa.RecordBatch.from_pydict({"at": at, "bits": marked[at].view(np.int64)})
+
+
+def _marked_words(lines: DataFrame) -> np.ndarray:
+    """Marks the rare words of ``lines``, each with the sizes of sets that may be similar: 2 MB, however many lines there are."""
+    found = lines.select("n", "prefix").mapInArrow(_mark, "at bigint, bits bigint").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    marked = np.zeros(1 << (_MARK_BITS - 6), np.int64)
+    marked[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return marked.view(_U)
+
+
+def _both_lines(pairs: DataFrame) -> DataFrame:
+    """Every line of a table of pairs, once."""
+    earlier = F.struct(*[F.col(f"{c}_2").alias(c) for c in _PLACE])
+    return saved(pairs.select(F.explode(F.array(F.struct(*_PLACE), earlier))).select("col.*").distinct())
+
+
+def _not_ruled_out(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Leave out pairs of long lines whose sketches differ in more places than similar sets do in words."""
+    met = _both_lines(pairs)
+    sketched = lines.filter(F.size("sketch") > 0).select(*_PLACE, "n", "sketch").join(bounded_broadcast(met), _PLACE, "left_semi")
+    other = sketched.select(*[F.col(c).alias(f"{c}_2") for c in sketched.columns])
+    both = F.col("n") + F.col("n_2")
+    differ = F.aggregate(F.zip_with("sketch", "sketch_2", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda s, x: s + x)
+    checked = pairs.join(sketched, _PLACE, "left").join(other, [f"{c}_2" for c in _PLACE], "left")
+    return checked.filter(F.coalesce(differ <= both - 2 * F.expr("(4 * (n + n_2) + 8) div 9"), F.lit(True))).select(*pairs.columns)
+
+
+def _matches(distinct: DataFrame, docs: DataFrame, first_only: bool, marked=None) -> tuple[DataFrame, DataFrame]:
     """Proposed pairs of lines, and those among them that are similar by their words themselves."""
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    postings = distinct.select(*_PLACE, "n", "bits", "prefix", "asks").mapInArrow(_post(buckets), "bucket int, postings binary")
+    postings = distinct.select(*_PLACE, "n", "bits", "prefix", "asks").mapInArrow(_post(buckets, marked), "bucket int, postings binary")
     pairs = postings.repartition("bucket").mapInArrow(
         _propose(first_only), "doc bigint, version bigint, line int, doc_2 bigint, version_2 bigint, line_2 int")
-    pairs = saved(pairs.distinct())
-    earlier = F.struct(*[F.col(f"{c}_2").alias(c) for c in _PLACE])
-    wanted = saved(pairs.select(F.explode(F.array(F.struct(*_PLACE), earlier))).select("col.*").distinct())
-    of_doc = wanted.groupBy("doc", "version").agg(F.collect_set("line").alias("lines"))
+    proposed = saved(pairs.distinct())
+    pairs = saved(_not_ruled_out(proposed, distinct))
+    of_doc = _both_lines(pairs).groupBy("doc", "version").agg(F.collect_set("line").alias("lines"))
     upper, lower = (bytes(range(a, a + 26)).decode() for a in (65, 97))
     # Each row carries one line, never the whole text, so that long texts cost no more than their length.
     texts = docs.join(bounded_broadcast(of_doc), ["doc", "version"]).select(
@@ -205,8 +273,8 @@ def _matches(distinct: DataFrame, docs: DataFrame, first_only: bool) -> tuple[Da
     other = sets.select(*[F.col(c).alias(f"{c}_2") for c in (*_PLACE, "words")])
     common = F.size(F.array_intersect("words", "words_2"))
     alike = 5 * common >= 4 * (F.size("words") + F.size("words_2") - common)
-    return pairs, saved(pairs.join(sets, _PLACE).join(other, [f"{c}_2" for c in _PLACE]).filter(alike)
-                        .select(*_PLACE).distinct())
+    return proposed, saved(pairs.join(sets, _PLACE).join(other, [f"{c}_2" for c in _PLACE]).filter(alike)
+                           .select(*_PLACE).distinct())
 
 
 def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
@@ -220,7 +288,8 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     Equal sets are reduced to their first line. The others are joined over
     the rarest words of each set; length, position and parity filters leave
     few pairs, whose whole sets are compared. A line needs one match only, so each first proposes its
-    earliest partner per word. Lines whose proposals fail are compared with all their partners.
+    earliest partner per word. Lines whose proposals fail are compared with all their partners, for which only
+    the words that such lines hold are laid out again.
     """
     shared = docs.sparkSession.sparkContext.broadcast(slot_rarity(docs.select("text"), _word_hashes))
     lines = docs.select("doc", "version", F.explode(F.arrow_udf(_describe(shared, least), f"array<{_LINE}>")("text")).alias("l"))
@@ -236,8 +305,10 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     pairs, near = _matches(distinct.withColumn("asks", F.lit(True)), docs, True)
     open_ = saved(pairs.select(*_PLACE).distinct().join(near, _PLACE, "left_anti"))
     if not open_.isEmpty():
-        asks = distinct.join(bounded_broadcast(open_.withColumn("open", F.lit(True))), _PLACE, "left")
-        near = near.unionByName(_matches(asks.withColumn("asks", F.coalesce("open", F.lit(False))), docs, False)[1])
+        open_ = bounded_broadcast(open_.withColumn("open", F.lit(True)))
+        marked = docs.sparkSession.sparkContext.broadcast(_marked_words(distinct.join(open_, _PLACE)))
+        asks = distinct.join(open_, _PLACE, "left").withColumn("asks", F.coalesce("open", F.lit(False)))
+        near = near.unionByName(_matches(asks, docs, False, marked)[1])
     return copies.unionByName(near).groupBy("doc", "version").agg(F.collect_set("line").alias("lines"))
 
 

@@ -1,5 +1,6 @@
 """Near duplicates, repeated lines and repeated spans against plain versions of their rules."""
 
+import random
 import re
 from itertools import combinations
 
@@ -130,3 +131,20 @@ def test_passages_inside_long_sentences(spark):
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).count() == remove_repeated_lines(none).count() == remove_repeated_spans(none).count() == 0
+
+
+def test_long_lines_that_share_rare_words_with_unlike_ones(spark):
+    rng = random.Random(11)
+    vocabulary = [f"w{int(3000 * rng.random() ** 3)}" for _ in range(20_000)]
+    lines = [rng.sample(vocabulary, rng.choice([5, 12, 40, 70, 130])) for _ in range(500)]
+    for line in rng.sample(lines, 150):
+        copy = list(line)
+        for _ in range(rng.randrange(1 + len(line) // 7)):
+            copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
+        lines.append(copy)
+    rng.shuffle(lines)
+    sets = [set(line) for line in lines]
+    want = {i for i, a in enumerate(sets) if any(5 * len(a & b) >= 4 * len(a | b) for b in sets[:i])}
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id bigint, text string")
+    found = {r["doc_id"] for r in remove_repeated_lines(docs, removed="gone").collect() if r["gone"]}
+    assert found == want and len(want) > 50
