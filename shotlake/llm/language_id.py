@@ -14,53 +14,48 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from shotlake.llm.text_batches import slices, text_bytes
 
 UNKNOWN = "und"
 #: Texts learned from per language, chosen by a hash of the text.
 TRAINING_TEXTS = 4000
+#: Sequences of ``ORDER + 1`` bytes kept per language, the most frequent ones; they take some 5 MB.
+SEQUENCES = 1 << 18
 ORDER = 3
-SYMBOLS = 64
-_BITS = 6
-_LETTERS = 26
 _SCORE_BITS = 8.0
+_SPACE = 32
 
 
-def _symbols() -> np.ndarray:
-    """Classes of bytes: letters without case, other ASCII in three classes, bytes of longer characters by their low bits."""
-    table = np.full(256, _LETTERS, np.int32)
-    table[97:123] = table[65:91] = np.arange(_LETTERS)
-    table[48:58] = _LETTERS + 1
-    table[[9, 10, 11, 12, 13, 32]] = _LETTERS + 2
-    high = np.arange(128, 256)
-    # Second bytes keep the low five bits, so that accented letters fold their case.
-    table[128:192] = _LETTERS + 3 + (high[:64] & 31)
-    table[192:] = _LETTERS + 3 + 32 + (high[64:] >= 0xC4) + (high[64:] >= 0xE0)
+def _folded() -> np.ndarray:
+    table = np.arange(256, dtype=np.uint32)
+    table[65:91] += 32
+    table[9:14] = _SPACE
     return table
 
 
-_TABLE = _symbols()
+#: Bytes as they count: A-Z in lower case and white space as a space, all others as they are.
+_BYTES = _folded()
 
 
 def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte, its class and the classes of the ``ORDER`` bytes before it as one number; and the texts' bounds.
+    """For every byte, itself after the ``ORDER`` bytes before it, as one number; and the texts' bounds.
 
     A text begins as after spaces.
     """
     raw, bounds = text_bytes(texts)
     starts = bounds[:-1][np.diff(bounds) > 0]
-    symbols = _TABLE[raw]
-    code = symbols.copy()
+    data = _BYTES[raw]
+    codes = data.copy()
     for back in range(1, ORDER + 1):
-        earlier = np.full(len(symbols), _LETTERS + 2, np.int32)
-        earlier[back:] = symbols[:-back]
+        earlier = np.full(len(data), _SPACE, np.uint32)
+        earlier[back:] = data[:-back]
         for near in range(back):
             at = starts + near
-            earlier[at[at < len(symbols)]] = _LETTERS + 2
-        code |= earlier << (_BITS * back)
-    return code, bounds
+            earlier[at[at < len(data)]] = _SPACE
+        codes |= earlier << np.uint32(8 * back)
+    return codes, bounds
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,59 +63,85 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lang = batch.column("lang")
         for name in pc.unique(lang).to_pylist():
             for part in slices(batch.column("text").filter(pc.equal(lang, name))):
-                codes, n = np.unique(_codes(part)[0].astype(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(codes), pa.string()), "code": codes, "n": n})
+                codes, n = np.unique(_codes(part)[0], return_counts=True)
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(codes), pa.string()), "code": codes.astype(np.int64), "n": n})
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value stands among sorted keys, and whether it does."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+@dataclass
+class Level:
+    """Contexts of one length: code lengths in bits of the bytes seen in them, and of their escapes."""
+
+    sequences: np.ndarray  # context and next byte, sorted
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
+def build_tree(codes: np.ndarray, counts: np.ndarray) -> list[Level]:
+    """The context tree of a language from counted sequences, the empty context first.
+
+    A byte seen ``n`` times among the ``t`` bytes of ``d`` kinds after a
+    context gets ``n / (t + d)`` there, and the escape ``d / (t + d)`` is shared out by the context one byte shorter,
+    in the end evenly among all bytes. Only contexts that occurred are stored.
+    """
+    tree: list[Level] = []
+    for order in range(ORDER + 1):
+        sequences, of = np.unique(codes.astype(np.int64) & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        n = np.bincount(of, counts)
+        contexts, of = np.unique(sequences >> 8, return_inverse=True)
+        total, kinds = np.bincount(of, n), np.bincount(of)
+        shorter = 1 / 256 if not tree else np.exp2(-tree[-1].bits[np.searchsorted(tree[-1].sequences, sequences & ((1 << 8 * order) - 1))])
+        chance = (n + kinds[of] * shorter) / (total + kinds)[of]
+        tree.append(Level(sequences.astype(np.uint32), -np.log2(chance), contexts.astype(np.uint32), -np.log2(kinds / (total + kinds))))
+    return tree
+
+
+def code_bits(tree: list[Level], codes: np.ndarray) -> np.ndarray:
+    """The code length of each sequence's last byte after the bytes before it."""
+    bits, open_ = np.zeros(len(codes)), np.arange(len(codes))
+    for order in range(ORDER, -1, -1):
+        level, sequence = tree[order], codes[open_] & np.uint32((1 << 8 * (order + 1)) - 1)
+        at, seen = _find(level.sequences, sequence)
+        bits[open_[seen]] += level.bits[at[seen]]
+        open_, context = open_[~seen], sequence[~seen] >> np.uint32(8)
+        at, known = _find(level.contexts, context)
+        bits[open_[known]] += level.escapes[at[known]]
+    bits[open_] += 8
+    return bits
 
 
 @dataclass
 class Model:
-    """Code lengths in bits: ``bits[language][node_of[context] * SYMBOLS + symbol]``."""
+    """A frozen context tree per language."""
 
     languages: list[str]
-    node_of: np.ndarray
-    bits: np.ndarray
+    trees: list[list[Level]]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits that each language's statistics need for each whole text."""
         codes, bounds = _codes(texts)
-        at = self.node_of[codes >> _BITS] * SYMBOLS + (codes & (SYMBOLS - 1))
         out = np.zeros((len(texts), len(self.languages)))
-        full = np.diff(bounds) > 0
-        for k, table in enumerate(self.bits):
-            if full.any():
-                out[full, k] = np.add.reduceat(table[at], bounds[:-1][full], dtype=np.float64)
+        if len(codes):
+            # A sequence is looked up once, however often it occurs.
+            order = np.argsort(codes)
+            new = np.concatenate([[True], np.diff(codes[order]) != 0])
+            owner, of = np.repeat(np.arange(len(texts)), np.diff(bounds))[order], np.cumsum(new) - 1
+            distinct = codes[order[new]]
+            for k, tree in enumerate(self.trees):
+                out[:, k] = np.bincount(owner, code_bits(tree, distinct)[of], len(texts))
         return out
 
 
 def build_model(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
-    """The frozen model of ``{language: (codes, counts)}``.
-
-    A context's node mixes the levels below it: a byte seen ``n`` times among
-    ``t`` bytes of ``d`` kinds gets ``n / (t + d)``, and the escape ``d / (t + d)`` is shared out by the shorter context.
-    """
+    """The frozen model of ``{language: (sequences, counts)}``."""
     languages = sorted(counts)
-    known = np.unique(np.concatenate([np.zeros(0, np.int64), *(codes.astype(np.int64) >> _BITS for codes, _ in counts.values())]))
-    # Contexts that no language has seen share the node of the context one byte shorter.
-    shorter = SYMBOLS ** (ORDER - 1)
-    node_of = (len(known) + (np.arange(SYMBOLS ** ORDER) & (shorter - 1))).astype(np.int32)
-    node_of[known] = np.arange(len(known))
-    bits = np.zeros((len(languages), (len(known) + shorter) * SYMBOLS), np.float32)
-
-    def mixed(seen: np.ndarray, parent: np.ndarray) -> np.ndarray:
-        total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-        return np.where(total > 0, (seen + kinds * parent) / np.maximum(total + kinds, 1), parent)
-
-    for k, language in enumerate(languages):
-        codes, n = counts[language]
-        chance = np.full((1, SYMBOLS), 1 / SYMBOLS)
-        for order in range(ORDER):
-            width = SYMBOLS ** order
-            seen = np.bincount(codes & (width * SYMBOLS - 1), n, width * SYMBOLS).reshape(width, SYMBOLS)
-            chance = mixed(seen, chance[np.arange(width) % len(chance)])
-        seen = np.bincount(node_of[codes >> _BITS] * SYMBOLS + (codes & (SYMBOLS - 1)), n, len(known) * SYMBOLS)
-        longest = mixed(seen.reshape(-1, SYMBOLS), chance[known & (shorter - 1)])
-        bits[k] = -np.log2(np.concatenate([longest, chance])).reshape(-1)
-    return Model(languages, node_of, bits)
+    return Model(languages, [build_tree(*counts[language]) for language in languages])
 
 
 def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
@@ -128,7 +149,7 @@ def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
 
     Rows with a NULL text or language teach nothing, and copies teach once. The texts are those with the
     smallest hashes; a language with fewer texts gives all. Counting runs in
-    the executors; what returns is bounded by the number of contexts.
+    the executors; at most ``SEQUENCES`` counts per language return.
     """
     rows = labelled.select("text", "lang").filter("text is not null and lang is not null")
     sizes = {r.lang: r["count"] for r in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
@@ -137,7 +158,8 @@ def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
         share = F.when(F.col("lang") == lang, texts / n).otherwise(share)
     chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
     found = chosen.mapInArrow(_count, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-    table = found.toArrow()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code"))
+    table = found.withColumn("place", place).filter(F.col("place") <= SEQUENCES).drop("place").toArrow()
     lang = table.column("lang")
     parts = {name: table.filter(pc.equal(lang, name)) for name in pc.unique(lang).to_pylist()}
     return build_model({k: (t.column("code").to_numpy(), t.column("n").to_numpy()) for k, t in parts.items()})
@@ -176,7 +198,10 @@ def identify_language(docs: DataFrame, model: Model, text_col: str = "text", int
 
 
 def held_out_languages(docs: DataFrame) -> DataFrame:
-    """Predict every document's language with a model learned from two thirds of the ids; mark the other third."""
+    """Predict every document's language with a model learned from two thirds of the ids; mark the other third.
+
+    Rows with a NULL id get a prediction, but teach nothing, and their mark is NULL.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = learn_languages(docs.filter(~held_out))
     return identify_language(docs.select("doc_id", "text"), model).select(
