@@ -95,3 +95,49 @@ def test_rows_with_repeated_and_null_ids_get_a_slot_each(spark):
     for r in got:
         slots.setdefault(r["shard"], []).append(r["slot"])
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
+def test_large_and_empty_vectors_are_scored_exactly(spark):
+    values = [(0, [70000.0, 1.0]), (1, [70000.0, 1.0]), (2, [-3e9, 0.25]), (3, [1e7, 1e7]), (4, [1e7, 1e7 + 1]), (50, []), (5, []), (6, []),
+              (7, [1e300, 1.0]), (8, [1e307, 1.0])]
+    whole = {i: [math.floor(256 * int(x)) if abs(x) > 1e15 else math.floor(256 * x) for x in v] for i, v in values if i != 8}
+    want = set()
+    for q in (0, 50):
+        scores = sorted((-max(-2**63, min(2**63 - 1, sum(a * b for a, b in zip(whole[q], v)))), i)
+                        for i, v in whole.items() if i != q and len(v) == len(whole[q]))
+        want |= {(q, rank + 1, i, -score) for rank, (score, i) in enumerate(scores[:5])}
+    vectors = spark.createDataFrame(values, "vec_id bigint, embedding array<double>")
+    assert {tuple(r) for r in top_inner_products(vectors, F.col("vec_id") % 50 == 0).collect()} == want
+    assert {tuple(r) for r in top_inner_products(vectors, F.col("vec_id") % 50 == 0, query_block=1).collect()} == want
+    assert top_inner_products(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_code_lengths_are_those_of_a_plain_context_tree():
+    import numpy as np
+    import pyarrow as pa
+
+    from shotlake.llm.language_id import ORDER, _codes, build_model
+
+    def plain(taught, text):
+        counts = {}
+        data = lambda t: b" " * ORDER + t.encode()
+        for t in taught:
+            for i in range(ORDER, len(data(t))):
+                for k in range(ORDER + 1):
+                    follow = counts.setdefault(data(t)[i - k:i], Counter())
+                    follow[data(t)[i]] += 1
+
+        def chance(context, byte):
+            shorter = chance(context[1:], byte) if context else 1 / 256
+            follow = counts.get(context)
+            return shorter if follow is None else (follow[byte] + len(follow) * shorter) / (sum(follow.values()) + len(follow))
+
+        return sum(-math.log2(chance(data(text)[i - ORDER:i], data(text)[i])) for i in range(ORDER, len(data(text))))
+
+    taught = {"el": ["αβα βγα", "γα"], "ru": ["бвб вгб"], "en": ["the cat, the hat"]}
+    model = build_model({k: np.unique(_codes(pa.array(v))[0], return_counts=True) for k, v in taught.items()})
+    texts = ["α", "б", "the", "", "αб unknown", "hat the"]
+    found = model.code_lengths(pa.array(texts))
+    assert np.allclose(found, [[plain(taught[k], t) for k in model.languages] for t in texts])
+    # Both letters have a lead byte from the same range, and still count as different ones.
+    assert found[0].argmin() == model.languages.index("el") and found[1].argmin() == model.languages.index("ru")
