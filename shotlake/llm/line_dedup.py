@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from shotlake.llm.components import saved
 from shotlake.llm.text_batches import PLAIN_WORDS, distinct_sorted, find_words, mix, part_sums, segments, slices, text_bytes
+from shotlake.llm.word_numbers import number
 from shotlake.operators.joins import bounded_broadcast
 from shotlake.session import run_folder
 
@@ -160,49 +161,72 @@ def _post(buckets: int, marked=None) -> Callable:
             order = np.argsort(bucket, kind="stable")
             present, starts = np.unique(bucket[order], return_index=True)
             parts = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)])]
-            values = [b"".join(columns[name][part].astype(kind).tobytes() for name, kind in _POSTING) for part in parts]
+            values = [_packed([columns[name][part].astype(kind) for name, kind in _POSTING]) for part in parts]
             yield pa.RecordBatch.from_pydict({"bucket": pa.array(present, pa.int32()), "postings": pa.array(values, pa.binary())})
 
     return post
 
 
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """The first bytes of all values of a column, then all second ones, and so on, compressed: most of them are alike."""
+    planes = b"".join(c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns)
+    return len(columns[0]).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
 def _read_postings(values: list[bytes]) -> dict[str, np.ndarray]:
     width = sum(np.dtype(kind).itemsize for _, kind in _POSTING)
     columns: dict[str, list[np.ndarray]] = {name: [] for name, _ in _POSTING}
     for value in values:
-        n, at = len(value) // width, 0
+        n, at = int.from_bytes(value[:4], "little"), 0
+        planes = np.frombuffer(pa.decompress(value[4:], n * width, "zstd"), np.uint8).reshape(width, n)
         for name, kind in _POSTING:
-            columns[name].append(np.frombuffer(value, kind, n, at))
-            at += n * np.dtype(kind).itemsize
+            size = np.dtype(kind).itemsize
+            columns[name].append(np.ascontiguousarray(planes[at:at + size].T).view(kind).reshape(n))
+            at += size
     return {name: np.concatenate(parts) for name, parts in columns.items()}
 
 
 def _propose(first_only: bool) -> Callable:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each asking line, the earlier lines with a common rare word that pass the filters, or only the first per word."""
+        """For each asking line, the earlier lines with a common rare word that pass the filters, or only the first per word.
+
+        Only lines of the same size class and its neighbours are looked at.
+        """
         values = [v for batch in batches for v in batch.column("postings").to_pylist()]
         if not values:
             return
         columns = _read_postings(values)
-        order = np.lexsort((columns["line"], columns["version"], columns["doc"], columns["word"]))
-        word, doc, version, bits, line, n, place, asks = (columns[name][order] for name, _ in _POSTING)
-        new = np.concatenate([[True], word[1:] != word[:-1]])
-        start = np.maximum.accumulate(np.where(new, np.arange(len(word)), 0))
-        later, step = np.flatnonzero(asks), 0
-        # All lines look at the first line of their word, then at the second, and so on.
-        while len(later := later[start[later] + step < later]):
-            earlier = start[later] + step
-            both = n[earlier] + n[later]
-            common = (4 * both + 8) // 9  # the overlap that a similarity of 0.8 asks for
-            rest = np.minimum(n[earlier] - place[earlier], n[later] - place[later])
-            # Two words of one line may share a hash; a line is no partner of its own.
-            other = (doc[earlier] != doc[later]) | (version[earlier] != version[later]) | (line[earlier] != line[later])
-            fits = other & (rest >= common) & (np.bitwise_count(bits[earlier] ^ bits[later]) <= both - 2 * common)
-            if fits.any():
-                a, b = later[fits], earlier[fits]
-                yield pa.RecordBatch.from_pydict({"doc": doc[a], "version": version[a], "line": line[a],
-                                                       "doc_2": doc[b], "version_2": version[b], "line_2": line[b]})
-            later, step = later[~fits] if first_only else later, step + 1
+        order = np.lexsort((columns["line"], columns["version"], columns["doc"]))
+        columns = {name: column[order] for name, column in columns.items()}
+        # Postings stand in the order of lines; by word and size class, and in this order within them, each has one number.
+        group = number(columns["word"]) << 8 | _size_class(columns["n"])
+        key = group * len(group) + np.arange(len(group))
+        order = np.argsort(key)
+        key, group = key[order], group[order]
+        doc, version, bits, line, n, place, asks = (columns[name][order] for name, _ in _POSTING if name != "word")
+        asking = np.flatnonzero(asks)
+        for near in (0, -1, 1):
+            first = (group[asking] + near) * len(group)
+            at = np.searchsorted(key, first)
+            end = np.searchsorted(key, first + key[asking] % len(group))
+            # All lines look at the first line of the group, then at the second, and so on.
+            later = asking
+            while len(later):
+                left = at < end
+                later, at, end = later[left], at[left], end[left]
+                both = n[at] + n[later]
+                common = (4 * both + 8) // 9  # the overlap that a similarity of 0.8 asks for
+                rest = np.minimum(n[at] - place[at], n[later] - place[later])
+                # Two words of one line may share a hash; a line is no partner of its own.
+                other = (doc[at] != doc[later]) | (version[at] != version[later]) | (line[at] != line[later])
+                fits = other & (rest >= common) & (np.bitwise_count(bits[at] ^ bits[later]) <= both - 2 * common)
+                if fits.any():
+                    a, b = later[fits], at[fits]
+                    yield pa.RecordBatch.from_pydict({"doc": doc[a], "version": version[a], "line": line[a],
+                                                      "doc_2": doc[b], "version_2": version[b], "line_2": line[b]})
+                if first_only:
+                    later, at, end = later[~fits], at[~fits], end[~fits]
+                at = at + 1
 
     return pairs
 
