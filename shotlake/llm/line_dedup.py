@@ -21,9 +21,8 @@ SLOT_BITS, _BLOCK_BITS = 20, 14
 LONG_LINE, SKETCH = 32, 8
 #: Words of lines are marked in so many places (2 ** _MARK_BITS bits).
 _MARK_BITS = 24
-_LINE = "struct<line: int, n: int, key_1: bigint, key_2: bigint, bits: bigint, prefix: array<int>, sketch: array<bigint>>"
-_ARROW_LINE = pa.struct([("line", pa.int32()), ("n", pa.int32()), ("key_1", pa.int64()), ("key_2", pa.int64()),
-                         ("bits", pa.int64()), ("prefix", pa.list_(pa.int32())), ("sketch", pa.list_(pa.int64()))])
+_LINE = ("doc bigint, version bigint, line int, n int, key_1 bigint, key_2 bigint, bits bigint, prefix array<int>, "
+         "sketch array<bigint>")
 _U = np.uint64
 #: The rarity of a slot that holds a single word of all texts.
 _ONCE = _U(8)
@@ -88,11 +87,11 @@ def _sketches(sets: np.ndarray, bounds: np.ndarray, take: np.ndarray) -> pa.Arra
 
 def _describe(shared, least: int) -> Callable:
     """Per line with enough words: its set's size, hash and parity bits, and the rarest words that a match must share."""
-    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity = shared.value
-        for texts in batches:
-            parts = []
-            for part in slices(texts):
+        for batch in batches:
+            place, done = [batch.column(c).to_numpy() for c in ("doc", "version")], 0
+            for part in slices(batch.column("text")):
                 words, lines = _lines(part)
                 hashes = words.hashes()
                 ordered = rarity[hashes >> _U(64 - SLOT_BITS)].astype(_U) << _U(55) | hashes >> _U(9)
@@ -109,13 +108,12 @@ def _describe(shared, least: int) -> Callable:
                 at, ends = at[common], np.concatenate([[0], np.cumsum(common)])[ends]
                 keys = [part_sums(mix(sets ^ _U(salt)), bounds)[take].view(np.int64) for salt in (0x5BD1E995, 0xC2B2AE3D27D4EB4F)]
                 owner = np.searchsorted(lines, take, "right") - 1
-                fields = [pa.array((take - lines[owner]).astype(np.int32)), pa.array(n[take].astype(np.int32)), *map(pa.array, keys),
-                          pa.array(parity[take].view(np.int64)),
-                          pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((mix(sets[at]) >> _U(32)).astype(np.uint32).view(np.int32))),
-                          _sketches(sets, bounds, take)]
-                described = pa.StructArray.from_arrays(fields, _ARROW_LINE.names)
-                parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(take, lines), pa.int32()), described))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(_ARROW_LINE))
+                yield pa.RecordBatch.from_pydict({
+                    "doc": place[0][done + owner], "version": place[1][done + owner], "line": (take - lines[owner]).astype(np.int32),
+                    "n": n[take].astype(np.int32), "key_1": keys[0], "key_2": keys[1], "bits": parity[take].view(np.int64),
+                    "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((mix(sets[at]) >> _U(32)).astype(np.uint32).view(np.int32))),
+                    "sketch": _sketches(sets, bounds, take)})
+                done += len(part)
 
     return describe
 
@@ -316,10 +314,10 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     the words that such lines hold are laid out again.
     """
     shared = docs.sparkSession.sparkContext.broadcast(slot_rarity(docs.select("text"), _word_hashes))
-    lines = docs.select("doc", "version", F.explode(F.arrow_udf(_describe(shared, least), f"array<{_LINE}>")("text")).alias("l"))
+    lines = docs.select("doc", "version", "text").mapInArrow(_describe(shared, least), _LINE)
     # Columnar and compressed, the largest table here takes half the room of a checkpoint.
     table = run_folder(docs.sparkSession, "lines")
-    lines.select("doc", "version", "l.*").write.option("compression", "zstd").parquet(table)
+    lines.write.option("compression", "zstd").parquet(table)
     lines = docs.sparkSession.read.parquet(table)
     keys = ["key_1", "key_2"]
     first = lines.groupBy(*keys).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count(F.lit(1)).alias("copies"))
