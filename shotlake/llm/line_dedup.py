@@ -49,7 +49,7 @@ def _count_slots(hashes: Callable[[pa.Array], Iterator[np.ndarray]]) -> Callable
         counts = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             for part in hashes(batch.column(0)):
-                counts += np.bincount((part >> _U(64 - SLOT_BITS)).astype(np.int64), minlength=len(counts))
+                np.add.at(counts, (part >> _U(64 - SLOT_BITS)).astype(np.int64), 1)
         blocks = counts.reshape(-1, 1 << _BLOCK_BITS)
         yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()), "n": [b.tobytes() for b in blocks]})
 
@@ -202,8 +202,9 @@ def _propose(first_only: bool) -> Callable:
         order = np.argsort(key)
         key, group = key[order], group[order]
         doc, version, bits, line, n, place, asks = (columns[name][order] for name, _ in _POSTING if name != "word")
-        asking = np.flatnonzero(asks)
+        asking, answered = np.flatnonzero(asks), np.zeros(len(group), bool)
         for near in (0, -1, 1):
+            asking = asking[~answered[asking]]
             first = (group[asking] + near) * len(group)
             at = np.searchsorted(key, first)
             end = np.searchsorted(key, first + key[asking] % len(group))
@@ -223,6 +224,7 @@ def _propose(first_only: bool) -> Callable:
                     yield pa.RecordBatch.from_pydict({"doc": doc[a], "version": version[a], "line": line[a],
                                                       "doc_2": doc[b], "version_2": version[b], "line_2": line[b]})
                 if first_only:
+                    answered[later[fits]] = True
                     later, at, end = later[~fits], at[~fits], end[~fits]
                 at = at + 1
 
@@ -239,13 +241,13 @@ def _slot(word: np.ndarray, size_class: np.ndarray) -> np.ndarray:
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    marked = np.zeros(1 << (_MARK_BITS - 6), _U)
+    seen = np.zeros(1 << _MARK_BITS, bool)
     for batch in batches:
         prefix = batch.column("prefix")
         of_line = np.repeat(_size_class(batch.column("n").to_numpy()), prefix.value_lengths().to_numpy())
         for near in (-1, 0, 1):
-            slot = _slot(prefix.flatten().to_numpy(), of_line + near)
-            np.bitwise_or.at(marked, slot >> 6, _U(1) << (slot & 63).astype(_U))
+            seen[_slot(prefix.flatten().to_numpy(), of_line + near)] = True
+    marked = np.packbits(seen, bitorder="little").view(_U)
     at = np.flatnonzero(marked)
     yield pa.RecordBatch.from_pydict({"at": at, "bits": marked[at].view(np.int64)})
 
@@ -315,9 +317,9 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(slot_rarity(docs.select("text"), _word_hashes))
     lines = docs.select("doc", "version", "text").mapInArrow(_describe(shared, least), _LINE)
-    # Columnar and compressed, the largest table here takes half the room of a checkpoint.
+    # In columns, the largest table here takes half the room of a checkpoint.
     table = run_folder(docs.sparkSession, "lines")
-    lines.write.option("compression", "zstd").parquet(table)
+    lines.write.parquet(table)
     lines = docs.sparkSession.read.parquet(table)
     keys = ["key_1", "key_2"]
     first = lines.groupBy(*keys).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count(F.lit(1)).alias("copies"))
