@@ -41,7 +41,11 @@ class PieceCache:
     """Results per piece, kept over batches; those not asked for in a while are forgotten."""
 
     def __init__(self, compute):
-        self.compute, self.recent, self.older = compute, {}, {}
+        self.compute = compute
+        self.clear()
+
+    def clear(self) -> None:
+        self.recent, self.older = {}, {}
 
     def __call__(self, pieces: list[str]) -> list:
         if len(self.recent) > CACHED_PIECES:
@@ -194,6 +198,11 @@ def piece_counter(path: str) -> PieceCounter:
     return PieceCounter(path)
 
 
+def forget_pieces(path: str) -> None:
+    """Give back the memory of remembered pieces: worker processes outlive their tasks, and the next job needs it."""
+    id_encoder(path).cache.clear()
+
+
 def encode_texts(path: str, texts: pa.Array):
     """Parts of ``texts`` (NULL as empty) with their ids and bounds."""
     for part in slices(texts, SLICE_BYTES):

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from shotlake.llm.components import saved
-from shotlake.llm.encode import encode_texts
+from shotlake.llm.encode import encode_texts, forget_pieces
 
 SEQUENCE_TOKENS = 1024
 #: Documents packed together. Each group leaves at most a few sequences partly empty.
@@ -107,6 +107,7 @@ def _cutter(tokenizer: str, end_id: int, size: int) -> Callable:
             fields = [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
             pieces = pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids_crc32"])
             yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *n_pieces]), pa.int32()), pieces)
+        forget_pieces(tokenizer)
 
     return cut
 
