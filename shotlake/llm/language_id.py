@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
-from shotlake.llm.text_batches import slices, text_bytes
+from shotlake.llm.text_batches import frugal, slices, text_bytes
 
 UNKNOWN = "und"
 #: Texts learned from per language, chosen by a hash of the text.
@@ -183,7 +183,7 @@ def _predictor(shared) -> Callable:
             yield pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, object), *found]), pa.string()),
                                               pa.array(np.concatenate([np.zeros(0), *scores]))], ["lang", "score"])
 
-    return predict
+    return frugal(predict)
 
 
 def identify_language(docs: DataFrame, model: Model, text_col: str = "text", into: str = "language") -> DataFrame:

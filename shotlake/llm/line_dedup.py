@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from shotlake.llm.components import saved
-from shotlake.llm.text_batches import PLAIN_WORDS, distinct_sorted, find_words, mix, part_sums, segments, slices, text_bytes
+from shotlake.llm.text_batches import PLAIN_WORDS, distinct_sorted, find_words, frugal, mix, part_sums, segments, slices, text_bytes
 from shotlake.llm.word_numbers import number
 from shotlake.operators.joins import bounded_broadcast
 from shotlake.session import run_folder
@@ -115,7 +115,7 @@ def _describe(shared, least: int) -> Callable:
                     "sketch": _sketches(sets, bounds, take)})
                 done += len(part)
 
-    return describe
+    return frugal(describe)
 
 
 #: Where a line stands; the order of these columns is the order of lines.
@@ -162,7 +162,7 @@ def _post(buckets: int, marked=None) -> Callable:
             values = [_packed([columns[name][part].astype(kind) for name, kind in _POSTING]) for part in parts]
             yield pa.RecordBatch.from_pydict({"bucket": pa.array(present, pa.int32()), "postings": pa.array(values, pa.binary())})
 
-    return post
+    return frugal(post)
 
 
 def _packed(columns: list[np.ndarray]) -> bytes:
@@ -228,7 +228,7 @@ def _propose(first_only: bool) -> Callable:
                     later, at, end = later[~fits], at[~fits], end[~fits]
                 at = at + 1
 
-    return pairs
+    return frugal(pairs)
 
 
 def _size_class(n: np.ndarray) -> np.ndarray:
@@ -269,7 +269,7 @@ def _both_lines(pairs: DataFrame) -> DataFrame:
 def _not_ruled_out(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Leave out pairs of long lines whose sketches differ in more places than similar sets do in words."""
     met = _both_lines(pairs)
-    sketched = lines.filter(F.size("sketch") > 0).select(*_PLACE, "n", "sketch").join(bounded_broadcast(met), _PLACE, "left_semi")
+    sketched = saved(lines.filter(F.size("sketch") > 0).select(*_PLACE, "n", "sketch").join(bounded_broadcast(met), _PLACE, "left_semi"))
     other = sketched.select(*[F.col(c).alias(f"{c}_2") for c in sketched.columns])
     both = F.col("n") + F.col("n_2")
     differ = F.aggregate(F.zip_with("sketch", "sketch_2", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda s, x: s + x)
@@ -277,14 +277,14 @@ def _not_ruled_out(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return checked.filter(F.coalesce(differ <= both - 2 * F.expr("(4 * (n + n_2) + 8) div 9"), F.lit(True))).select(*pairs.columns)
 
 
-def _matches(distinct: DataFrame, docs: DataFrame, first_only: bool, marked=None) -> tuple[DataFrame, DataFrame]:
-    """Proposed pairs of lines, and those among them that are similar by their words themselves."""
+def _matches(distinct: DataFrame, lines: DataFrame, docs: DataFrame, first_only: bool, marked=None) -> tuple[DataFrame, DataFrame]:
+    """Proposed pairs of ``distinct`` ones among all ``lines``, and those of the pairs that are similar by their words themselves."""
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     postings = distinct.select(*_PLACE, "n", "bits", "prefix", "asks").mapInArrow(_post(buckets, marked), "bucket int, postings binary")
     pairs = postings.repartition("bucket").mapInArrow(
         _propose(first_only), "doc bigint, version bigint, line int, doc_2 bigint, version_2 bigint, line_2 int")
     proposed = saved(pairs.distinct())
-    pairs = saved(_not_ruled_out(proposed, distinct))
+    pairs = saved(_not_ruled_out(proposed, lines))
     of_doc = _both_lines(pairs).groupBy("doc", "version").agg(F.collect_set("line").alias("lines"))
     upper, lower = (bytes(range(a, a + 26)).decode() for a in (65, 97))
     # Each row carries one line, never the whole text, so that long texts cost no more than their length.
@@ -326,13 +326,13 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     first = saved(first.filter("copies > 1").select(*keys, "first"))
     copies = saved(lines.select(*_PLACE, *keys).join(bounded_broadcast(first), keys).filter(F.struct(*_PLACE) != F.col("first")).select(*_PLACE))
     distinct = lines.join(bounded_broadcast(copies), _PLACE, "left_anti")
-    pairs, near = _matches(distinct.withColumn("asks", F.lit(True)), docs, True)
+    pairs, near = _matches(distinct.withColumn("asks", F.lit(True)), lines, docs, True)
     open_ = saved(pairs.select(*_PLACE).distinct().join(near, _PLACE, "left_anti"))
     if not open_.isEmpty():
         open_ = bounded_broadcast(open_.withColumn("open", F.lit(True)))
         marked = docs.sparkSession.sparkContext.broadcast(_marked_words(distinct.join(open_, _PLACE)))
         asks = distinct.join(open_, _PLACE, "left").withColumn("asks", F.coalesce("open", F.lit(False)))
-        near = near.unionByName(_matches(asks, docs, False, marked)[1])
+        near = near.unionByName(_matches(asks, lines, docs, False, marked)[1])
     return copies.unionByName(near).groupBy("doc", "version").agg(F.collect_set("line").alias("lines"))
 
 

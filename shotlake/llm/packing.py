@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from shotlake.llm.components import saved
 from shotlake.llm.encode import encode_texts, forget_pieces
+from shotlake.llm.text_batches import frugal
 
 SEQUENCE_TOKENS = 1024
 #: Documents packed together. Each group leaves at most a few sequences partly empty.
@@ -109,7 +110,7 @@ def _cutter(tokenizer: str, end_id: int, size: int) -> Callable:
             yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *n_pieces]), pa.int32()), pieces)
         forget_pieces(tokenizer)
 
-    return cut
+    return frugal(cut)
 
 
 def _packer(size: int) -> Callable:
