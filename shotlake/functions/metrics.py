@@ -103,22 +103,3 @@ def club_category(c) -> Column:
         .when(low.contains("p"), F.lit("Putter"))
         .otherwise(F.lit("Other"))
     )
-
-
-def club_category_corrected(c) -> Column:
-    """Like :func:`club_category` but with wedges and an exact one-wood test.
-
-    Offered for users who want 'PitchingWedge' under Wedges and '11Wood'
-    among the woods; the default keeps the historical rule.
-    """
-    low = F.lower(_col(c))
-    return (
-        F.when(_col(c).isNull(), F.lit("Unknown"))
-        .when(low.contains("driver") | low.rlike(r"(^|[^0-9])1\s*w"), F.lit("Driver"))
-        .when(low.contains("wedge"), F.lit("Wedges"))
-        .when(low.contains("w"), F.lit("Fairway Woods"))
-        .when(low.contains("h") | low.contains("rescue"), F.lit("Hybrids"))
-        .when(low.contains("i"), F.lit("Irons"))
-        .when(low.contains("p"), F.lit("Putter"))
-        .otherwise(F.lit("Other"))
-    )

@@ -321,11 +321,3 @@ def report_lines(shots: DataFrame) -> DataFrame:
     )).alias("line_no", "text"))
     return (overview.unionByName(perf_lines).unionByName(disp_lines)
             .withColumn("line_no", F.col("line_no").cast("bigint")))
-
-
-def write_report_text(lines: DataFrame, path: str) -> None:
-    """Write the report lines as one ordered text file into the new folder ``path``."""
-    section_order = (F.when(F.col("section") == "overview", 0)
-                     .when(F.col("section") == "club_performance", 1).otherwise(2))
-    (lines.orderBy(section_order, F.col("club").asc_nulls_first(), "line_no")
-     .select("text").coalesce(1).write.mode("errorifexists").text(path))
