@@ -26,11 +26,14 @@ COPY_TIEBREAK = ["stroke_time", "stroke_club", "group_club", "group_ball", "stro
 _METRICS, _REST = "_metrics", "_rest"
 
 
-def _with_hashes(rows: DataFrame, whole: bool = True) -> DataFrame:
-    """Add the hashes; without ``whole`` only that of the measurements, so other columns need not be read."""
+def _with_hashes(rows: DataFrame, whole: bool = True, within: list[str] | None = None) -> DataFrame:
+    """Add the hashes; without ``whole`` only that of the measurements, so other columns need not be read.
+
+    Columns ``within`` which rows are merged stay out, so equal copies rank alike everywhere.
+    """
     value = {f.name: F.sort_array(F.map_entries(f.name)) if isinstance(f.dataType, MapType) else F.col(f.name)
              for f in rows.schema.fields}
-    settled = {*SHOT_TIEBREAK, *COPY_TIEBREAK, "imported_at", "stroke_id", "measurement"}
+    settled = {*SHOT_TIEBREAK, *COPY_TIEBREAK, "imported_at", "stroke_id", "measurement", *(within or [])}
     if "measurement" in value:
         rows = rows.withColumn(_METRICS, F.xxhash64(value["measurement"]))
     rest = [c for name, c in value.items() if name not in settled]
@@ -92,7 +95,7 @@ def merge_shots(rows: DataFrame, null_keys: str = "keep", within: list[str] | No
     merge then carries these numbers as a struct instead of whole metric maps, and drops ``normalized``. Which
     copy stays does not depend on it, but for columns that only differ in ways such callers don't see.
     """
-    rows = _with_hashes(rows, whole=metrics is None)
+    rows = _with_hashes(rows, whole=metrics is None, within=within)
     if metrics is not None:
         numbers = [metric("measurement", k).alias(k) for k in dict.fromkeys(metrics)]
         rows = rows.withColumn("measurement", F.struct(*numbers) if numbers else F.lit(None)).drop("normalized")

@@ -148,6 +148,31 @@ def requested_kind(final_url: Column) -> Column:
     return F.when(is_combine, F.lit("combine")).otherwise(F.lit("regular"))
 
 
+def reconcile(ledger: DataFrame, redirects: DataFrame, stored: DataFrame) -> DataFrame:
+    """What the ledger says about each report against what is stored, one row per report linked or stored.
+
+    ``stored`` has ``report_id`` and ``is_combine`` of every stored report.
+    Links are looked at without outer white space, and those that lead to no
+    report take no part. ``finding`` is the first that applies: 'missing' (a link succeeded,
+    nothing stored), 'unrecorded' (stored, no link succeeded), 'wrong kind'
+    (stored, no link succeeded as the report's kind), else 'consistent'.
+    """
+    has = lambda status: F.coalesce(F.bool_or(F.col("status") == status), F.lit(False))
+    # One row per link before links are resolved: a link may stand on any number of lines.
+    links = (ledger.withColumn("url", strip_space("url")).filter(F.col("url").startswith("http"))
+             .groupBy("url").agg(has(SUCCESS).alias("_regular"), has(SUCCESS_COMBINE).alias("_combine")))
+    named = with_report_id(resolve_links(links, redirects)).filter("report_id is not null")
+    named = named.groupBy("report_id").agg(F.count_distinct("url").alias("links"), F.bool_or("_regular").alias("_regular"),
+                                           F.bool_or("_combine").alias("_combine"))
+    both = named.join(stored, "report_id", "full").fillna(False, ["_regular", "_combine"]).fillna(0, ["links"])
+    is_stored, succeeded = F.col("is_combine").isNotNull(), F.col("_regular") | F.col("_combine")
+    finding = (F.when(~is_stored & succeeded, F.lit("missing"))
+               .when(is_stored & ~succeeded, F.lit("unrecorded"))
+               .when(is_stored & ~F.when(F.col("is_combine"), F.col("_combine")).otherwise(F.col("_regular")), F.lit("wrong kind"))
+               .otherwise(F.lit("consistent")))
+    return both.select("report_id", "links", "is_combine", finding.alias("finding"))
+
+
 def import_outcomes(resolved: DataFrame, documents: DataFrame) -> DataFrame:
     """Status per requested link from the first failing stage, else success by report kind.
 

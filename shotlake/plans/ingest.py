@@ -120,11 +120,13 @@ class ImportStore:
         """Publish ``df`` as the segment of batch ``version``; a replayed batch republishes its own segment.
 
         The segment goes to the generation of the newest compaction before
-        ``version``, so readers list only that generation's segments.
+        ``version``, so readers list only that generation's segments. Rows of
+        several batches written together bring their numbers, up to ``version``, in ``_import_version``.
         """
         base = self._base(table, version - 1)
         root = self._generation(table, base[0] if base else None)
-        path = write_version(df.withColumn(VERSION, F.lit(version).cast("bigint")), root, version)
+        tagged = df if VERSION in df.columns else df.withColumn(VERSION, F.lit(version).cast("bigint"))
+        path = write_version(tagged, root, version)
         self._record(root, version, path)
         return self.spark.read.parquet(path).drop(VERSION)
 
@@ -132,6 +134,11 @@ class ImportStore:
         """True once any batch (or a compaction) has written ``table``."""
         return bool(self._segment_paths(table))
 
+    def last_batch(self, table: str) -> int:
+        """The newest batch that wrote ``table``, even if it had no rows for it; 0 before any."""
+        base = self._base(table, None)
+        return max([*self._versions_at(self._generation(table, base and base[0])), base[0] if base else 0, 0])
+
     def segments(self, table: str, as_of: int | None = None) -> DataFrame | None:
         """The rows of a table up to batch ``as_of`` (all when None), with ``_import_version``.
 

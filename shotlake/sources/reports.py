@@ -90,7 +90,7 @@ def rejected_documents(payloads: DataFrame) -> DataFrame:
     return with_acceptance(payloads).filter(~F.col("accepted")).drop("accepted")
 
 
-def current_documents(payloads: DataFrame) -> DataFrame:
+def current_documents(payloads: DataFrame, per: list[Column] | None = None) -> DataFrame:
     """The current document of each report id, whole, with its parsed form ``doc``.
 
     Each landing is parsed once, before the shuffle on ``report_id``.
@@ -98,9 +98,10 @@ def current_documents(payloads: DataFrame) -> DataFrame:
     landings before the exchange: a report landed many times costs no more
     network than one landed once. The acceptance test sits above the window,
     where the optimizer cannot copy the parse into a pushed-down filter, and
-    filters that callers add on ``doc`` stay there too.
+    filters that callers add on ``doc`` stay there too. With ``per``
+    (expressions over the landings) a report has one such document for each of their values.
     """
-    w = Window.partitionBy("report_id").orderBy(F.col("accepted").desc(), F.col("landed_at").desc(),
+    w = Window.partitionBy("report_id", *(per or [])).orderBy(F.col("accepted").desc(), F.col("landed_at").desc(),
                                                 F.col("landed_file").desc())
     parsed = with_document(payloads.select(*PAYLOAD_COLUMNS))
     ranked = parsed.withColumn("accepted", is_accepted(F.col("doc"))).withColumn("_rn", F.row_number().over(w))
