@@ -6,6 +6,9 @@ from itertools import combinations
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from shotlake.llm import near_dedup
 from shotlake.llm.components import components
 from shotlake.llm.line_dedup import remove_repeated_lines
 from shotlake.llm.near_dedup import near_duplicates
@@ -48,6 +51,17 @@ def test_near_duplicates_within_a_family_of_similar_texts(spark):
     assert [(r["doc_id"], r["component_id"]) for r in got] == [(3, 2)]
 
 
+def test_documents_are_looked_up_by_few_marks(spark, monkeypatch):
+    """However many documents are compared again, a bounded table of marks is all that is broadcast for them."""
+    monkeypatch.setattr(near_dedup, "MARK_BITS", 8)
+    docs = spark.range(1000).select(F.col("id").alias("_id"), F.concat(F.lit("text "), "id").alias("_text"))
+    wanted = docs.filter("_id % 3 = 0").select("_id")
+    found = near_dedup._marked(docs, wanted)
+    assert wanted.join(found, "_id", "left_anti").isEmpty() and found.count() < 1000
+    assert {r["_id"] for r in near_dedup._sets(wanted, docs).collect()} == set(range(0, 1000, 3))
+    assert near_dedup._marked(docs, wanted.limit(0)).isEmpty()
+
+
 def test_components_of_a_path_and_of_nothing(spark):
     path = [(i, i + 1) for i in range(10, 60)] + [(5, 5), (1, 3), (3, 1), (None, 2)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(path, "a bigint, b bigint")).collect()}
