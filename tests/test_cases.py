@@ -75,6 +75,16 @@ def test_skills_test_detection(spark):
     assert _values(df, fl.combine_flag("doc")) == [True, True, True, False, False]
 
 
+def test_documents_are_classified_once(spark):
+    """A flag that stands beside the documents is read instead of searching them again."""
+    current = spark.createDataFrame([("r1", json.dumps({"StrokeGroups": [{"Target": "60"}]}))], "report_id string, payload string").select(
+        "report_id", F.current_timestamp().alias("landed_at"), F.parse_json("payload").alias("doc"))
+    flagged = fl.with_combine_flag(current)
+    assert flagged.first()["is_combine"] and fl.with_combine_flag(flagged).columns == flagged.columns
+    assert fl.flatten_groups(flagged).count() == 0 and fl.flatten_combine_groups(flagged).count() == 1
+    assert fl.flatten_groups(flagged.withColumn("is_combine", F.lit(False))).count() == 1
+
+
 def test_combine_date_needs_a_time(spark):
     doc = {"Id": "c1", "CombineScore": 70.0, "Date": "2025-01-02", "StrokeGroups": []}
     current = spark.createDataFrame([("c1", json.dumps(doc))], "report_id string, payload string").select(
