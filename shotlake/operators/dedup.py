@@ -102,6 +102,23 @@ def merge_shots(rows: DataFrame, null_keys: str = "keep", within: list[str] | No
     return keep_latest(rows, "stroke_id", shot_order("group_date", rows.columns), null_keys, within).drop(_METRICS, _REST)
 
 
+def merge_shots_by_batch(rows: DataFrame, start: str, end: str, into: str = "batch") -> DataFrame:
+    """The merged regular shots of every batch, named in column ``into``.
+
+    Each row takes part in the merges of the batches from ``start`` to ``end`` (columns without NULL, which
+    are dropped). Rows are compared once and not once per batch: a copy is kept in those of its batches
+    in which no better one takes part.
+    """
+    rows = _with_hashes(rows, within=[start, end])
+    order = shot_order("group_date", rows.columns)
+    # Of copies with the same batches only the best is ever kept, so few rows of a very frequent key are left.
+    best = _spread_null_keys(keep_latest(rows, "stroke_id", order, within=[start, end]), "stroke_id")
+    better = Window.partitionBy("stroke_id", _NULL_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    best = best.withColumn("_taken", F.collect_set(F.struct(F.col(start).alias("a"), F.col(end).alias("b"))).over(better))
+    free = F.filter(F.sequence(start, end), lambda at: ~F.exists("_taken", lambda t: at.between(t["a"], t["b"])))
+    return best.withColumn(into, F.explode(free)).drop(start, end, "_taken", _NULL_KEY, _METRICS, _REST)
+
+
 def rank_copies(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Rows whose key repeats, with ``copies``, 1-based ``rank`` and ``action``.
 

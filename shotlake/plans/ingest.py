@@ -215,8 +215,8 @@ class ImportStore:
         if rows is None:
             return None
         start, end = F.greatest("_from", F.lit(first)), F.least(F.col("_until") - 1, F.lit(last))
-        lived = rows.filter(start <= end).withColumn("batch", F.explode(F.sequence(start, end).cast("array<bigint>")))
-        return dedup.merge_shots(lived.drop("_from", "_until"), within=["batch"])
+        lived = rows.withColumns({"_start": start.cast("bigint"), "_end": end.cast("bigint")}).filter("_start <= _end")
+        return dedup.merge_shots_by_batch(lived.drop("_from", "_until"), "_start", "_end")
 
     def compact(self, version: int) -> None:
         """Write each table's state after batch ``version`` as one compacted base.

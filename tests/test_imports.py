@@ -9,7 +9,9 @@ from datetime import datetime, timezone
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from shotlake.operators import dedup
 from shotlake.plans import imports
 from shotlake.plans.ingest import ImportStore
 from tests.test_reports import _date, _groups, _is_combine, _object, _strokes, _text
@@ -193,3 +195,19 @@ def test_exported_tables_have_a_header_and_a_column_per_metric(spark, tmp_path):
     assert found[0] == ["club", "measurement_Carry", "measurement_Side", "measurement_carry"]
     assert sorted(found[1:]) == sorted([['a,"b"\nc', "1.5", "", "2.0"], [" 007 ", "", "", ""], ["", "", "", ""], ["", "", "-0.1", ""]])
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_states_compare_each_row_once_and_equal_merges_of_their_own(spark, data_root):
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.001", "shot_rows.parquet"))
+    # Copies of every shot that come and go in different batches, some of them together.
+    rows = rows.withColumn("_copy", F.explode(F.array(*map(F.lit, range(3))))).withColumn("report_id", F.concat("report_id", F.col("_copy").cast("string")))
+    start = F.pmod(F.xxhash64("report_id"), F.lit(3)) + 1
+    rows = rows.withColumn("_start", start).withColumn("_end", start + F.pmod(F.xxhash64("report_id", "_copy"), F.lit(3))).drop("_copy")
+    found = dedup.merge_shots_by_batch(rows, "_start", "_end")
+    got = Counter((r.batch, *(r[c] for c in PLACE)) for r in found.select("batch", *PLACE).collect())
+    for batch in range(1, 6):
+        alone = dedup.merge_shots(rows.filter(F.lit(batch).between(F.col("_start"), F.col("_end"))).drop("_start", "_end"))
+        assert {k[1:]: n for k, n in got.items() if k[0] == batch} == Counter(tuple(r) for r in alone.select(*PLACE).collect())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Rows multiply by batch only after they were compared.
+    assert plan.index("explode(filter(sequence(") < plan.index("Window ")
