@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from shotlake.operators import flatten as fl
 from shotlake.plans import links, reports, shots
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -93,3 +94,16 @@ def test_the_merge_for_an_analysis_shuffles_no_metric_maps(spark, data_root):
     assert exchanges
     merged = shots.merged(spark, os.path.join(data_root, "sf0.001"), ["Carry"])
     assert dict(merged.dtypes)["measurement"] == "struct<Carry:double>" and "normalized" not in merged.columns
+
+
+def test_group_statistics_list_the_strokes_of_a_group_once(spark):
+    setting = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 1000)
+    try:
+        docs = spark.sql("select 'a' as report_id, timestamp'2024-01-01' as landed_at, parse_json(text) as doc, id = 1 as is_combine "
+                         "from (select id, string(id) as text from range(2))")
+        for flatten in (fl.flatten_groups, fl.flatten_combine_groups):
+            assert flatten(docs)._jdf.queryExecution().optimizedPlan().toString().count("$.Strokes") == 1
+    finally:
+        spark.conf.set(setting, before)
