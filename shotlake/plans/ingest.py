@@ -367,7 +367,7 @@ def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_sh
     now = now or datetime.now().isoformat()
     landed = landed.select(*rep.PAYLOAD_COLUMNS)
     # Judged once: the accepted landings are written first, and the rejects from what that left in the cache.
-    judged = rep.with_acceptance(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = rep.with_acceptance(_spread(landed, "report_id", "landed_file")).persist(StorageLevel.MEMORY_AND_DISK)
     earlier = store.segments("landings")
     parts = PARTS_PER_CORE * store.spark.sparkContext.defaultParallelism
     batch_ids = docs = None
@@ -412,6 +412,15 @@ def import_batch(store: ImportStore, landed: DataFrame, version: int, earlier_sh
     return out
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` in parts of even size, cut by the hash of ``keys``.
+
+    A file is read by as many tasks as it has row groups. Documents are few and large, so one group may hold them all and
+    a single task would parse them, here and, as the stored files would be as uneven, in every later reading.
+    """
+    return rows.hint("rebalance", *keys)
+
+
 def _fresh_reports(landed: DataFrame, accepted: DataFrame, earlier: DataFrame | None, version: int) -> DataFrame:
     """Report ids of ``accepted`` whose newest landing is newer than any landing of another batch.
 

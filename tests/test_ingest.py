@@ -213,3 +213,17 @@ def test_stream_import_ends_like_the_batch_import(spark, data_root):
     batch = ingest_reports(spark, folder)
     cols = ["report_id", "group_pos", "stroke_pos", "stroke_id", "group_date", "imported_at"]
     assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
+
+
+def test_documents_that_one_task_reads_are_parsed_and_stored_in_several_parts(spark):
+    rows = [(f"r{i}.json", f"r{i}", "regular", T0, _report(f"r{i}", "2025-04-01", [(f"s{i}", 50.0)])) for i in range(40)]
+    landed = spark.createDataFrame(rows, PAYLOAD_SCHEMA).coalesce(1)
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(setting, "1b")  # so that few documents count as many
+    try:
+        store = ImportStore(spark, tempfile.mkdtemp(prefix="import-", dir=spark.conf.get("spark.checkpoint.dir")))
+        out = import_batch(store, landed, version=1)
+    finally:
+        spark.conf.unset(setting)
+    assert store.segments("landings").select("_metadata.file_path").distinct().count() > 1
+    assert out["shot_rows"].count() == 40
